@@ -4,7 +4,9 @@ Options are set on both sides so that every string comes back byte for byte:
 
 * leading and trailing spaces are kept (the writer trims them by default);
 * quotes inside a value are doubled, as in RFC 4180, instead of backslash-escaped;
-* NULL is written as nothing and the empty string as ``""``, so the two stay apart;
+* NULL is written as nothing and the empty string as ``""``. On reading, the parser reports an unquoted
+  empty field as ``NULL_MARKER`` and a quoted one as the empty string, so the two stay apart (Spark would
+  otherwise read both as NULL);
 * the schema is given explicitly, never inferred: ``time_split`` stays text (``'09'``), ``time`` stays
   text, and doubles are read as doubles.
 """
@@ -39,7 +41,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
+# What the reader reports for an unquoted empty field, which Spark then turns into NULL. A stored string
+# equal to it would also read as NULL, so it is made of control characters no log field carries.
+NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "", "mode": "FAILFAST"}
 
 
 def write_enriched_csv(df: DataFrame, path: str, mode: str = "error") -> None:
