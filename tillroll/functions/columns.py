@@ -48,7 +48,7 @@ def hour_of_time(time: str | Column = "time") -> Column:
 
 def hour_prefix(time: str | Column) -> Column:
     """Hour of a raw log field: the digits that start it, when a colon follows them; else NULL."""
-    digits = F.regexp_extract(_col(time), HOUR_PREFIX, 1)
+    digits = F.substring_index(_col(time), ":", 1)
     return F.when(_col(time).rlike(HOUR_PREFIX), digits.try_cast("bigint"))
 
 
@@ -62,20 +62,25 @@ def is_clock_time(time: str | Column = "time") -> Column:
     return _col(time).rlike(CLOCK_TIME)
 
 
+def _clock_parts(time: str | Column) -> tuple[Column, Column, Column]:
+    """Validity, hours and minutes of a clock time. One regular expression checks the form; the numbers
+    are then cut out with plain string functions."""
+    t = _col(time)
+    hours = F.substring_index(t, ":", 1).try_cast("bigint")
+    minutes = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("bigint")
+    return is_clock_time(t), hours, minutes
+
+
 def minute_of_day(time: str | Column = "time") -> Column:
     """Hours times 60 plus minutes for a clock time, seconds ignored; NULL otherwise."""
-    t = _col(time)
-    hours = F.regexp_extract(t, CLOCK_TIME, 1).try_cast("bigint")
-    minutes = F.regexp_extract(t, CLOCK_TIME, 2).try_cast("bigint")
-    return F.when(is_clock_time(t), hours * 60 + minutes)
+    valid, hours, minutes = _clock_parts(time)
+    return F.when(valid, hours * 60 + minutes)
 
 
 def time_decimal(time: str | Column = "time") -> Column:
     """Hours plus minutes over 60 for a clock time ('09:30:15' gives 9.5); NULL otherwise."""
-    t = _col(time)
-    hours = F.regexp_extract(t, CLOCK_TIME, 1).try_cast("bigint")
-    minutes = F.regexp_extract(t, CLOCK_TIME, 2).try_cast("bigint")
-    return F.when(is_clock_time(t), hours + minutes / F.lit(60.0))
+    valid, hours, minutes = _clock_parts(time)
+    return F.when(valid, hours + minutes / F.lit(60.0))
 
 
 def is_decimal_text(text: str | Column) -> Column:

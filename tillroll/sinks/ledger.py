@@ -23,7 +23,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LEDGER_SCHEMA = StructType(
@@ -50,6 +49,7 @@ class LedgerTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger_path = f"{self.root}/ledger"
+        self._rows: list | None = None
 
     def commits(self) -> DataFrame:
         """The ledger: one row per committed batch."""
@@ -59,11 +59,18 @@ class LedgerTable:
 
     def _commit_rows(self) -> list:
         # The ledger has one small row per batch; it is read whole to find paths, never the data itself.
-        return self.commits().orderBy("seq").collect()
+        # As the table's only writer, this object keeps its own copy up to date after each commit.
+        if self._rows is None:
+            self._rows = self.commits().orderBy("seq").collect()
+        return self._rows
+
+    def refresh(self) -> None:
+        """Forget the cached ledger, to see commits made by another process."""
+        self._rows = None
 
     def is_committed(self, batch_key: str) -> bool:
         """Whether a batch with this key was already committed."""
-        return bool(self.commits().where(F.col("batch_key") == batch_key).limit(1).collect())
+        return any(row["batch_key"] == batch_key for row in self._commit_rows())
 
     def commit(
         self,
@@ -88,6 +95,7 @@ class LedgerTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(batch_key, commit_path, seq, now)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._rows = [*rows, *entry.collect()]
         return commit_path
 
     def part_paths(self, part: str) -> list[str]:
