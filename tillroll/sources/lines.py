@@ -135,7 +135,7 @@ def purchases_from_lines(lines: DataFrame, on_bad: OnBad = "fail", time_rule: Ti
 def split_text_lines(text: Column) -> Column:
     """Lines of a whole file's text. Line breaks are LF, CRLF or CR; a final break ends the last line
     instead of starting an empty one, and an empty file has no lines."""
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1)
     )
