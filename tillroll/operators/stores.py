@@ -117,22 +117,25 @@ def store_name_variants(purchases: DataFrame) -> DataFrame:
     return per_spelling.join(shared, "trimmed").select("raw_place", "trimmed", "rows", "spellings")
 
 
-def _weighted_heavy_hitters(counters: int):
+def _weighted_heavy_hitters(counters: int, keep: int):
     """Per-partition Misra-Gries summaries of positive and negative amounts per store.
 
     Each Arrow batch is first summed per store with pandas, then merged into the running summary; when the
     summary exceeds ``counters`` entries, the (counters+1)-th largest value is subtracted from all of them
     and non-positive entries are dropped. Memory per task stays at ``counters`` entries per sign, and each
     store's sum is underestimated by at most the partition's total amount of that sign / (counters + 1).
-    Stores seen only with zero or missing amounts are kept at zero while there is room.
+    Stores seen only with zero or missing amounts are kept at zero while there is room. At least ``keep``
+    entries survive each cut (at zero if need be), so a partition with that many stores always offers that
+    many candidates; an entry at zero estimates no more than an untracked store does, so the bound holds.
     """
 
     def merge(summary: pd.Series, batch: pd.Series) -> pd.Series:
         merged = summary.add(batch, fill_value=0.0) if len(summary) else batch
         if len(merged) > counters:
             cut = merged.nlargest(counters + 1).iloc[-1]
-            merged = merged - cut
-            merged = merged[merged > 0]
+            merged = (merged - cut).clip(lower=0.0)
+            positive = merged[merged > 0]
+            merged = positive if len(positive) >= keep else merged.nlargest(keep)
         return merged
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +148,7 @@ def _weighted_heavy_hitters(counters: int):
             pos = price.clip(lower=0.0).groupby(key.values).sum()
             neg = (-price).clip(lower=0.0).groupby(key.values).sum()
             positive = merge(positive, pos)
-            negative = merge(negative, neg[neg > 0])
+            negative = merge(negative, neg[neg > 0]) if (neg > 0).any() or len(negative) else negative
         out = pd.DataFrame({"positive": positive}).join(pd.DataFrame({"negative": negative}), how="outer")
         out = out.fillna(0.0)
         places = pd.Series(out.index, dtype=object)
@@ -169,9 +172,10 @@ def approx_top_stores(purchases: DataFrame, k: int = 10, counters: int = APPROX_
     with the default 2,000 counters the error stays below 0.05 % of T and no store more than twice that above
     the true tenth place is missed.
     """
+    counters = max(counters, k)
     amounts = store_amounts(purchases)
     summaries = amounts.mapInPandas(
-        _weighted_heavy_hitters(counters),
+        _weighted_heavy_hitters(counters, k),
         schema="place string, positive double, negative double",
     )
     estimates = summaries.groupBy("place").agg((F.sum("positive") - F.sum("negative")).alias("revenue_estimate"))
