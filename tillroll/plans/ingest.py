@@ -95,7 +95,12 @@ def ingest_purchase_lines(
         first = pending.orderBy("received_at", "file_name").limit(1).collect()
         if not first:
             break
-        batch = lines.join(pending.select("file_name"), "file_name", "left_semi")
+        # A load size bounds the pending list, so it can be broadcast; otherwise adaptive execution decides
+        # from its measured size.
+        names = pending.select("file_name")
+        batch = lines.join(F.broadcast(names) if max_files_per_load else names, "file_name", "left_semi")
+        # The typed and the quarantine parts each read the lines once more; a second columnar scan costs
+        # less than keeping a full copy of the batch on executor disks.
         good, bad = split_good_and_bad(batch, time_rule="hour")
         key = f"load:{first[0]['received_at'].isoformat()}:{first[0]['file_name']}"
         table.commit(key, {"purchases": good, "quarantine": bad, "files": pending})

@@ -1,11 +1,8 @@
 """Session-level settings the jobs rely on.
 
-The jobs never create a session. They read two things from the one they are given:
-
-* ``spark.sql.ansi.enabled`` must be on, so that a number that does not parse fails the job instead of
-  turning into NULL (the strict reading of malformed logs depends on it).
-* ``spark.checkpoint.dir`` names the shared folder used to cut lineage with ``checkpoint()`` and to hold
-  scratch output. On a cluster it must be a distributed file system path that every executor sees.
+The jobs never create a session. From the one they are given they read ``spark.checkpoint.dir``: the
+shared folder used to cut lineage with ``checkpoint()`` and to hold output that a query owns. On a cluster
+it must be a distributed file system path that every executor sees.
 """
 
 from __future__ import annotations
@@ -15,14 +12,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def require_ansi(spark: SparkSession) -> None:
-    """Raise unless ANSI mode is on; strict parsing relies on failing casts."""
-    if str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() != "true":
-        raise RuntimeError(
-            "spark.sql.ansi.enabled must be true: strict log parsing relies on casts that fail on bad input"
-        )
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set with ``spark.checkpoint.dir``."""
     found = spark.sparkContext.getCheckpointDir()

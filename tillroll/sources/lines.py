@@ -186,3 +186,22 @@ def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> D
         )
     )
     return file_lines(raw, root)
+
+
+def read_purchases(
+    spark: SparkSession,
+    path: str,
+    on_bad: OnBad = "fail",
+    price_type: Literal["double", "decimal"] = "double",
+) -> DataFrame:
+    """Read raw log files straight into the six typed purchase columns.
+
+    ``price_type="decimal"`` gives prices as decimal(18,2), rounded half-up to cents, for sums that do not
+    depend on partitioning; sub-cent amounts change, so doubles are the default.
+    """
+    typed = purchases_from_lines(read_log_files(spark, path), on_bad=on_bad, time_rule="none")
+    if price_type == "decimal":
+        return typed.withColumn("price", F.col("price").try_cast("decimal(18,2)"))
+    if price_type != "double":
+        raise ValueError(f"price_type must be 'double' or 'decimal', not {price_type!r}")
+    return typed
