@@ -12,24 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import DECIMAL_TEXT
-from tillroll.sources.lines import file_lines
+from tillroll.sources.lines import whole_files
 
 HANDOVER_COLUMNS = ["file_name", "line_no", "place", "revenue"]
 
 
 def read_handover_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Lines of handover part files (folder, read recursively, or glob): ``file_name, line_no, line``."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.col("value").alias("content"),
-        )
-    )
-    return file_lines(raw, root).select("file_name", "line_no", "line")
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    return whole_files(raw, root).select("file_name", "line_no", "line")
 
 
 def parse_store_revenue(lines: DataFrame) -> DataFrame:

@@ -171,21 +171,43 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
-def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Read raw log files (a folder, read recursively, or a glob) into ``file_name, line_no, received_at,
-    line``. Each file is read whole so that line numbers are exact; rotated log files of a few megabytes
-    are the intended input. ``file_name`` is relative to ``root`` when given."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(
+def split_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Rows of a line-by-line text scan as ``file_name, line_no, received_at, line`` with ``line_no`` NULL:
+    a large file is split across many tasks, at the price of line numbers."""
+    return raw.select(
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Rows of a whole-file text scan as numbered lines (see ``file_lines``)."""
+    return file_lines(
+        raw.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified"),
             F.col("value").alias("content"),
-        )
+        ),
+        root,
     )
-    return file_lines(raw, root)
+
+
+def read_log_files(
+    spark: SparkSession, path: str, root: str | None = None, line_numbers: bool = True
+) -> DataFrame:
+    """Read raw log files (a folder, read recursively, or a glob) into ``file_name, line_no, received_at,
+    line``; ``file_name`` is relative to ``root`` when given.
+
+    With ``line_numbers`` each file is read whole so that line numbers are exact, which suits rotated log
+    files of up to some hundred megabytes. Without, files are read line by line and split across tasks
+    whatever their size, and ``line_no`` is NULL; aggregations need nothing more.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    if line_numbers:
+        return whole_files(reader.text(path, wholetext=True), root)
+    return split_lines(reader.text(path), root)
 
 
 def read_purchases(

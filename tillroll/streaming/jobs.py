@@ -1,9 +1,10 @@
 """Structured Streaming jobs over raw log files as they land in a folder.
 
-Source: ``spark.readStream`` over the landing folder (read recursively). Each arriving file is one record
-with its path and modification time, split into numbered lines, so ``file_name``, ``line_no`` and
-``received_at`` come from the file itself. Files are picked up oldest first; files that arrive late, or
-carry old purchase dates, count like any other.
+Source: ``spark.readStream`` over the landing folder (read recursively); ``file_name`` and
+``received_at`` come from the file's path and modification time. The ingest job, which identifies rows by
+line number, reads each file whole and numbers its lines; the other jobs read files line by line, split
+across tasks however large a file is, and their quarantine rows carry no line number. Files are picked up
+oldest first; files that arrive late, or carry old purchase dates, count like any other.
 
 Sink: every micro-batch goes through ``foreachBatch``. The lines are checked once; malformed lines go to the
 batch's quarantine part, and good lines are either appended (ingest, enrich) or aggregated and merged into
@@ -38,7 +39,7 @@ from tillroll.operators.numbering import rank_top
 from tillroll.plans.ingest import QUARANTINE_SCHEMA, TYPED_SCHEMA, split_good_and_bad
 from tillroll.sinks.ledger import LedgerTable
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
-from tillroll.sources.lines import TimeRule, file_lines, reject_reason, typed_fields
+from tillroll.sources.lines import TimeRule, reject_reason, split_lines, typed_fields, whole_files
 
 HOUR_TOTALS_SCHEMA = StructType(
     [
@@ -64,21 +65,21 @@ STORE_TOTALS_SCHEMA = StructType(
 )
 
 
-def stream_log_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_log_files(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, line_numbers: bool = True
+) -> DataFrame:
     """Streaming DataFrame of ``file_name, line_no, received_at, line`` for files landing under ``landing``.
 
     ``file_name`` is the path relative to the landing folder and ``received_at`` the file's modification
-    time (UTC, no zone). Each file is read whole, so its line numbers are exact.
+    time (UTC, no zone). With ``line_numbers`` each file is read whole, so its line numbers are exact;
+    without, files are split across tasks however large they are, and ``line_no`` is NULL.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(landing).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("value").alias("content"),
-    )
-    return file_lines(raw, landing)
+    if line_numbers:
+        return whole_files(reader.option("wholetext", True).load(landing), landing)
+    return split_lines(reader.load(landing), landing)
 
 
 def _run(
@@ -88,8 +89,9 @@ def _run(
     handle: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None,
     once: bool,
+    line_numbers: bool = False,
 ) -> StreamingQuery:
-    lines = stream_log_files(spark, landing, max_files_per_trigger)
+    lines = stream_log_files(spark, landing, max_files_per_trigger, line_numbers)
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -270,7 +272,7 @@ def streaming_ingest_purchase_lines(
         good, bad = split_good_and_bad(batch, time_rule="hour")
         table.commit(key, {"purchases": good, "quarantine": bad})
 
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once, line_numbers=True)
 
 
 def read_stream_purchases(spark: SparkSession, output: str) -> DataFrame:
