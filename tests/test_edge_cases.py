@@ -19,6 +19,7 @@ from tillroll.sinks.text import key_value_line, write_key_sharded
 from tillroll.sources.handover import parse_store_revenue
 from tillroll.sources.lines import parse_purchase_lines
 
+# Made-up log lines for the tests, good and deliberately malformed.
 GOOD = "2026-01-05\t09:30\tAlder\tBooks\t10.00\tCash"
 FAILURES = (PySparkException, Py4JJavaError, ValueError)
 

@@ -13,6 +13,7 @@ from tillroll.sinks.ledger import LedgerTable
 
 
 def _files():
+    # Made-up log files for the tests: a malformed line in each of the first two, one file arriving late.
     day = dt.datetime(2026, 3, 4, 23, 0)
     return {
         "incoming/2026/03/04/a.tsv": (

@@ -16,6 +16,7 @@ def _write(path: str, data: bytes) -> None:
 
 
 def test_whole_files_give_exact_line_numbers(spark, workdir):
+    # Made-up file contents for the test, with mixed line breaks and an empty line.
     root = os.path.join(workdir, "logs")
     _write(os.path.join(root, "incoming/2026/01/02/a.tsv"), b"l1\r\nl2\n\nl4\n")
     _write(os.path.join(root, "incoming/2026/01/02/b.tsv"), b"only")
