@@ -55,3 +55,17 @@ def test_handover_part_files(spark, workdir):
     _write(os.path.join(root, "part-r-00001"), "Alder\t9919559.860000001\textra\n".encode())
     rows = sorted((r["place"], r["revenue"]) for r in read_store_revenue(spark, root, root=root).collect())
     assert rows == [(" Alder", 1.0071882844033466e7), ("Alder", 9919559.860000001), ("Birch", 0.5)]
+
+
+def test_decimal_prices_give_double_results(spark, workdir):
+    from tillroll.operators import hourly, stores
+
+    root = os.path.join(workdir, "logs")
+    _write(os.path.join(root, "a.tsv"), "d\t09:30\tA\tB\t0.10\tC\nd\t09:45\tA\tB\t0.20\tC\nd\t10:00\tB\tB\t0.30\tC\n".encode())
+    typed = read_purchases(spark, root, price_type="decimal")
+    hours = {r["hour"]: r["avg_price"] for r in hourly.avg_price_by_hour(typed).collect()}
+    assert hours == {9: 0.15, 10: 0.3}
+    stats = hourly.hourly_stats(typed)
+    assert dict(stats.dtypes)["min_price"] == "double" and dict(stats.dtypes)["avg_price"] == "double"
+    revenue = {r["place"]: r["revenue"] for r in stores.revenue_by_store(typed).collect()}
+    assert revenue == {"A": 0.3, "B": 0.3}

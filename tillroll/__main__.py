@@ -1,6 +1,6 @@
 """Command line: run a job on raw log files or a lines table.
 
-    spark-submit --py-files tillroll.zip -m tillroll hourly-report  <logs> <out>
+    spark-submit --py-files tillroll.zip tillroll/__main__.py hourly-report <logs> <out>
     python -m tillroll top-stores-report <handover-folder> <out>
     python -m tillroll top-stores-report --from-log <logs> <out>
     python -m tillroll revenue-export <logs> <out> [--skip-bad] [--overwrite] [--files 4]

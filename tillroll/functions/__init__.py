@@ -15,6 +15,7 @@ from tillroll.functions.columns import (
     hour_prefix,
     is_clock_time,
     is_decimal_text,
+    mean_of,
     mean_of_minutes,
     minute_of_day,
     store_key,
@@ -37,6 +38,7 @@ __all__ = [
     "hour_prefix",
     "is_clock_time",
     "is_decimal_text",
+    "mean_of",
     "mean_of_minutes",
     "minute_of_day",
     "store_key",

@@ -110,6 +110,13 @@ def cents(price: str | Column = "price") -> Column:
     return _col(price).try_cast("decimal(18,2)")
 
 
+def mean_of(value: str | Column) -> Column:
+    """Aggregate: the sum of the non-NULL values, as a double, over their count; NULL when there are none.
+    For double input this is Spark's ``avg``; decimal input (prices in cents) is summed exactly first."""
+    v = _col(value)
+    return F.try_divide(F.sum(v).cast("double"), F.count(v))
+
+
 def mean_of_minutes(minutes: str | Column) -> Column:
     """Mean time of day in hours from whole minutes; exact integer sums make it independent of row order."""
     m = _col(minutes)

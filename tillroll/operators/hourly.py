@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.columns import (
+    mean_of,
     cents,
     hour_of_time,
     mean_of_minutes,
@@ -66,7 +67,7 @@ def avg_price_by_hour(purchases: DataFrame) -> DataFrame:
     return (
         hour_amounts(purchases)
         .groupBy("hour")
-        .agg(F.avg("price").alias("avg_price"), F.count("price").alias("purchases"))
+        .agg(mean_of("price").alias("avg_price"), F.count("price").alias("purchases"))
     )
 
 
@@ -103,10 +104,10 @@ def hourly_stats(purchases: DataFrame) -> DataFrame:
         .groupBy("time_split")
         .agg(
             F.count("price").alias("purchases"),
-            F.avg("price").alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.stddev_samp("price").alias("stddev_price"),
+            mean_of("price").alias("avg_price"),
+            F.min("price").cast("double").alias("min_price"),
+            F.max("price").cast("double").alias("max_price"),
+            F.stddev_samp(F.col("price").cast("double")).alias("stddev_price"),
             mean_of_minutes("minute").alias("avg_time_decimal"),
         )
     )
@@ -114,18 +115,18 @@ def hourly_stats(purchases: DataFrame) -> DataFrame:
 
 def max_price_by_hour(purchases: DataFrame) -> DataFrame:
     """Largest purchase per hour key: ``time_split, max_price``."""
-    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.max("price").alias("max_price"))
+    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.max("price").cast("double").alias("max_price"))
 
 
 def min_price_by_hour(purchases: DataFrame) -> DataFrame:
     """Smallest purchase per hour key (refunds are negative and count): ``time_split, min_price``."""
-    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.min("price").alias("min_price"))
+    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.min("price").cast("double").alias("min_price"))
 
 
 def stddev_price_by_hour(purchases: DataFrame) -> DataFrame:
     """Sample standard deviation of purchases per hour key: ``time_split, stddev_price``."""
     return purchases.groupBy(time_split("time").alias("time_split")).agg(
-        F.stddev_samp("price").alias("stddev_price")
+        F.stddev_samp(F.col("price").cast("double")).alias("stddev_price")
     )
 
 
@@ -144,7 +145,7 @@ def numeric_means_by_hour(enriched: DataFrame) -> DataFrame:
         if field.name == "time_decimal" and "time" in enriched.columns:
             means.append(mean_of_minutes(minute_of_day("time")).alias("avg_time_decimal"))
         else:
-            means.append(F.avg(field.name).alias(f"avg_{field.name}"))
+            means.append(mean_of(field.name).alias(f"avg_{field.name}"))
     return enriched.groupBy("time_split").agg(*means)
 
 
@@ -161,7 +162,7 @@ def price_curve_by_minute(purchases: DataFrame) -> DataFrame:
         .groupBy("minute_of_day")
         .agg(
             F.min("time_decimal").alias("time_decimal"),
-            F.avg("price").alias("avg_price"),
+            mean_of("price").alias("avg_price"),
             F.count(F.lit(1)).alias("purchases"),
         )
         .orderBy(F.asc_nulls_last("minute_of_day"))
@@ -176,6 +177,6 @@ def price_curve_by_hour(purchases: DataFrame) -> DataFrame:
     return (
         _minutes_and_price(purchases)
         .groupBy("time_split")
-        .agg(mean_of_minutes("minute").alias("avg_time_decimal"), F.avg("price").alias("avg_price"))
+        .agg(mean_of_minutes("minute").alias("avg_time_decimal"), mean_of("price").alias("avg_price"))
         .orderBy(F.asc_nulls_last("time_split"))
     )

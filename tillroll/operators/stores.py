@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import cents, hour_of_time, store_key
+from tillroll.functions.columns import cents, hour_of_time, mean_of, store_key
 from tillroll.operators.numbering import number_rows, rank_top
 
 # Default number of counters per partition in the approximate ranking; the revenue error is at most the
@@ -97,7 +97,7 @@ def avg_price_by_store_hour(purchases: DataFrame) -> DataFrame:
         .agg(
             F.count("price").alias("purchases"),
             F.sum("price").cast("double").alias("revenue"),
-            F.avg("price").alias("avg_price"),
+            mean_of("price").alias("avg_price"),
         )
     )
 

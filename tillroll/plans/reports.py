@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
+    mean_of,
     amount_as_text,
     format_amount,
     hour_label,
@@ -46,7 +47,7 @@ def _settle(df: DataFrame) -> DataFrame:
 def _hourly_report(hour_prices: DataFrame) -> DataFrame:
     return (
         hour_prices.groupBy("hour")
-        .agg(F.avg("price").alias("avg_price"))
+        .agg(mean_of("price").alias("avg_price"))
         .select(hour_label("hour").alias("label"), "hour", "avg_price", format_amount("avg_price").alias("amount"))
     )
 
