@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from tillroll.functions.columns import store_key
 from tillroll.session import checkpoint_dir
-from tillroll.sinks.ledger import LedgerTable
+from tillroll.sinks.ledger import LedgerTable, path_exists
 from tillroll.sources.lines import TimeRule, reject_reason, typed_fields
 
 TYPED_SCHEMA = StructType(
@@ -47,6 +47,18 @@ QUARANTINE_SCHEMA = StructType(
     ]
 )
 
+# Both kinds of checked line in one table, partitioned by ``kind``.
+ROWS_SCHEMA = StructType(
+    [
+        *TYPED_SCHEMA.fields,
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+        StructField("kind", StringType()),
+    ]
+)
+GOOD_KIND = "purchases"
+BAD_KIND = "quarantine"
+
 FILES_SCHEMA = StructType([StructField("file_name", StringType()), StructField("received_at", TimestampNTZType())])
 
 STORE_TABLE_SCHEMA = StructType(
@@ -69,6 +81,40 @@ def split_good_and_bad(lines: DataFrame, time_rule: TimeRule = "hour") -> tuple[
     return good, bad
 
 
+def checked_rows(lines: DataFrame, time_rule: TimeRule = "hour") -> DataFrame:
+    """Good and malformed lines in one DataFrame (``ROWS_SCHEMA``), told apart by ``kind``: typed columns
+    filled for good lines, ``line`` and ``reason`` for malformed ones. Written partitioned by ``kind``, it
+    stores both parts in one pass over the lines."""
+    reason = reject_reason("line", time_rule)
+    checked = lines.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    typed = [F.when(good, c) for c in typed_fields("line")]
+    names = [f.name for f in TYPED_SCHEMA.fields if f.name not in ("file_name", "line_no", "received_at")]
+    return checked.select(
+        "file_name",
+        "line_no",
+        *[c.alias(n) for c, n in zip(typed, names)],
+        "received_at",
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
+        F.when(good, F.lit(GOOD_KIND)).otherwise(F.lit(BAD_KIND)).alias("kind"),
+    )
+
+
+def write_checked_rows(rows: DataFrame, path: str) -> None:
+    """Write ``checked_rows`` output under ``path``, one sub-folder per kind."""
+    rows.write.mode("error").partitionBy("kind").parquet(path)
+
+
+def read_checked_rows(table: LedgerTable, kind: str, schema: StructType) -> DataFrame:
+    """One kind of row over every committed batch, reduced to ``schema``'s columns. Each batch's folder of
+    that kind is read directly; a batch without rows of the kind has no such folder."""
+    paths = [path for path in (f"{p}/kind={kind}" for p in table.part_paths("rows")) if path_exists(table.spark, path)]
+    if not paths:
+        return table.spark.createDataFrame([], schema)
+    return table.spark.read.schema(schema).parquet(*paths)
+
+
 def _file_list(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
 
@@ -99,11 +145,9 @@ def ingest_purchase_lines(
         # from its measured size.
         names = pending.select("file_name")
         batch = lines.join(F.broadcast(names) if max_files_per_load else names, "file_name", "left_semi")
-        # The typed and the quarantine parts each read the lines once more; a second columnar scan costs
-        # less than keeping a full copy of the batch on executor disks.
-        good, bad = split_good_and_bad(batch, time_rule="hour")
+        rows = checked_rows(batch, time_rule="hour")
         key = f"load:{first[0]['received_at'].isoformat()}:{first[0]['file_name']}"
-        table.commit(key, {"purchases": good, "quarantine": bad, "files": pending})
+        table.commit(key, {"files": pending}, text_parts={"rows": lambda path: write_checked_rows(rows, path)})
         if max_files_per_load is None:
             break
     return read_ingested(table)
@@ -111,12 +155,12 @@ def ingest_purchase_lines(
 
 def read_ingested(table: LedgerTable) -> DataFrame:
     """The typed purchases loaded so far."""
-    return table.read_all("purchases", TYPED_SCHEMA)
+    return read_checked_rows(table, GOOD_KIND, TYPED_SCHEMA)
 
 
 def read_quarantine(table: LedgerTable) -> DataFrame:
     """The malformed lines set aside so far."""
-    return table.read_all("quarantine", QUARANTINE_SCHEMA)
+    return read_checked_rows(table, BAD_KIND, QUARANTINE_SCHEMA)
 
 
 def store_day_totals(lines: DataFrame) -> DataFrame:

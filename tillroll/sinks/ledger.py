@@ -35,7 +35,8 @@ LEDGER_SCHEMA = StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,7 +54,7 @@ class LedgerTable:
 
     def commits(self) -> DataFrame:
         """The ledger: one row per committed batch."""
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 

@@ -36,7 +36,13 @@ from pyspark.sql.types import (
 from tillroll.functions.columns import hour_prefix, minute_of_day, store_key, time_decimal
 from tillroll.operators.hourly import enrich
 from tillroll.operators.numbering import rank_top
-from tillroll.plans.ingest import QUARANTINE_SCHEMA, TYPED_SCHEMA, split_good_and_bad
+from tillroll.plans.ingest import (
+    QUARANTINE_SCHEMA,
+    checked_rows,
+    read_ingested,
+    read_quarantine,
+    write_checked_rows,
+)
 from tillroll.sinks.ledger import LedgerTable
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
 from tillroll.sources.lines import TimeRule, reject_reason, split_lines, typed_fields, whole_files
@@ -250,7 +256,10 @@ def read_top_stores(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
 
 def read_stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Malformed lines set aside by a streaming job so far."""
-    return LedgerTable(spark, output).read_all("quarantine", QUARANTINE_SCHEMA)
+    table = LedgerTable(spark, output)
+    if table.part_paths("rows"):
+        return read_quarantine(table)
+    return table.read_all("quarantine", QUARANTINE_SCHEMA)
 
 
 def streaming_ingest_purchase_lines(
@@ -269,15 +278,15 @@ def streaming_ingest_purchase_lines(
         key = f"batch:{batch_id}"
         if table.is_committed(key):
             return
-        good, bad = split_good_and_bad(batch, time_rule="hour")
-        table.commit(key, {"purchases": good, "quarantine": bad})
+        rows = checked_rows(batch, time_rule="hour")
+        table.commit(key, {}, text_parts={"rows": lambda path: write_checked_rows(rows, path)})
 
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once, line_numbers=True)
 
 
 def read_stream_purchases(spark: SparkSession, output: str) -> DataFrame:
     """The typed purchases appended so far."""
-    return LedgerTable(spark, output).read_all("purchases", TYPED_SCHEMA)
+    return read_ingested(LedgerTable(spark, output))
 
 
 def streaming_enrich_purchases(
