@@ -114,20 +114,19 @@ def hourly_stats(purchases: DataFrame) -> DataFrame:
 
 
 def max_price_by_hour(purchases: DataFrame) -> DataFrame:
-    """Largest purchase per hour key: ``time_split, max_price``."""
-    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.max("price").cast("double").alias("max_price"))
+    """Largest purchase per hour key: ``time_split, max_price``. A selection from ``hourly_stats``;
+    Catalyst drops the aggregates that are not selected, so it costs one small aggregation."""
+    return hourly_stats(purchases).select("time_split", "max_price")
 
 
 def min_price_by_hour(purchases: DataFrame) -> DataFrame:
     """Smallest purchase per hour key (refunds are negative and count): ``time_split, min_price``."""
-    return purchases.groupBy(time_split("time").alias("time_split")).agg(F.min("price").cast("double").alias("min_price"))
+    return hourly_stats(purchases).select("time_split", "min_price")
 
 
 def stddev_price_by_hour(purchases: DataFrame) -> DataFrame:
     """Sample standard deviation of purchases per hour key: ``time_split, stddev_price``."""
-    return purchases.groupBy(time_split("time").alias("time_split")).agg(
-        F.stddev_samp(F.col("price").cast("double")).alias("stddev_price")
-    )
+    return hourly_stats(purchases).select("time_split", "stddev_price")
 
 
 def numeric_means_by_hour(enriched: DataFrame) -> DataFrame:
