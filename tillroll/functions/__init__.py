@@ -9,6 +9,7 @@ from tillroll.functions.columns import (
     STORE_PAD_CHARS,
     amount_as_text,
     cents,
+    cents_count,
     format_amount,
     hour_label,
     hour_of_time,
@@ -19,6 +20,7 @@ from tillroll.functions.columns import (
     mean_of_minutes,
     minute_of_day,
     store_key,
+    sum_of_cents,
     time_decimal,
     time_split,
 )
@@ -32,6 +34,7 @@ __all__ = [
     "STORE_PAD_CHARS",
     "amount_as_text",
     "cents",
+    "cents_count",
     "format_amount",
     "hour_label",
     "hour_of_time",
@@ -42,6 +45,7 @@ __all__ = [
     "mean_of_minutes",
     "minute_of_day",
     "store_key",
+    "sum_of_cents",
     "time_decimal",
     "time_split",
 ]

@@ -110,6 +110,17 @@ def cents(price: str | Column = "price") -> Column:
     return _col(price).try_cast("decimal(18,2)")
 
 
+def cents_count(price: str | Column = "price") -> Column:
+    """Price as a whole number of cents (bigint), after rounding half-up to cents as ``cents`` does."""
+    return (cents(price) * 100).cast("bigint")
+
+
+def sum_of_cents(cent_counts: str | Column) -> Column:
+    """Aggregate: exact sum of whole cents as decimal(28,2). The sum runs on bigint, Spark's fast primitive
+    path; ANSI mode makes an overflow (beyond about 9.2e16 currency units) fail instead of wrap."""
+    return (F.sum(_col(cent_counts)).cast("decimal(28,0)") / F.lit(100)).cast("decimal(28,2)")
+
+
 def mean_of(value: str | Column) -> Column:
     """Aggregate: the sum of the non-NULL values, as a double, over their count; NULL when there are none.
     For double input this is Spark's ``avg``; decimal input (prices in cents) is summed exactly first."""

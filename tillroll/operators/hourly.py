@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.columns import (
-    mean_of,
-    cents,
+    cents_count,
     hour_of_time,
+    mean_of,
     mean_of_minutes,
     minute_of_day,
+    sum_of_cents,
     time_decimal,
     time_split,
 )
@@ -78,9 +79,9 @@ def avg_price_by_hour_exact(purchases: DataFrame) -> DataFrame:
     every partitioning and row order.
     """
     return (
-        purchases.select(hour_of_time("time").alias("hour"), cents("price").alias("cents"))
+        purchases.select(hour_of_time("time").alias("hour"), cents_count("price").alias("cents"))
         .groupBy("hour")
-        .agg(F.sum("cents").alias("total"), F.count("cents").alias("purchases"))
+        .agg(sum_of_cents("cents").alias("total"), F.count("cents").alias("purchases"))
         .withColumn("avg_price", F.try_divide(F.col("total").cast("double"), F.col("purchases")))
     )
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import cents, hour_of_time, mean_of, store_key
+from tillroll.functions.columns import cents_count, hour_of_time, mean_of, store_key, sum_of_cents
 from tillroll.operators.numbering import number_rows, rank_top
 
 # Default number of counters per partition in the approximate ranking; the revenue error is at most the
@@ -49,9 +49,9 @@ def revenue_by_store_exact(purchases: DataFrame) -> DataFrame:
     The result is identical however the input is split or ordered.
     """
     return (
-        purchases.select(store_key("place").alias("place"), cents("price").alias("cents"))
+        purchases.select(store_key("place").alias("place"), cents_count("price").alias("cents"))
         .groupBy("place")
-        .agg(F.sum("cents").alias("revenue"))
+        .agg(sum_of_cents("cents").alias("revenue"))
     )
 
 
