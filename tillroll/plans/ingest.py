@@ -127,14 +127,18 @@ def ingest_purchase_lines(
     Good lines (five fields, a decimal price, digits and a colon at the start of field 2) become typed rows
     identified by file name and line number; malformed lines go to the quarantine part. Files are taken in
     ``received_at`` order; with ``max_files_per_load`` set, they are committed in loads of that many files,
-    otherwise all new files form one load. Returns the typed table after the job.
+    otherwise all new files form one load, which reads the lines once. Each smaller load reads the lines
+    again (a table partitioned by arrival day lets that read be pruned), so loads of bounded size suit
+    backfills with a known number of files. Returns the typed table after the job.
     """
     spark = lines.sparkSession
     checkpoint_dir(spark)
     table = LedgerTable(spark, table_root)
+    # One scan lists the files (one row each); every load then works from that list.
+    files = _file_list(lines).checkpoint(eager=True)
     while True:
         loaded = table.read_all("files", FILES_SCHEMA).select("file_name")
-        pending = _file_list(lines).join(loaded, "file_name", "left_anti")
+        pending = files.join(loaded, "file_name", "left_anti")
         if max_files_per_load is not None:
             pending = pending.orderBy("received_at", "file_name").limit(max_files_per_load)
         pending = pending.checkpoint(eager=True)
