@@ -3,7 +3,8 @@
 Options are set on both sides so that every string comes back byte for byte:
 
 * leading and trailing spaces are kept (the writer trims them by default);
-* quotes inside a value are doubled, as in RFC 4180, instead of backslash-escaped;
+* quotes inside a value are doubled, as in RFC 4180, instead of backslash-escaped, and the quote also
+  escapes itself, so the parser never treats U+0000 or a backslash as an escape character;
 * NULL is written as nothing and the empty string as ``""``. On reading, the parser reports an unquoted
   empty field as ``NULL_MARKER`` and a quoted one as the empty string, so the two stay apart (Spark would
   otherwise read both as NULL);
@@ -33,6 +34,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
