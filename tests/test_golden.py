@@ -1,4 +1,4 @@
-"""Known answers: a thirteen-row log worked out by hand, and a published top-ten ranking."""
+"""Known answers: a thirteen-row log worked out by hand, and a top-ten report made from known store totals."""
 
 from __future__ import annotations
 
@@ -85,9 +85,9 @@ def test_minute_curve_and_bar_series(spark):
     assert bars[:3] == ["Larch", "Juniper", "Katsura"] and bars[-1] == "Alder"
 
 
-# Published store totals of one run, unrounded, and eight further stores from the published top ten with
-# their report amounts turned back into numbers.
-PUBLISHED_TOTALS = [
+# Store totals of one run as a handover writes them (unrounded), and eight further stores whose totals are
+# known only from the report amounts of that run.
+KNOWN_TOTALS = [
     ("Anaheim", "1.007641635999996E7"),
     ("Buffalo", "1.0001941190000031E7"),
     ("Chandler", "9919559.860000001"),
@@ -107,7 +107,7 @@ PUBLISHED_TOTALS = [
     ("North Las Vegas", "1.002965250999993E7"),
     ("Orlando", "1.0074922520000027E7"),
 ]
-PUBLISHED_EXTRA = [
+KNOWN_FROM_REPORT = [
     ("Philadelphia", "10190080.26"),
     ("Newark", "10144052.80"),
     ("Cincinnati", "10139505.74"),
@@ -117,7 +117,7 @@ PUBLISHED_EXTRA = [
     ("Baton Rouge", "10131273.23"),
     ("Sacramento", "10123468.18"),
 ]
-PUBLISHED_TOP_TEN = [
+KNOWN_TOP_TEN = [
     "Philadelphia\t10'190'080.26",
     "Durham\t10'153'890.21",
     "Laredo\t10'144'604.98",
@@ -131,15 +131,15 @@ PUBLISHED_TOP_TEN = [
 ]
 
 
-def test_published_ranking_from_four_part_files(spark, workdir):
-    rows = [f"{p}\t{v}" for p, v in PUBLISHED_TOTALS + PUBLISHED_EXTRA]
+def test_known_ranking_from_four_part_files(spark, workdir):
+    rows = [f"{p}\t{v}" for p, v in KNOWN_TOTALS + KNOWN_FROM_REPORT]
     files = {f"handover/part-r-0000{i}": sorted(rows[i::4]) for i in range(4)}
     dst = os.path.join(workdir, "ranking")
     reports.top_stores_report(parse_store_revenue(handover_lines(spark, files)), dst)
-    assert read_parts(dst) == [PUBLISHED_TOP_TEN]
+    assert read_parts(dst) == [KNOWN_TOP_TEN]
 
 
-@pytest.mark.parametrize("place,text", PUBLISHED_TOTALS)
+@pytest.mark.parametrize("place,text", KNOWN_TOTALS)
 def test_revenue_text_round_trips(spark, place, text):
     parsed = parse_store_revenue(handover_lines(spark, {"f": [f"{place}\t{text}"]}))
     printed = parsed.select(F.col("revenue").cast("string")).first()[0]

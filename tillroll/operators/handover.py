@@ -1,7 +1,8 @@
 """Work on store revenue handovers: ranking them, merging several runs, and finding repeated stores.
 
 Handover rows are ``place, revenue`` with the store exactly as written. The ranking ranks rows and does not
-add them up, as the original two-job chain did; merging is the explicit way to add up a store's lines.
+add them up, so a store written on two lines is ranked twice; merging is the explicit way to add up a
+store's lines.
 """
 
 from __future__ import annotations

@@ -12,8 +12,8 @@ Spark's partial aggregation shrinks each task's output to that many rows before
 hour never reaches the exchange as raw rows. Dates and stores are pooled.
 
 Means of ``time_decimal`` are computed from whole minutes (an exact integer sum over 60 times the count), so
-they do not depend on row order or partitioning. Price sums are doubles, as in the original jobs; use the
-``*_exact`` variants for sums that are reproducible to the cent.
+they do not depend on row order or partitioning. Price sums are doubles; use the ``*_exact`` variants for
+sums that are reproducible to the cent.
 """
 
 from __future__ import annotations

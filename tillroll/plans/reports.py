@@ -1,7 +1,7 @@
 """End-to-end jobs that turn a log into written reports, exports and saved tables.
 
-Each job returns the DataFrame it wrote. Jobs that read raw lines take ``on_bad``: ``"fail"`` (the default,
-as the original jobs) stops on the first malformed line and writes nothing; ``"skip"`` drops malformed
+Each job returns the DataFrame it wrote. Jobs that read raw lines take ``on_bad``: ``"fail"`` (the
+default) stops on the first malformed line and writes nothing; ``"skip"`` drops malformed
 lines. Strict aggregate jobs check lines inside the aggregation itself and checkpoint the small result
 before writing, so a malformed line fails the job in one pass over the log and before any output exists.
 

@@ -12,7 +12,7 @@ Each line is checked against rules applied in a fixed order, and the first that
 * ``bad_price``: field 5 is not a decimal number (this also catches header lines);
 * ``bad_time``: field 2 does not fit the time rule the job needs (see ``TimeRule``).
 
-Strict jobs (``on_bad="fail"``) stop on the first malformed line, as the original jobs did; lenient ones
+Strict jobs (``on_bad="fail"``, the default) stop on the first malformed line; lenient ones
 (``on_bad="skip"``) drop them, and the ingest jobs send them to a quarantine table.
 """
 
