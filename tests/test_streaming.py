@@ -129,3 +129,15 @@ def test_minute_curve_and_enriched_csv(spark, workdir, batch_lines):
     expected = _rows(hourly.enrich(purchases_from_lines(batch_lines, on_bad="skip", time_rule="clock")))
     assert enriched == expected
     assert any(r[2] == " Alder\u0001" for r in enriched)
+
+
+def test_new_checkpoint_on_the_same_table_is_not_mistaken_for_a_replay(spark, workdir):
+    names = list(FILES)
+    first, second = os.path.join(workdir, "landing1"), os.path.join(workdir, "landing2")
+    land(first, names[:1])
+    land(second, names[1:])
+    out = os.path.join(workdir, "stores")
+    jobs.streaming_store_revenue(spark, first, out, os.path.join(workdir, "cp1")).awaitTermination()
+    jobs.streaming_store_revenue(spark, second, out, os.path.join(workdir, "cp2")).awaitTermination()
+    final = {r["place"]: (r["revenue"], r["purchases"]) for r in jobs.read_store_revenue_table(spark, out).collect()}
+    assert final == {"Alder": (17.0, 4), "Birch": (-1.5, 2)}

@@ -9,8 +9,8 @@ oldest first; files that arrive late, or carry old purchase dates, count like an
 Sink: every micro-batch goes through ``foreachBatch``. The lines are checked once; malformed lines go to the
 batch's quarantine part, and good lines are either appended (ingest, enrich) or aggregated and merged into
 a snapshot of running totals (hourly average, minute curve, store revenue). Each batch is committed to a
-``LedgerTable`` under the key of its batch id, so a batch that Spark replays after a restart is skipped when
-it was already committed and redone from scratch when it was not. Together with the checkpoint of the
+``LedgerTable`` under a key made of the checkpoint location and the batch id, so a batch that Spark replays
+after a restart is skipped when it was already committed and redone from scratch when it was not. Together with the checkpoint of the
 source offsets this gives exactly-once results across stops at any point.
 
 Running totals are kept as sums and counts, never as averages, so merging is plain addition; averages are
@@ -103,8 +103,15 @@ def _run(
     return writer.start()
 
 
+def batch_key(checkpoint: str, batch_id: int) -> str:
+    """Ledger key of a micro-batch: the stream's checkpoint location and the batch id. A replay of the same
+    stream finds its key; a stream started afresh with a new checkpoint does not collide with an old one."""
+    return f"stream:{checkpoint.rstrip('/')}:batch:{batch_id}"
+
+
 def _totals_handler(
     table: LedgerTable,
+    checkpoint: str,
     time_rule: TimeRule,
     keys: list[str],
     measures: Callable[[DataFrame], DataFrame],
@@ -113,7 +120,7 @@ def _totals_handler(
     """foreachBatch body: quarantine malformed lines, add the batch totals to the running snapshot."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch:{batch_id}"
+        key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
         checked = batch.withColumn("reason", reject_reason("line", time_rule)).persist()
@@ -196,7 +203,7 @@ def streaming_hourly_average(
 ) -> StreamingQuery:
     """Keep purchases and revenue per hour of day current as files land; read with ``read_hourly_average``."""
     table = LedgerTable(spark, output)
-    handle = _totals_handler(table, "hour", ["hour"], _hour_measures, HOUR_TOTALS_SCHEMA)
+    handle = _totals_handler(table, checkpoint, "hour", ["hour"], _hour_measures, HOUR_TOTALS_SCHEMA)
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
 
 
@@ -216,7 +223,7 @@ def streaming_minute_curve(
 ) -> StreamingQuery:
     """Keep the per-minute price curve current as files land; read with ``read_minute_curve``."""
     table = LedgerTable(spark, output)
-    handle = _totals_handler(table, "clock", ["minute_of_day"], _minute_measures, MINUTE_TOTALS_SCHEMA)
+    handle = _totals_handler(table, checkpoint, "clock", ["minute_of_day"], _minute_measures, MINUTE_TOTALS_SCHEMA)
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
 
 
@@ -239,7 +246,7 @@ def streaming_store_revenue(
     """Upsert store totals per micro-batch as files land; read with ``read_store_revenue_table`` or
     ``read_top_stores``."""
     table = LedgerTable(spark, output)
-    handle = _totals_handler(table, "none", ["place"], _store_measures, STORE_TOTALS_SCHEMA)
+    handle = _totals_handler(table, checkpoint, "none", ["place"], _store_measures, STORE_TOTALS_SCHEMA)
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
 
 
@@ -275,7 +282,7 @@ def streaming_ingest_purchase_lines(
     table = LedgerTable(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch:{batch_id}"
+        key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
         rows = checked_rows(batch, time_rule="hour")
@@ -302,7 +309,7 @@ def streaming_enrich_purchases(
     table = LedgerTable(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch:{batch_id}"
+        key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
         checked = batch.withColumn("reason", reject_reason("line", "clock")).persist()
