@@ -7,8 +7,9 @@ across tasks however large a file is, and their quarantine rows carry no line nu
 oldest first; files that arrive late, or carry old purchase dates, count like any other.
 
 Sink: every micro-batch goes through ``foreachBatch``. The lines are checked once; malformed lines go to the
-batch's quarantine part, and good lines are either appended (ingest, enrich) or aggregated and merged into
-a snapshot of running totals (hourly average, minute curve, store revenue). Each batch is committed to a
+batch's quarantine, and good lines are either appended (ingest, enrich) or aggregated and merged into a
+snapshot of running totals (hourly average, minute curve, store revenue). Totals and quarantine, or typed
+rows and quarantine, are written together as one dataset partitioned by ``kind``, in one job. Each batch is committed to a
 ``LedgerTable`` under a key made of the checkpoint location and the batch id, so a batch that Spark replays
 after a restart is skipped when it was already committed and redone from scratch when it was not. Together with the checkpoint of the
 source offsets this gives exactly-once results across stops at any point.
@@ -37,13 +38,14 @@ from tillroll.functions.columns import hour_prefix, minute_of_day, store_key, ti
 from tillroll.operators.hourly import enrich
 from tillroll.operators.numbering import rank_top
 from tillroll.plans.ingest import (
+    BAD_KIND,
     QUARANTINE_SCHEMA,
     checked_rows,
     read_ingested,
     read_quarantine,
     write_checked_rows,
 )
-from tillroll.sinks.ledger import LedgerTable
+from tillroll.sinks.ledger import LedgerTable, path_exists
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
 from tillroll.sources.lines import TimeRule, reject_reason, split_lines, typed_fields, whole_files
 
@@ -62,6 +64,9 @@ MINUTE_TOTALS_SCHEMA = StructType(
         StructField("revenue", DoubleType()),
     ]
 )
+# Kind of the totals rows a micro-batch writes next to its quarantined lines (kind ``BAD_KIND``).
+TOTALS_KIND = "totals"
+
 STORE_TOTALS_SCHEMA = StructType(
     [
         StructField("place", StringType()),
@@ -127,14 +132,25 @@ def _totals_handler(
         try:
             bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
             totals = measures(checked.where(F.col("reason").isNull()))
-            current = table.read_latest("totals", schema)
-            table.commit(key, {"totals": _add_totals(current, totals, keys, schema), "quarantine": bad})
+            merged = _add_totals(read_totals(table, schema), totals, keys, schema)
+            rows = merged.withColumn("kind", F.lit(TOTALS_KIND)).unionByName(
+                bad.withColumn("kind", F.lit(BAD_KIND)), allowMissingColumns=True
+            )
+            table.commit(key, {}, text_parts={"rows": lambda path: rows.write.partitionBy("kind").parquet(path)})
         finally:
             checked.unpersist()
 
     return handle
 
 
+def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
+    """The running totals as of the latest committed micro-batch."""
+    paths = table.part_paths("rows")
+    if paths and path_exists(table.spark, f"{paths[-1]}/kind={TOTALS_KIND}"):
+        return table.spark.read.schema(schema).parquet(f"{paths[-1]}/kind={TOTALS_KIND}")
+    return table.spark.createDataFrame([], schema)
+
+
 def _add_totals(current: DataFrame, batch: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
     """Running totals plus a batch's totals, matched on ``keys`` (NULL keys match each other)."""
     on = [F.col(f"c.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
@@ -209,7 +225,7 @@ def streaming_hourly_average(
 
 def read_hourly_average(spark: SparkSession, output: str) -> DataFrame:
     """Current ``hour, purchases, avg_price``."""
-    totals = LedgerTable(spark, output).read_latest("totals", HOUR_TOTALS_SCHEMA)
+    totals = read_totals(LedgerTable(spark, output), HOUR_TOTALS_SCHEMA)
     return totals.select("hour", "purchases", F.try_divide("revenue", "purchases").alias("avg_price"))
 
 
@@ -229,7 +245,7 @@ def streaming_minute_curve(
 
 def read_minute_curve(spark: SparkSession, output: str) -> DataFrame:
     """Current ``minute_of_day, time_decimal, purchases, avg_price`` in time order."""
-    totals = LedgerTable(spark, output).read_latest("totals", MINUTE_TOTALS_SCHEMA)
+    totals = read_totals(LedgerTable(spark, output), MINUTE_TOTALS_SCHEMA)
     return totals.select(
         "minute_of_day", "time_decimal", "purchases", F.try_divide("revenue", "purchases").alias("avg_price")
     ).orderBy("minute_of_day")
@@ -252,7 +268,7 @@ def streaming_store_revenue(
 
 def read_store_revenue_table(spark: SparkSession, output: str) -> DataFrame:
     """Current ``place, revenue, purchases``."""
-    return LedgerTable(spark, output).read_latest("totals", STORE_TOTALS_SCHEMA)
+    return read_totals(LedgerTable(spark, output), STORE_TOTALS_SCHEMA)
 
 
 def read_top_stores(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
@@ -264,9 +280,10 @@ def read_top_stores(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
 def read_stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Malformed lines set aside by a streaming job so far."""
     table = LedgerTable(spark, output)
-    if table.part_paths("rows"):
-        return read_quarantine(table)
-    return table.read_all("quarantine", QUARANTINE_SCHEMA)
+    plain = [path for path in table.part_paths("quarantine") if path_exists(spark, path)]
+    if plain:
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(*plain)
+    return read_quarantine(table)
 
 
 def streaming_ingest_purchase_lines(
