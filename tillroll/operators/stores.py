@@ -145,8 +145,8 @@ def _weighted_heavy_hitters(counters: int, keep: int):
             place = batch["place"].astype(object).where(batch["place"].notna(), None)
             price = batch["price"].astype("float64").fillna(0.0)
             key = place.fillna(NULL_PLACE)
-            pos = price.clip(lower=0.0).groupby(key.values).sum()
-            neg = (-price).clip(lower=0.0).groupby(key.values).sum()
+            pos = price.clip(lower=0.0).groupby(key.values, sort=False).sum()
+            neg = (-price).clip(lower=0.0).groupby(key.values, sort=False).sum()
             positive = merge(positive, pos)
             negative = merge(negative, neg[neg > 0]) if (neg > 0).any() or len(negative) else negative
         out = pd.DataFrame({"positive": positive}).join(pd.DataFrame({"negative": negative}), how="outer")
