@@ -26,7 +26,8 @@ from tillroll.sources.lines import read_log_files
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.lines_parquet:
         return spark.read.parquet(args.source)
-    return read_log_files(spark, args.source, root=args.source)
+    # Only ingest keeps line identity; the other jobs read large files split across tasks.
+    return read_log_files(spark, args.source, root=args.source, line_numbers=args.job == "ingest")
 
 
 def main(argv: list[str] | None = None) -> None:

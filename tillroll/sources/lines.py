@@ -221,7 +221,9 @@ def read_purchases(
     ``price_type="decimal"`` gives prices as decimal(18,2), rounded half-up to cents, for sums that do not
     depend on partitioning; sub-cent amounts change, so doubles are the default.
     """
-    typed = purchases_from_lines(read_log_files(spark, path), on_bad=on_bad, time_rule="none")
+    # No line identity is kept, so files are read line by line and split across tasks whatever their size.
+    lines = read_log_files(spark, path, line_numbers=False)
+    typed = purchases_from_lines(lines, on_bad=on_bad, time_rule="none")
     if price_type == "decimal":
         return typed.withColumn("price", F.col("price").try_cast("decimal(18,2)"))
     if price_type != "double":
