@@ -69,3 +69,20 @@ def test_decimal_prices_give_double_results(spark, workdir):
     assert dict(stats.dtypes)["min_price"] == "double" and dict(stats.dtypes)["avg_price"] == "double"
     revenue = {r["place"]: r["revenue"] for r in stores.revenue_by_store(typed).collect()}
     assert revenue == {"A": 0.3, "B": 0.3}
+
+
+def test_one_large_file_is_split_across_tasks(spark, workdir):
+    # Made-up log for the test: 5,000 numbered purchases in a single file.
+    root = os.path.join(workdir, "big")
+    text = "".join(f"2026-01-05\t09:{i % 60:02d}\tS{i % 7}\tT\t{i}.00\tCash\n" for i in range(5000))
+    _write(os.path.join(root, "one.tsv"), text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_log_files(spark, root, root=root, line_numbers=False)
+        assert lines.rdd.getNumPartitions() > 4
+        prices = read_purchases(spark, root).agg({"price": "sum", "*": "count"}).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert lines.count() == 5000
+    assert prices["count(1)"] == 5000 and prices["sum(price)"] == sum(range(5000))
