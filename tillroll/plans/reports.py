@@ -183,7 +183,7 @@ def hourly_stats_from_enriched_csv(spark: SparkSession, csv_path: str) -> DataFr
     return hourly_stats(read_enriched_csv(spark, csv_path))
 
 
-def merged_revenue_table(revenue_rows: DataFrame, dst: str, mode: str = "overwrite") -> DataFrame:
+def merged_revenue_table(revenue_rows: DataFrame, dst: str, mode: str = "error") -> DataFrame:
     """Handover lines of several runs added up per store and saved as Parquet; returns the saved table."""
     merge_revenue_handovers(revenue_rows).write.mode(mode).parquet(dst)
     return revenue_rows.sparkSession.read.parquet(dst)
