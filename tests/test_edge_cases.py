@@ -189,3 +189,28 @@ def test_preview_follows_file_order(spark):
     assert [r["price"] for r in first] == [0.0, 1.0, 2.0, 0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
     five = preview.preview_time_split_price(log, 5).orderBy("position").collect()
     assert [(r["position"], r["time_split"]) for r in five] == [(1, "00"), (2, "01"), (3, "02"), (4, "00"), (5, "01")]
+
+
+def test_validation_summary_counts_each_rule_and_repeats(spark):
+    log = lines(spark, [GOOD, GOOD, "", "", "a\tb", "2026-01-05\tbad\tA\tB\t1.00\tC", GOOD + "\tx"])
+    row = validation.validate_purchase_lines(log).first()
+    assert (row["lines"], row["good"], row["empty"], row["too_few_fields"], row["bad_price"], row["bad_time"]) == (
+        7,
+        3,
+        2,
+        1,
+        0,
+        1,
+    )
+    assert row["repeated"] == 2
+
+
+def test_handover_merge_and_duplicates(spark):
+    from tillroll.operators.handover import handover_duplicate_stores, merge_revenue_handovers
+
+    files = {"h/part-r-00000": [" Alder\t1.5", "Alder\t2.5", "Birch\t1.0E7"], "h/part-r-00001": ["Alder\t4.0"]}
+    rows = parse_store_revenue(handover_lines(spark, files))
+    merged = {r["place"]: (r["revenue"], r["lines"], r["files"]) for r in merge_revenue_handovers(rows).collect()}
+    assert merged == {" Alder": (1.5, 1, 1), "Alder": (6.5, 2, 2), "Birch": (1.0e7, 1, 1)}
+    dup = [tuple(r) for r in handover_duplicate_stores(rows).collect()]
+    assert dup == [("Alder", 3, 2, 2, 4.0, 1.5)]
