@@ -214,3 +214,17 @@ def test_handover_merge_and_duplicates(spark):
     assert merged == {" Alder": (1.5, 1, 1), "Alder": (6.5, 2, 2), "Birch": (1.0e7, 1, 1)}
     dup = [tuple(r) for r in handover_duplicate_stores(rows).collect()]
     assert dup == [("Alder", 3, 2, 2, 4.0, 1.5)]
+
+
+def test_write_key_value_lines(spark, workdir):
+    from tillroll.sinks.text import write_key_value
+
+    df = spark.createDataFrame([(' "Alder\u0001', "1.5"), ("", "2")], "place string, amount string")
+    dst = os.path.join(workdir, "kv")
+    write_key_value(df, dst, "place", "amount")
+    assert sorted(line for part in read_parts(dst) for line in part) == ['\t2', ' "Alder\u0001\t1.5']
+    with pytest.raises(FAILURES):
+        write_key_value(df, dst, "place", "amount")
+    bad = spark.createDataFrame([("a", None)], "place string, amount string")
+    with pytest.raises(FAILURES):
+        write_key_value(bad, os.path.join(workdir, "kv2"), "place", "amount")
