@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, pieces, simhash, toxicity
+from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, secret_scan, simhash, toxicity
 from tillroll.session import checkpoint_dir
 
 
@@ -56,3 +56,24 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in pieces, with its two best segmentations."""
     return pieces.segment_documents(_table(spark, folder, "documents"), piece_model())
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the credentials in it, by pattern and by the character model."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, secret_scan.train(secret_scan.labelled_strings(documents)))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*secret_scan.KINDS, "random")]
+    return found.select("doc_id", *counts[:3], F.sha2("base", 256).alias("base_sha256"), "spans", counts[3])
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the personal data in it, plain and disguised."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20, against all others."""
+    vectors = neighbours.usable_vectors(_table(spark, folder, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("id % 20 = 0"))
