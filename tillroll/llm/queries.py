@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, secret_scan, simhash, toxicity
+from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, repeated_strings, secret_scan, simhash, toxicity
 from tillroll.session import checkpoint_dir
 
 
@@ -77,3 +77,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20, against all others."""
     vectors = neighbours.usable_vectors(_table(spark, folder, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where("id % 20 = 0"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once the 50-byte strings of earlier documents are removed."""
+    found = repeated_strings.without_repeated_strings(_table(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
