@@ -51,18 +51,25 @@ class MarkovModel:
         return F.aggregate(_places(text), F.lit(0.0), lambda total, at: total + F.get(ratios, _pair(text, at)))
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> MarkovModel:
-    """Fit on labelled strings (text, random): smoothed counts of character pairs.
+def _log_likely(counts: list[list[int]], weight: float = 5.0) -> list[list[float]]:
+    """Log probability of each next character; rare pairs lean on how common the next character is."""
+    totals = [sum(column) + 0.5 for column in zip(*counts)]
+    shares = [t / sum(totals) for t in totals]
+    return [[math.log((c + weight * share) / (sum(line) + weight)) for c, share in zip(line, shares)] for line in counts]
+
+
+def train(samples: DataFrame) -> MarkovModel:
+    """Fit on labelled strings (text, random): counts of character pairs.
 
     Spark adds the counts up; the driver gets one row for each label and pair. Null texts and labels are left
     out. Without samples every ratio is 0.
     """
     width = len(ALPHABET) + 1
-    counts = {label: [[smoothing] * width for _ in range(width)] for label in (True, False)}
+    counts = {label: [[0] * width for _ in range(width)] for label in (True, False)}
     places = samples.where("random IS NOT NULL").select("text", F.col("random").cast("boolean").alias("random"), F.explode(_places(F.col("text"))).alias("at"))
     for row in places.groupBy("random", _pair(F.col("text"), F.col("at")).alias("pair")).count().collect():
         counts[row["random"]][row["pair"] // width][row["pair"] % width] += row["count"]
-    likely = {label: [[math.log(c / sum(line)) for c in line] for line in table] for label, table in counts.items()}
+    likely = {label: _log_likely(table) for label, table in counts.items()}
     return MarkovModel(tuple(r - o for random, ordinary in zip(likely[True], likely[False]) for r, o in zip(random, ordinary)))
 
 
