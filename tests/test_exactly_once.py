@@ -91,7 +91,7 @@ def test_store_upsert_merges_days_once(spark, workdir):
     assert table["Birch"]["revenue"] == -1.5 and table["Birch"]["purchases"] == 2
     again = {r["place"]: tuple(r) for r in ingest.store_revenue_upsert(log, root).collect()}
     assert again == {k: tuple(v) for k, v in table.items()}
-    assert LedgerTable(spark, root).commits().count() == 3
+    assert LedgerTable(spark, root).commits().count() == 1
 
 
 def test_store_upsert_restart_mid_way(spark, workdir, monkeypatch):
@@ -100,13 +100,14 @@ def test_store_upsert_restart_mid_way(spark, workdir, monkeypatch):
     real_commit = LedgerTable.commit
     calls = {"n": 0}
 
-    def stop_on_second_day(self, batch_key, parts, text_parts=None):
+    def stop_at_second_commit(self, batch_key, parts, text_parts=None):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped mid-way")
         return real_commit(self, batch_key, parts, text_parts)
 
-    monkeypatch.setattr(LedgerTable, "commit", stop_on_second_day)
+    monkeypatch.setattr(LedgerTable, "commit", stop_at_second_commit)
+    ingest.store_revenue_upsert(log.where(log["file_name"] == sorted(_files())[0]), root)
     with pytest.raises(RuntimeError):
         ingest.store_revenue_upsert(log, root)
     monkeypatch.setattr(LedgerTable, "commit", real_commit)

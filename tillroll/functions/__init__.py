@@ -9,7 +9,6 @@ from tillroll.functions.columns import (
     STORE_PAD_CHARS,
     amount_as_text,
     cents,
-    cents_count,
     format_amount,
     hour_label,
     hour_of_time,
@@ -20,7 +19,6 @@ from tillroll.functions.columns import (
     mean_of_minutes,
     minute_of_day,
     store_key,
-    sum_of_cents,
     time_decimal,
     time_split,
 )
@@ -34,7 +32,6 @@ __all__ = [
     "STORE_PAD_CHARS",
     "amount_as_text",
     "cents",
-    "cents_count",
     "format_amount",
     "hour_label",
     "hour_of_time",
@@ -45,7 +42,6 @@ __all__ = [
     "mean_of_minutes",
     "minute_of_day",
     "store_key",
-    "sum_of_cents",
     "time_decimal",
     "time_split",
 ]

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 STORE_PAD_CHARS = "".join(chr(code) for code in range(0x21))
 
 # A price field: optional sign, digits, optional point and fraction digits, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# A time field whose hour can be read: one or more digits, then a colon.
-HOUR_PREFIX = r"^([0-9]+):"
+# A time field whose hour can be read: digits, few enough for a bigint, then a colon.
+HOUR_PREFIX = r"^([0-9]{1,18}):"
 
 # A clock time: hours, a colon, minutes, and optionally a colon and seconds, which are ignored.
-CLOCK_TIME = r"^([0-9]+):([0-9]+)(:[0-9]+)?$"
+CLOCK_TIME = r"^([0-9]+):([0-9]+)(:[0-9]+)?\z"
 
 # Only digits, the form an hour must take to be read as a number.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 # Label put before the hour in the hourly report.
 HOUR_LABEL_PREFIX = "Stunde: "
@@ -72,9 +72,10 @@ def _clock_parts(time: str | Column) -> tuple[Column, Column, Column]:
 
 
 def minute_of_day(time: str | Column = "time") -> Column:
-    """Hours times 60 plus minutes for a clock time, seconds ignored; NULL otherwise."""
+    """Hours times 60 plus minutes for a clock time, seconds ignored; NULL otherwise, also if it
+    is too large for a bigint."""
     valid, hours, minutes = _clock_parts(time)
-    return F.when(valid, hours * 60 + minutes)
+    return F.when(valid, F.try_add(F.try_multiply(hours, F.lit(60)), minutes))
 
 
 def time_decimal(time: str | Column = "time") -> Column:
@@ -106,19 +107,16 @@ def hour_label(hour: str | Column = "hour", prefix: str = HOUR_LABEL_PREFIX) ->
 
 
 def cents(price: str | Column = "price") -> Column:
-    """Price rounded half-up to whole cents as decimal(18,2), starting from its shortest decimal text."""
-    return _col(price).try_cast("decimal(18,2)")
+    """Price rounded half-up to whole cents as decimal(18,2), starting from its shortest decimal text. A price
+    of 1e16 or more does not fit; in ANSI mode it fails the query instead of vanishing from a sum."""
+    return _col(price).cast("decimal(18,2)")
 
 
-def cents_count(price: str | Column = "price") -> Column:
-    """Price as a whole number of cents (bigint), after rounding half-up to cents as ``cents`` does."""
-    return (cents(price) * 100).cast("bigint")
-
-
-def sum_of_cents(cent_counts: str | Column) -> Column:
-    """Aggregate: exact sum of whole cents as decimal(28,2). The sum runs on bigint, Spark's fast primitive
-    path; ANSI mode makes an overflow (beyond about 9.2e16 currency units) fail instead of wrap."""
-    return (F.sum(_col(cent_counts)).cast("decimal(28,0)") / F.lit(100)).cast("decimal(28,2)")
+def calendar_day(text: str | Column) -> Column:
+    """The day written ``YYYY-MM-DD`` or ``DD.MM.YYYY``; NULL for anything else and for impossible days."""
+    t = _col(text)
+    iso = F.regexp_replace(t, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso.try_cast("date"))
 
 
 def mean_of(value: str | Column) -> Column:
@@ -131,4 +129,4 @@ def mean_of(value: str | Column) -> Column:
 def mean_of_minutes(minutes: str | Column) -> Column:
     """Mean time of day in hours from whole minutes; exact integer sums make it independent of row order."""
     m = _col(minutes)
-    return F.try_divide(F.sum(m).cast("double"), F.lit(60.0) * F.count(m))
+    return F.try_divide(F.sum(m.cast("decimal(19,0)")).cast("double"), F.lit(60.0) * F.count(m))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import cents_count, hour_of_time, mean_of, store_key, sum_of_cents
+from tillroll.functions.columns import calendar_day, cents, hour_of_time, mean_of, store_key
 from tillroll.operators.numbering import number_rows, rank_top
 
 # Default number of counters per partition in the approximate ranking; the revenue error is at most the
@@ -49,9 +49,9 @@ def revenue_by_store_exact(purchases: DataFrame) -> DataFrame:
     The result is identical however the input is split or ordered.
     """
     return (
-        purchases.select(store_key("place").alias("place"), cents_count("price").alias("cents"))
+        purchases.select(store_key("place").alias("place"), cents("price").alias("cents"))
         .groupBy("place")
-        .agg(sum_of_cents("cents").alias("revenue"))
+        .agg(F.sum("cents").alias("revenue"))
     )
 
 
@@ -180,3 +180,13 @@ def approx_top_stores(purchases: DataFrame, k: int = 10, counters: int = APPROX_
     )
     estimates = summaries.groupBy("place").agg((F.sum("positive") - F.sum("negative")).alias("revenue_estimate"))
     return rank_top(estimates, _ranking_order("revenue_estimate"), k)
+
+
+def revenue_by_store_day(purchases: DataFrame) -> DataFrame:
+    """Number of priced purchases and revenue of each store and calendar day, however the date is written.
+    Dates that are no real day form a row of their own with a NULL day."""
+    return (
+        purchases.select(store_key("place").alias("place"), calendar_day("date").alias("day"), "price")
+        .groupBy("place", "day")
+        .agg(F.count("price").alias("purchases"), F.sum("price").alias("revenue"))
+    )

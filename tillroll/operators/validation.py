@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import calendar_day
 from tillroll.sources.lines import REJECT_REASONS, TimeRule, reject_reason
 
 
@@ -44,3 +45,16 @@ def validate_purchase_lines(lines: DataFrame, time_rule: TimeRule = "hour") -> D
         *counts,
         F.sum(F.col("n") - 1).cast("bigint").alias("repeated"),
     )
+
+
+def late_purchase_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose purchase date lies before the day their file's folders name, with the delay in days."""
+    folders = r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*\z"
+    parts = [F.regexp_extract("file_name", folders, k) for k in (1, 2, 3)]
+    days = lines.select(
+        "file_name",
+        "line_no",
+        calendar_day(F.concat_ws("-", *parts)).alias("file_day"),
+        calendar_day(F.substring_index("line", "\t", 1)).alias("purchase_date"),
+    )
+    return days.where("purchase_date < file_day").withColumn("days_late", F.date_diff("file_day", "purchase_date"))

@@ -48,17 +48,11 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 # Both kinds of checked line in one table, partitioned by ``kind``.
-ROWS_SCHEMA = StructType(
-    [
-        *TYPED_SCHEMA.fields,
-        StructField("line", StringType()),
-        StructField("reason", StringType()),
-        StructField("kind", StringType()),
-    ]
-)
 GOOD_KIND = "purchases"
 BAD_KIND = "quarantine"
 
+# File names sent to every task at most; about 20 MB.
+BROADCAST_FILES = 100_000
 FILES_SCHEMA = StructType([StructField("file_name", StringType()), StructField("received_at", TimestampNTZType())])
 
 STORE_TABLE_SCHEMA = StructType(
@@ -82,7 +76,7 @@ def split_good_and_bad(lines: DataFrame, time_rule: TimeRule = "hour") -> tuple[
 
 
 def checked_rows(lines: DataFrame, time_rule: TimeRule = "hour") -> DataFrame:
-    """Good and malformed lines in one DataFrame (``ROWS_SCHEMA``), told apart by ``kind``: typed columns
+    """Good and malformed lines in one DataFrame told apart by ``kind``: typed columns
     filled for good lines, ``line`` and ``reason`` for malformed ones. Written partitioned by ``kind``, it
     stores both parts in one pass over the lines."""
     reason = reject_reason("line", time_rule)
@@ -119,6 +113,16 @@ def _file_list(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
 
 
+def lines_of_files(lines: DataFrame, wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the wanted files, without moving lines between tasks where that can be avoided: no join if
+    all files are wanted, and a broadcast of their names up to ``BROADCAST_FILES`` of them."""
+    count = wanted.count()
+    if count == files.count():
+        return lines
+    names = wanted.select("file_name")
+    return lines.join(F.broadcast(names) if count <= BROADCAST_FILES else names, "file_name", "left_semi")
+
+
 def ingest_purchase_lines(
     lines: DataFrame, table_root: str, max_files_per_load: int | None = None
 ) -> DataFrame:
@@ -145,10 +149,7 @@ def ingest_purchase_lines(
         first = pending.orderBy("received_at", "file_name").limit(1).collect()
         if not first:
             break
-        # A load size bounds the pending list, so it can be broadcast; otherwise adaptive execution decides
-        # from its measured size.
-        names = pending.select("file_name")
-        batch = lines.join(F.broadcast(names) if max_files_per_load else names, "file_name", "left_semi")
+        batch = lines_of_files(lines, pending, files)
         rows = checked_rows(batch, time_rule="hour")
         key = f"load:{first[0]['received_at'].isoformat()}:{first[0]['file_name']}"
         table.commit(key, {"files": pending}, text_parts={"rows": lambda path: write_checked_rows(rows, path)})
@@ -167,19 +168,17 @@ def read_quarantine(table: LedgerTable) -> DataFrame:
     return read_checked_rows(table, BAD_KIND, QUARANTINE_SCHEMA)
 
 
-def store_day_totals(lines: DataFrame) -> DataFrame:
-    """Per received day and store, over good lines (time not checked): ``day, place, revenue, purchases,
-    last_received``. One aggregation over all pending lines; days are merged one by one afterwards."""
+def store_totals(lines: DataFrame) -> DataFrame:
+    """Per store, over good lines (time not checked): ``place, revenue, purchases, last_received``."""
     good = lines.where(reject_reason("line", "none").isNull())
     fields = F.split(F.col("line"), "\t", -1)
     return (
         good.select(
-            F.to_date("received_at").alias("day"),
             store_key(F.get(fields, 2)).alias("place"),
             F.get(fields, 4).cast("double").alias("price"),
             "received_at",
         )
-        .groupBy("day", "place")
+        .groupBy("place")
         .agg(
             F.sum("price").alias("revenue"),
             F.count(F.lit(1)).alias("purchases"),
@@ -202,27 +201,22 @@ def merge_store_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def store_revenue_upsert(lines: DataFrame, table_root: str) -> DataFrame:
-    """Merge each day of arriving files, in day order, into the store revenue table under ``table_root``.
+    """Merge the files not merged yet into the store revenue table under ``table_root``.
 
-    All files received on one calendar day form a batch. Days already merged are skipped, so merging again
-    or restarting mid-way leaves the table unchanged. The per-day store totals of the pending days are
-    computed in one aggregation and checkpointed; each merge then only touches small tables.
-    Returns ``place, revenue, purchases, last_received`` after the last merge.
+    The merged files are recorded with each commit, so a file that arrives on a day already merged is still
+    added, and merging again or restarting leaves the table unchanged. Only the new files' lines are
+    aggregated, in one commit. Returns ``place, revenue, purchases, last_received`` after the merge.
     """
     spark = lines.sparkSession
     checkpoint_dir(spark)
     table = LedgerTable(spark, table_root)
-    merged_days = table.commits().select(F.col("batch_key").alias("key"))
-    totals = (
-        store_day_totals(lines)
-        .withColumn("key", F.concat(F.lit("day:"), F.col("day").cast("string")))
-        .join(merged_days, "key", "left_anti")
-        .checkpoint(eager=True)
-    )
-    # One row per pending day: bounded by the calendar, not by the data.
-    days = [row["key"] for row in totals.select("key").distinct().orderBy("key").collect()]
-    for key in days:
+    files = _file_list(lines).checkpoint(eager=True)
+    merged = table.read_all("files", FILES_SCHEMA).select("file_name")
+    pending = files.join(merged, "file_name", "left_anti").checkpoint(eager=True)
+    first = pending.orderBy("received_at", "file_name").limit(1).collect()
+    if first:
+        totals = store_totals(lines_of_files(lines, pending, files))
         current = table.read_latest("stores", STORE_TABLE_SCHEMA)
-        batch = totals.where(F.col("key") == key).select("place", "revenue", "purchases", "last_received")
-        table.commit(key, {"stores": merge_store_totals(current, batch)})
+        key = f"merge:{first[0]['received_at'].isoformat()}:{first[0]['file_name']}"
+        table.commit(key, {"stores": merge_store_totals(current, totals), "files": pending})
     return table.read_latest("stores", STORE_TABLE_SCHEMA)

@@ -262,3 +262,13 @@ def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     """All hourly statistics in one pass, not saved."""
     return hourly.hourly_stats(_purchases(spark, root)).select(*hourly.HOURLY_STATS_COLUMNS)
 
+
+
+def revenue_by_store_day(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and purchases per store and calendar day."""
+    return stores.revenue_by_store_day(_purchases(spark, root))
+
+
+def late_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines dated before their file's day, with the delay."""
+    return validation.late_purchase_lines(_lines(spark, root))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import DECIMAL_TEXT
 from tillroll.sources.lines import whole_files
 
-HANDOVER_COLUMNS = ["file_name", "line_no", "place", "revenue"]
 
 
 def read_handover_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:

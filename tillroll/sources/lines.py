@@ -18,6 +18,8 @@ Strict jobs (``on_bad="fail"``, the default) stop on the first malformed line; l
 
 from __future__ import annotations
 
+import os
+import re
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +34,6 @@ from tillroll.functions.columns import CLOCK_TIME, HOUR_PREFIX, is_decimal_text
 TimeRule = Literal["none", "hour", "clock"]
 OnBad = Literal["fail", "skip"]
 
-LINE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
-PURCHASE_FIELDS = ["date", "time", "place", "type", "price", "payment_type"]
 REJECT_REASONS = ["empty", "too_few_fields", "bad_price", "bad_time"]
 
 
@@ -59,11 +59,6 @@ def reject_reason(line: str | Column = "line", time_rule: TimeRule = "hour") ->
     return reason
 
 
-def with_reason(lines: DataFrame, time_rule: TimeRule = "hour") -> DataFrame:
-    """Lines with a ``reason`` column, NULL for good lines."""
-    return lines.withColumn("reason", reject_reason("line", time_rule))
-
-
 def _fail_on_bad(reason: Column) -> Column:
     """A filter condition that is true for good lines and raises on the first malformed one."""
     message = F.concat(
@@ -142,15 +137,16 @@ def split_text_lines(text: Column) -> Column:
 
 
 def relative_name(path: Column, root: str | None) -> Column:
-    """File path relative to ``root`` when it lies under it, else the path unchanged."""
+    """A file's path as it is written on disk, relative to ``root`` when it starts with it. ``path`` is the
+    URI that Spark gives, with spaces and other characters escaped."""
     if not root:
         return path
-    stem = root.rstrip("/")
-    if "://" in stem:
-        stem = stem.split("://", 1)[1]
-    stem = stem.split(":", 1)[1] if stem.startswith("file:") else stem
-    marker = stem + "/"
-    return F.when(F.instr(path, marker) > 0, F.substring_index(path, marker, -1)).otherwise(path)
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    plain = F.url_decode(F.replace(F.regexp_replace(path, scheme, ""), F.lit("+"), F.lit("%2B")))
+    stem = re.sub(scheme, "", root).rstrip("/") + "/"
+    if not stem.startswith("/"):
+        stem = os.path.abspath(stem) + "/"
+    return F.when(F.startswith(plain, F.lit(stem)), F.substr(plain, F.lit(len(stem) + 1))).otherwise(path)
 
 
 def file_lines(files: DataFrame, root: str | None = None) -> DataFrame:
@@ -225,7 +221,7 @@ def read_purchases(
     lines = read_log_files(spark, path, line_numbers=False)
     typed = purchases_from_lines(lines, on_bad=on_bad, time_rule="none")
     if price_type == "decimal":
-        return typed.withColumn("price", F.col("price").try_cast("decimal(18,2)"))
+        return typed.withColumn("price", F.col("price").cast("decimal(18,2)"))
     if price_type != "double":
         raise ValueError(f"price_type must be 'double' or 'decimal', not {price_type!r}")
     return typed

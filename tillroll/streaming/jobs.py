@@ -85,7 +85,8 @@ def stream_log_files(
     time (UTC, no zone). With ``line_numbers`` each file is read whole, so its line numbers are exact;
     without, files are split across tasks however large they are, and ``line_no`` is NULL.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    # By default Spark skips files that are over a week older than the newest one seen.
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if line_numbers:
