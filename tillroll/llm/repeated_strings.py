@@ -1,7 +1,7 @@
 """Remove every string of 50 bytes or more that an earlier document already holds.
 
 Every window of 50 bytes is marked by the smallest hash among its 16-byte strings, so equal windows have equal
-marks wherever they stand. Neighbouring windows with one mark form a segment, about 18 windows long. Three
+marks wherever they stand. Neighbouring windows with one mark, at most 255, form a segment; 18 are usual. Three
 steps find the repeated windows exactly, up to 64-bit hashes:
 
 1. Segments are dealt by their mark. Those equal to a segment of an earlier document are removed whole.
@@ -28,7 +28,7 @@ LENGTH = 50
 MARK = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Columns of packed numbers: the group they go to, and for each segment its document, start, windows, mark and content hash.
-KINDS = {"doc": np.int64, "start": np.int32, "windows": np.int32, "mark": np.uint64, "content": np.uint64}
+KINDS = {"doc": np.int64, "start": np.int32, "windows": np.uint8, "mark": np.uint64, "content": np.uint32}
 PACKED = "target long, partial boolean, doc binary, start binary, windows binary, mark binary, content binary"
 FETCHED = "target long, doc binary, start binary, windows binary, bytes binary"
 KEPT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -59,6 +59,14 @@ def _windows(text: np.ndarray) -> np.ndarray:
     return _spread(_joined(_joined(h[32][:n], h[16][32 : 32 + n], 16), h[2][48 : 48 + n], 2))
 
 
+def _split(starts: np.ndarray, windows: np.ndarray, most: int = 255) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs of windows to at most so many; also tells which run each piece comes from."""
+    pieces = -(-windows // most)
+    run = np.repeat(np.arange(len(starts)), pieces)
+    skipped = most * (np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return starts[run] + skipped, np.minimum(windows[run] - skipped, most), run
+
+
 def _segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of windows, mark and content hash of every segment."""
     hashes = _spread(_hashes(np.frombuffer(text, np.uint8))[MARK])
@@ -67,7 +75,7 @@ def _segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         marks, step = np.minimum(marks[:-step], marks[step:]), 2 * step
     marks = np.minimum(marks[: len(marks) - (width - step)], marks[width - step :])
     starts = np.flatnonzero(np.r_[True, marks[1:] != marks[:-1]])
-    windows = np.diff(np.r_[starts, len(marks)])
+    starts, windows, _ = _split(starts, np.diff(np.r_[starts, len(marks)]))
     ends = starts + windows + LENGTH - MARK
     sums = np.r_[np.uint64(0), np.cumsum(hashes)]
     weighted = np.r_[np.uint64(0), np.cumsum(hashes * np.arange(len(hashes), dtype=np.uint64))]
@@ -101,7 +109,7 @@ def _texts(frame: pd.DataFrame) -> dict[int, bytes]:
     return out
 
 
-def without_repeated_strings(documents: DataFrame, docs_in_group: int = 4_000) -> DataFrame:
+def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -> DataFrame:
     """(doc_id, n_bytes, kept, removed): the remaining UTF-8 bytes, and the maximal removed ranges, ends exclusive."""
     rows = documents.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text")
     groups = max(1, -(-rows.count() // docs_in_group))
@@ -141,6 +149,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 4_000) -
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows = _unpack(frame, ("doc", "start", "windows"))
+        windows = windows.astype(np.int64)
         text = np.frombuffer(b"".join(frame["bytes"]), np.uint8)
         # Windows that reach from one segment into the next are left out.
         at = np.cumsum(np.r_[0, windows + LENGTH - 1])[:-1]
@@ -155,7 +164,9 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 4_000) -
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
         runs = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)]) if len(owner) else np.zeros(0, int)
-        return _pack(owner[runs] % groups, False, {"doc": owner[runs], "start": place[runs], "windows": np.diff(np.r_[runs, len(owner)])})
+        start, windows, run = _split(place[runs], np.diff(np.r_[runs, len(owner)]))
+        owner = owner[runs][run]
+        return _pack(owner % groups, False, {"doc": owner, "start": start, "windows": windows})
 
     def remove(found: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows = _unpack(found, ("doc", "start", "windows"))
@@ -169,7 +180,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 4_000) -
                 continue
             change = np.zeros(len(text) + 1, int)
             np.add.at(change, start[a:b], 1)
-            np.add.at(change, start[a:b] + windows[a:b] + LENGTH - 1, -1)
+            np.add.at(change, start[a:b] + windows[a:b].astype(int) + LENGTH - 1, -1)
             covered = np.cumsum(change)[:-1] > 0
             turns = np.flatnonzero(np.diff(np.r_[False, covered, False].astype(np.int8)))
             spans = [{"start": int(x), "end": int(y)} for x, y in turns.reshape(-1, 2)]
