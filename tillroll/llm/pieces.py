@@ -17,7 +17,7 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 
 #: Parts of a text that no piece may span: spaces with the characters after them, and line breaks.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 500_000
+#: Characters of the texts that are cut into chunks at once.
+AT_ONCE = 2_000_000
 #: Longer chunks are solved one by one.
 BATCHED = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -92,6 +94,24 @@ class PieceTable:
         return found
 
 
+class Solved:
+    """Best paths of many chunks in flat arrays: their ids, scores, and gaps to the next best path."""
+
+    def __init__(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.scores, self.gaps, self.ids = np.zeros(0), np.zeros(0), np.zeros(0, np.int32)
+
+    def add(self, parts: list[tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """parts: chunks with their counts of ids, scores, gaps, and all ids."""
+        chunks = list(chain.from_iterable(p[0] for p in parts))
+        self.rows.update(zip(chunks, range(len(self.counts), len(self.counts) + len(chunks))))
+        counts = np.concatenate([p[1] for p in parts])
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
+        self.counts = np.r_[self.counts, counts]
+        self.scores, self.gaps, self.ids = (np.concatenate([own, *[p[k] for p in parts]]) for own, k in ((self.scores, 2), (self.gaps, 3), (self.ids, 4)))
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece model with byte fallback."""
 
@@ -105,11 +125,11 @@ class PieceModel:
         self.texts = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         self.table = PieceTable(self.scores)
         self.numbers = np.array([0, *self.ids.values()], np.int32)
-        self.kept: dict[str, tuple[bytes, int, float, float]] = {}
+        self.kept = Solved()
         self.runners_up: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"kept": {}, "runners_up": {}}
+        return self.__dict__ | {"kept": Solved(), "runners_up": {}}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -161,36 +181,41 @@ class PieceModel:
             out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
         return out
 
-    def solve(self, chunk: str) -> tuple[bytes, int, float, float]:
-        """The best path's ids as 32-bit numbers, how many, its score, and how far the next best path lies behind."""
-        found = self.kept.get(chunk)
-        if found is None:
-            best, back, second = self._forward(chunk)
-            cuts, gap = [len(chunk)], math.inf
-            while cuts[-1]:
-                gap = min(gap, best[cuts[-1]] - second[cuts[-1]])
-                cuts.append(back[cuts[-1]])
-            ids = self._ids(chunk, cuts[::-1])
-            found = np.array(ids, np.int32).tobytes(), len(ids), best[-1], gap
-            if len(self.kept) >= KEPT_CHUNKS:
-                self.kept.clear()
-            self.kept[chunk] = found
-        return found
-
-    def solve_all(self, chunks: set[str]) -> None:
-        """Solve and keep many chunks: those of equal length together, place by place."""
-        chunks = chunks - self.kept.keys()
-        if len(self.kept) + len(chunks) > KEPT_CHUNKS:
-            self.kept.clear()
-        by_length: dict[int, list[str]] = {}
-        for chunk in chunks:
-            if len(chunk) <= BATCHED:
+    def _solve_one(self, chunk: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        best, back, second = self._forward(chunk)
+        cuts, gap = [len(chunk)], math.inf
+        while cuts[-1]:
+            gap = min(gap, best[cuts[-1]] - second[cuts[-1]])
+            cuts.append(back[cuts[-1]])
+        ids = np.array(self._ids(chunk, cuts[::-1]), np.int32)
+        return [chunk], np.array([len(ids)]), np.array(best[-1:]), np.array([gap]), ids
+
+    def _rows(self, chunks: list[str]) -> np.ndarray:
+        """Each chunk's row among the solved ones; new chunks of equal length are solved together."""
+        rows = np.fromiter(map(self.kept.rows.get, chunks, repeat(-1)), np.int64, len(chunks))
+        missing = np.flatnonzero(rows < 0).tolist()
+        if missing:
+            new = {chunks[i] for i in missing}
+            if len(self.kept.rows) + len(new) > KEPT_CHUNKS and self.kept.rows:
+                self.kept = Solved()
+                return self._rows(chunks)
+            by_length: dict[int, list[str]] = {}
+            for chunk in new:
                 by_length.setdefault(len(chunk), []).append(chunk)
-        for length, group in by_length.items():
-            for at in range(0, len(group), 4096):
-                self._solve_equal(group[at : at + 4096], length)
-
-    def _solve_equal(self, chunks: list[str], length: int) -> None:
+            parts = []
+            for length, group in by_length.items():
+                if length > BATCHED:
+                    parts += map(self._solve_one, group)
+                else:
+                    for at in range(0, len(group), 4096):
+                        parts += self._solve_equal(group[at : at + 4096], length)
+            self.kept.add(parts)
+            get = self.kept.rows.get
+            rows[missing] = [get(chunks[i]) for i in missing]
+        return rows
+
+    def _solve_equal(self, chunks: list[str], length: int) -> list[tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Solve chunks of one length place by place; those with characters to spell are solved one by one."""
         points = np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
         prefixes, rows = self.table.prefixes(points), np.arange(len(chunks))
         best, gaps = np.zeros((len(chunks), length + 1)), np.full((len(chunks), length + 1), np.inf)
@@ -211,13 +236,11 @@ class PieceModel:
             spelled |= path[-1] == 0
             gap = np.minimum(gap, gaps[rows, place])
             place = back[rows, place]
-        numbers = np.stack(path[::-1], axis=1)
+        numbers = np.stack(path[::-1], axis=1)[~spelled]
         counts = (numbers >= 0).sum(1)
-        ids, ends = self.numbers[numbers[numbers >= 0]].tobytes(), 4 * np.cumsum(counts)
-        scores = best[:, -1].tolist()
-        for chunk, start, end, n, score, behind, own in zip(chunks, (ends - 4 * counts).tolist(), ends.tolist(), counts.tolist(), scores, gap.tolist(), spelled.tolist()):
-            if not own:
-                self.kept[chunk] = ids[start:end], n, score, behind
+        whole = [c for c, own in zip(chunks, spelled.tolist()) if not own] if spelled.any() else chunks
+        solved = (whole, counts, best[~spelled, -1], gap[~spelled], self.numbers[numbers[numbers >= 0]])
+        return [solved, *[self._solve_one(chunks[i]) for i in np.flatnonzero(spelled).tolist()]]
 
     def n_best(self, chunk: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best paths through one chunk, best first, by A* from its end."""
@@ -230,48 +253,64 @@ class PieceModel:
 
     def _search(self, chunk: str, n: int) -> list[tuple[float, list[int]]]:
         best = self._forward(chunk)[0]
-        agenda: list[tuple[float, tuple[int, ...], float]] = [(-best[-1], (len(chunk),), 0.0)]
+        # A path is its first cut and the rest of the path; no place lies on more than n of the n best ways to the end.
+        agenda: list[tuple[float, int, int, tuple]] = [(-best[-1], len(chunk), 0, (len(chunk), None, 0.0))]
+        visits, pushed = [0] * (len(chunk) + 1), 0
         found: list[tuple[float, list[int]]] = []
         while agenda and len(found) < n:
-            cost, cuts, done = heapq.heappop(agenda)
-            end = cuts[0]
+            cost, end, _, path = heapq.heappop(agenda)
+            if visits[end] == n:
+                continue
+            visits[end] += 1
             if not end:
-                found.append((-cost, self._ids(chunk, list(cuts))))
+                cuts = []
+                while path:
+                    cuts.append(path[0])
+                    path = path[1]
+                found.append((-cost, self._ids(chunk, cuts)))
                 continue
             for start in range(max(0, end - self.longest), end):
                 score = self.scores.get(chunk[start:end], self.spelled if start == end - 1 else None)
                 if score is not None:
-                    heapq.heappush(agenda, (-(best[start] + score + done), (start, *cuts), score + done))
+                    pushed += 1
+                    done = score + path[2]
+                    heapq.heappush(agenda, (-(best[start] + done), start, pushed, (start, path, done)))
         return found
 
-    def segment(self, text: str | None, n: int = 1) -> tuple[np.ndarray, float, list[dict]]:
-        """Ids and score of the best segmentation, and the next n - 1 as changes to it."""
-        chunks = chunks_of(text)
-        return self._join(chunks, n) if chunks else (np.zeros(0, np.int32), 0.0, [])
-
     def segment_all(self, texts: list[str | None], n: int = 1) -> list[tuple[np.ndarray, float, list[dict]]]:
-        """segment for many texts, with their new words solved together."""
-        chunks = [chunks_of(t) for t in texts]
-        self.solve_all(set(chain.from_iterable(chunks)))
-        return [self._join(c, n) if c else (np.zeros(0, np.int32), 0.0, []) for c in chunks]
-
-    def _join(self, chunks: list[str], n: int) -> tuple[np.ndarray, float, list[dict]]:
-        solved = list(map(self.kept.get, chunks))
-        if None in solved:
-            solved = [self.solve(c) for c in chunks]
-        parts, counts, scores, gaps = zip(*solved)
-        ids, score = np.frombuffer(b"".join(parts), np.int32), math.fsum(scores)
-        if n < 2:
-            return ids, score, []
+        """For every text: ids and score of the best segmentation, and the next n - 1 as changes to it."""
+        out, at = [], 0
+        while at < len(texts):
+            chunks, taken = [], 0
+            while at < len(texts) and taken < AT_ONCE:
+                chunks.append(chunks_of(texts[at]))
+                taken += len(texts[at] or "")
+                at += 1
+            flat = list(chain.from_iterable(chunks))
+            rows = self._rows(flat)
+            counts, scores, gaps = self.kept.counts[rows], self.kept.scores[rows], self.kept.gaps[rows]
+            ends = np.r_[0, np.cumsum(counts)]
+            ids = self.kept.ids[np.repeat(self.kept.starts[rows] - ends[:-1], counts) + np.arange(ends[-1])]
+            end = 0
+            for own in chunks:
+                start, end = end, end + len(own)
+                score = float(scores[start:end].sum())
+                out.append((ids[ends[start] : ends[end]], score, self._alternatives(own, score, gaps[start:end], ends[start : end + 1] - ends[start], n)))
+        return out
+
+    def _alternatives(self, chunks: list[str], score: float, gaps: np.ndarray, ends: np.ndarray, n: int) -> list[dict]:
+        if n < 2 or not chunks:
+            return []
         # A chunk outside the n - 1 smallest gaps can't differ in any of the n best: as many single changes cost less.
-        close = range(len(gaps)) if len(gaps) < n else np.argpartition(np.array(gaps), n - 2)[: n - 1].tolist()
+        close = range(len(gaps)) if len(gaps) < n else np.argpartition(gaps, n - 2)[: n - 1].tolist()
         ways: list[tuple[float, list[tuple[int, list[int]]]]] = [(0.0, [])]
         for k in sorted(close):
             options = self.n_best(chunks[k], n)
             grown = [(lost + options[0][0] - s, [*changes, (k, path)] if i else changes) for lost, changes in ways for i, (s, path) in enumerate(options)]
             ways = heapq.nsmallest(n, grown, key=lambda way: way[0])
-        return ids, score, [
-            {"score": score - lost, "changes": [{"at": sum(counts[:k]), "dropped": counts[k], "pieces": path} for k, path in changes]} for lost, changes in ways[1:]
+        return [
+            {"score": score - lost, "changes": [{"at": int(ends[k]), "dropped": int(ends[k + 1] - ends[k]), "pieces": path} for k, path in changes]}
+            for lost, changes in ways[1:]
         ]
 
     def decode(self, ids: np.ndarray) -> str:
