@@ -53,3 +53,20 @@ def handover_duplicate_stores(revenue_rows: DataFrame) -> DataFrame:
         .where(F.col("lines") >= 2)
         .withColumnRenamed("key", "place")
     )
+
+
+def reconcile_store_revenue(log_revenue: DataFrame, revenue_rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Compare the log's revenue per store with the handover's: ``place, log_revenue, handover_revenue, status``.
+
+    Stores are compared after trimming. ``status`` is ``only_log``, ``only_handover``, ``equal`` for revenues
+    less than ``tolerance`` apart, or ``different``.
+    """
+    ours = log_revenue.groupBy(store_key("place").alias("place")).agg(F.sum("revenue").alias("log_revenue"), F.lit(True).alias("in_log"))
+    theirs = revenue_rows.groupBy(store_key("place").alias("place")).agg(F.sum("revenue").alias("handover_revenue"), F.lit(True).alias("in_handover"))
+    status = (
+        F.when(F.col("in_handover").isNull(), "only_log")
+        .when(F.col("in_log").isNull(), "only_handover")
+        .when(F.abs(F.col("log_revenue") - F.col("handover_revenue")) < tolerance, "equal")
+        .otherwise("different")
+    )
+    return ours.join(theirs, "place", "full_outer").select("place", "log_revenue", "handover_revenue", status.alias("status"))

@@ -25,6 +25,7 @@ from pyspark.sql.types import NumericType
 from tillroll.functions.columns import (
     cents,
     hour_of_time,
+    hour_prefix,
     mean_of,
     mean_of_minutes,
     minute_of_day,
@@ -178,3 +179,38 @@ def price_curve_by_hour(purchases: DataFrame) -> DataFrame:
         .agg(mean_of_minutes("minute").alias("avg_time_decimal"), mean_of("price").alias("avg_price"))
         .orderBy(F.asc_nulls_last("time_split"))
     )
+
+
+def price_hour_dependence(purchases: DataFrame) -> DataFrame:
+    """How far the hour of day explains the purchase amount: one row with the share of the variance between the
+    hours, and the F statistic of a one-way analysis of variance.
+
+    Purchases with a price and an hour from 0 to 23 count. Both figures are NULL where they are undefined.
+    """
+    prices = purchases.select(hour_prefix("time").alias("hour"), F.col("price").cast("double").alias("price"))
+    per_hour = (
+        prices.where("hour BETWEEN 0 AND 23 AND price IS NOT NULL")
+        .groupBy("hour")
+        .agg(F.count("price").alias("n"), F.sum("price").alias("total"), F.var_pop("price").alias("variance"), F.min("price").alias("low"), F.max("price").alias("high"))
+        # Rounding must not move the mean of equal prices.
+        .withColumn("mean", F.greatest("low", F.least("high", F.col("total") / F.col("n"))))
+    )
+    whole = per_hour.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"),
+        F.count("hour").alias("hours"),
+        F.min("mean").alias("lowest_avg_price"),
+        F.max("mean").alias("highest_avg_price"),
+        F.greatest(F.min("low"), F.least(F.max("high"), F.try_divide(F.sum("total"), F.sum("n")))).alias("mean"),
+        F.sum(F.col("n") * F.col("variance")).alias("within"),
+        F.collect_list(F.struct("n", "mean")).alias("means"),  # 24 at most
+    )
+    between = F.aggregate("means", F.lit(0.0), lambda total, x: total + x["n"] * (x["mean"] - F.col("mean")) ** 2)
+    free = F.col("purchases") - F.col("hours")
+    return whole.withColumn("between", between).select(
+        "purchases",
+        "hours",
+        "lowest_avg_price",
+        "highest_avg_price",
+        F.try_divide("between", F.col("between") + F.col("within")).alias("explained_share"),
+        F.when((F.col("hours") > 1) & (free > 0), F.try_divide(F.col("between") / (F.col("hours") - 1), F.col("within") / free)).alias("f_statistic"),
+    )

@@ -12,21 +12,21 @@ only k rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.functions.columns import calendar_day, cents, hour_of_time, mean_of, store_key
+from tillroll.functions.columns import STORE_PAD_CHARS, calendar_day, cents, hour_of_time, mean_of, store_key
 from tillroll.operators.numbering import number_rows, rank_top
 
-# Default number of counters per partition in the approximate ranking; the revenue error is at most the
-# total absolute amount divided by (counters + 1).
+# The approximate ranking misses no store by more than the total absolute amount divided by (counters + 1).
 APPROX_COUNTERS = 2000
 
-# Stand-in for the NULL store inside pandas; a trimmed store name can never start with U+0000.
-NULL_PLACE = "\u0000null"
+# Buckets that the approximate ranking deals the stores into.
+STORE_BUCKETS = 1 << 18
 
 
 def _ranking_order(value: str) -> list:
@@ -60,8 +60,12 @@ def top_stores(purchases: DataFrame, k: int = 10) -> DataFrame:
 
     Stores without any price are left out; ties go to the lower place in binary order, NULL place last.
     """
-    revenue = revenue_by_store(purchases).where(F.col("revenue").isNotNull())
-    return rank_top(revenue, _ranking_order("revenue"), k)
+    return top_of_revenue(revenue_by_store(purchases), k)
+
+
+def top_of_revenue(revenue: DataFrame, k: int = 10) -> DataFrame:
+    """The ranking of ``top_stores`` from store totals ``place, revenue``."""
+    return rank_top(revenue.where(F.col("revenue").isNotNull()), _ranking_order("revenue"), k)
 
 
 def top_stores_exact(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -113,72 +117,45 @@ def store_name_variants(purchases: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("trimmed", store_key("raw_place"))
     )
-    shared = per_spelling.groupBy("trimmed").agg(F.count(F.lit(1)).alias("spellings")).where("spellings >= 2")
-    return per_spelling.join(shared, "trimmed").select("raw_place", "trimmed", "rows", "spellings")
+    same_store = F.count(F.lit(1)).over(Window.partitionBy("trimmed"))
+    return per_spelling.withColumn("spellings", same_store).where("spellings >= 2").select("raw_place", "trimmed", "rows", "spellings")
 
 
-def _weighted_heavy_hitters(counters: int, keep: int):
-    """Per-partition Misra-Gries summaries of positive and negative amounts per store.
+@F.pandas_udf(StructType([StructField("clean", StringType()), StructField("folded", StringType())]))
+def _clean_names(places: pd.Series) -> pd.DataFrame:
+    """A store name in composed Unicode form without outer quotes and padding, and its form for comparing."""
+    clean = [unicodedata.normalize("NFC", place.strip(STORE_PAD_CHARS + '"')) for place in places]
+    folded = [unicodedata.normalize("NFD", unicodedata.normalize("NFD", name).casefold()) for name in clean]
+    return pd.DataFrame({"clean": clean, "folded": folded})
 
-    Each Arrow batch is first summed per store with pandas, then merged into the running summary; when the
-    summary exceeds ``counters`` entries, the (counters+1)-th largest value is subtracted from all of them
-    and non-positive entries are dropped. Memory per task stays at ``counters`` entries per sign, and each
-    store's sum is underestimated by at most the partition's total amount of that sign / (counters + 1).
-    Stores seen only with zero or missing amounts are kept at zero while there is room. At least ``keep``
-    entries survive each cut (at zero if need be), so a partition with that many stores always offers that
-    many candidates; an entry at zero estimates no more than an untracked store does, so the bound holds.
-    """
 
-    def merge(summary: pd.Series, batch: pd.Series) -> pd.Series:
-        merged = summary.add(batch, fill_value=0.0) if len(summary) else batch
-        if len(merged) > counters:
-            cut = merged.nlargest(counters + 1).iloc[-1]
-            merged = (merged - cut).clip(lower=0.0)
-            positive = merged[merged > 0]
-            merged = positive if len(positive) >= keep else merged.nlargest(keep)
-        return merged
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        positive = pd.Series(dtype="float64")
-        negative = pd.Series(dtype="float64")
-        for batch in batches:
-            place = batch["place"].astype(object).where(batch["place"].notna(), None)
-            price = batch["price"].astype("float64").fillna(0.0)
-            key = place.fillna(NULL_PLACE)
-            pos = price.clip(lower=0.0).groupby(key.values, sort=False).sum()
-            neg = (-price).clip(lower=0.0).groupby(key.values, sort=False).sum()
-            positive = merge(positive, pos)
-            negative = merge(negative, neg[neg > 0]) if (neg > 0).any() or len(negative) else negative
-        out = pd.DataFrame({"positive": positive}).join(pd.DataFrame({"negative": negative}), how="outer")
-        out = out.fillna(0.0)
-        places = pd.Series(out.index, dtype=object)
-        yield pd.DataFrame(
-            {
-                "place": places.where(places != NULL_PLACE, None).values,
-                "positive": out["positive"].values,
-                "negative": out["negative"].values,
-            }
-        )
+def store_name_mapping(purchases: DataFrame) -> DataFrame:
+    """One proposed store name for every raw spelling: ``raw_place, store, rows``.
 
-    return summarize
+    Spellings that differ only in case, outer quotes, padding or Unicode form are one store. It gets the clean
+    name with the most rows, or the first of them in binary order. Names are cleaned once per spelling, after
+    the purchases have been counted.
+    """
+    spellings = purchases.where(F.col("place").isNotNull()).groupBy(F.col("place").alias("raw_place")).agg(F.count(F.lit(1)).alias("rows"))
+    named = spellings.withColumn("name", _clean_names("raw_place")).select("raw_place", "rows", "name.clean", "name.folded")
+    weighed = named.withColumn("weight", F.sum("rows").over(Window.partitionBy("folded", "clean")))
+    preferred = Window.partitionBy("folded").orderBy(F.desc("weight"), "clean")
+    return weighed.select("raw_place", F.first("clean").over(preferred).alias("store"), "rows")
 
 
 def approx_top_stores(purchases: DataFrame, k: int = 10, counters: int = APPROX_COUNTERS) -> DataFrame:
-    """Approximate k highest-revenue stores with bounded memory: ``rank, place, revenue_estimate``.
+    """The k highest-revenue stores without totals for every store: ``rank, place, revenue_estimate``.
 
-    Each partition keeps at most ``counters`` entries per sign (see ``_weighted_heavy_hitters``); the
-    summaries, at most ``counters`` rows per partition, are added up per store in an ordinary aggregation.
-    With T the sum of absolute prices, every estimate is within T / (counters + 1) of the true revenue, so
-    with the default 2,000 counters the error stays below 0.05 % of T and no store more than twice that above
-    the true tenth place is missed.
+    Stores are dealt into a fixed number of buckets by a hash. Only stores in the ``2 * counters + k`` buckets
+    with the largest income (refunds left out) are summed, exactly. With T the sum of absolute prices, a store
+    in any other bucket earns at most T / (counters + 1), and enough stores are summed to fill the ranking
+    with ones that lose no more than that. So no store over twice that above the true k-th place is missed.
     """
-    counters = max(counters, k)
-    amounts = store_amounts(purchases)
-    summaries = amounts.mapInPandas(
-        _weighted_heavy_hitters(counters, k),
-        schema="place string, positive double, negative double",
-    )
-    estimates = summaries.groupBy("place").agg((F.sum("positive") - F.sum("negative")).alias("revenue_estimate"))
+    amounts = store_amounts(purchases).withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(STORE_BUCKETS)))
+    income = amounts.groupBy("bucket").agg(F.sum(F.greatest("price", F.lit(0.0))).alias("income"))
+    largest = income.orderBy(F.desc("income"), "bucket").limit(2 * counters + k).select("bucket")
+    summed = amounts.join(F.broadcast(largest), "bucket", "left_semi").groupBy("place")
+    estimates = summed.agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue_estimate"))
     return rank_top(estimates, _ranking_order("revenue_estimate"), k)
 
 
@@ -190,3 +167,42 @@ def revenue_by_store_day(purchases: DataFrame) -> DataFrame:
         .groupBy("place", "day")
         .agg(F.count("price").alias("purchases"), F.sum("price").alias("revenue"))
     )
+
+
+def revenue_history(purchases: DataFrame) -> DataFrame:
+    """How each store's revenue of a purchase day grew with the files received on each day.
+
+    Takes typed purchases with ``received_at``; those without a real calendar day are left out. ``added_*``
+    covers the lines received on ``received_date``, ``purchases`` and ``revenue`` all received up to then.
+    """
+    added = (
+        purchases.select(
+            store_key("place").alias("place"),
+            calendar_day("date").alias("purchase_date"),
+            F.col("received_at").cast("date").alias("received_date"),
+            "price",
+        )
+        .where(F.col("purchase_date").isNotNull())
+        .groupBy("place", "purchase_date", "received_date")
+        .agg(F.count(F.lit(1)).alias("added_purchases"), F.sum("price").alias("added_revenue"))
+    )
+    so_far = Window.partitionBy("place", "purchase_date").orderBy("received_date")
+    return added.withColumns(
+        {"purchases": F.sum("added_purchases").over(so_far), "revenue": F.sum("added_revenue").over(so_far)}
+    )
+
+
+def sales_cube(purchases: DataFrame) -> DataFrame:
+    """Purchases and revenue by month, product group and way of payment, with every subtotal and the total.
+
+    ``all_months``, ``all_types`` and ``all_payments`` mark pooled columns, which tells a subtotal from a missing
+    value. The subtotals are formed from the finest level, not from the purchases.
+    """
+    keys = {"month": "all_months", "type": "all_types", "payment_type": "all_payments"}
+    finest = (
+        purchases.select(F.trunc(calendar_day("date"), "month").alias("month"), "type", "payment_type", "price")
+        .groupBy(*keys)
+        .agg(F.count("price").alias("purchases"), F.sum("price").alias("revenue"))
+    )
+    pooled = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    return finest.cube(*keys).agg(*pooled, F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))

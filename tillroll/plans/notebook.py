@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.hourly import hourly_stats, price_curve_by_hour, price_curve_by_minute
+from tillroll.operators.hourly import hourly_stats, price_curve_by_minute
 from tillroll.operators.preview import preview_purchase_lines, preview_time_split_price
-from tillroll.operators.stores import stores_by_revenue, top_stores
+from tillroll.operators.stores import stores_by_revenue, top_of_revenue
 from tillroll.plans.reports import enrich_purchases
 from tillroll.sources.lines import OnBad
 
@@ -35,24 +35,24 @@ def notebook_report(
     spark = lines.sparkSession
     enriched = enrich_purchases(lines, f"{dst}/enriched_csv", on_bad=on_bad, mode=mode)
     source = purchases if purchases is not None else enriched
-    sections: dict[str, DataFrame] = {
-        "preview": preview_purchase_lines(lines, 10, on_bad="skip"),
-        "preview_time_split_price": preview_time_split_price(lines, 5, on_bad="skip"),
-        "hourly_stats": hourly_stats(source),
-        "top_stores": top_stores(source, 10),
-        "price_curve_by_minute": price_curve_by_minute(source),
-        "price_curve_by_hour": price_curve_by_hour(source),
-        "stores_by_revenue": stores_by_revenue(source),
-    }
-    summary = [("enriched_csv", f"{dst}/enriched_csv")]
-    for name, result in sections.items():
-        path = f"{dst}/{name}"
-        result.write.mode(mode).parquet(path)
-        summary.append((name, path))
+    saved: dict[str, DataFrame] = {}
+
+    def save(name: str, result: DataFrame) -> None:
+        result.write.mode(mode).parquet(f"{dst}/{name}")
+        saved[name] = spark.read.parquet(f"{dst}/{name}")
+
+    save("preview", preview_purchase_lines(lines, 10, on_bad="skip"))
+    save("preview_time_split_price", preview_time_split_price(lines, 5, on_bad="skip"))
+    save("hourly_stats", hourly_stats(source))
+    save("price_curve_by_minute", price_curve_by_minute(source))
+    save("stores_by_revenue", stores_by_revenue(source))
+    # The hour curve and the top ten are selections from what is saved already.
+    curve = saved["hourly_stats"].select("time_split", "avg_time_decimal", "avg_price")
+    save("price_curve_by_hour", curve.orderBy(F.asc_nulls_last("time_split")))
+    save("top_stores", top_of_revenue(saved["stores_by_revenue"].select("place", "revenue"), 10))
     counts = []
-    for name, path in summary:
-        table = enriched if name == "enriched_csv" else spark.read.parquet(path)
-        counts.append(table.select(F.lit(name).alias("section"), F.lit(path).alias("path")).groupBy("section", "path").count())
+    for name, table in {"enriched_csv": enriched, **saved}.items():
+        counts.append(table.select(F.lit(name).alias("section"), F.lit(f"{dst}/{name}").alias("path")).groupBy("section", "path").count())
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)

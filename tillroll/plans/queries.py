@@ -263,7 +263,6 @@ def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     return hourly.hourly_stats(_purchases(spark, root)).select(*hourly.HOURLY_STATS_COLUMNS)
 
 
-
 def revenue_by_store_day(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and purchases per store and calendar day."""
     return stores.revenue_by_store_day(_purchases(spark, root))
@@ -272,3 +271,29 @@ def revenue_by_store_day(spark: SparkSession, root: str) -> DataFrame:
 def late_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     """Log lines dated before their file's day, with the delay."""
     return validation.late_purchase_lines(_lines(spark, root))
+
+
+def price_hour_dependence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the hour of day explains the purchase amount."""
+    return hourly.price_hour_dependence(_purchases(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, product group and way of payment, with all subtotals."""
+    return stores.sales_cube(_purchases(spark, root))
+
+
+def store_name_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """A proposed store name for every raw spelling."""
+    return stores.store_name_mapping(_purchases(spark, root))
+
+
+def reconcile_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The log's revenue per store against the handover's."""
+    purchases = parse_purchase_lines(_lines(spark, root), on_bad="skip", time_rule="none")
+    return handover.reconcile_store_revenue(stores.revenue_by_store(purchases), _handover(spark, root))
+
+
+def restate_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """How each store's revenue of a purchase day grew as files arrived, saved as a table."""
+    return reports.revenue_history_table(_lines(spark, root), scratch_path(spark, "revenue_history"))

@@ -24,7 +24,7 @@ from tillroll.functions.columns import (
 )
 from tillroll.operators.handover import merge_revenue_handovers, rank_handover
 from tillroll.operators.hourly import enrich, hourly_stats, price_curve_by_minute
-from tillroll.operators.stores import revenue_by_store
+from tillroll.operators.stores import revenue_by_store, revenue_history
 from tillroll.session import checkpoint_dir
 from tillroll.sinks.text import key_value_line, write_key_sharded, write_range_ordered, write_single_file
 from tillroll.sources.csv import read_enriched_csv, write_enriched_csv
@@ -187,3 +187,10 @@ def merged_revenue_table(revenue_rows: DataFrame, dst: str, mode: str = "error")
     """Handover lines of several runs added up per store and saved as Parquet; returns the saved table."""
     merge_revenue_handovers(revenue_rows).write.mode(mode).parquet(dst)
     return revenue_rows.sparkSession.read.parquet(dst)
+
+
+def revenue_history_table(lines: DataFrame, dst: str, mode: str = "overwrite") -> DataFrame:
+    """Save how each store's revenue of a day grew as files arrived; malformed lines are skipped."""
+    purchases = parse_purchase_lines(lines, on_bad="skip", time_rule="none", keep=("received_at",))
+    revenue_history(purchases).write.mode(mode).parquet(dst)
+    return lines.sparkSession.read.parquet(dst)

@@ -6,7 +6,7 @@ line number, reads each file whole and numbers its lines; the other jobs read fi
 across tasks however large a file is, and their quarantine rows carry no line number. Files are picked up
 oldest first; files that arrive late, or carry old purchase dates, count like any other.
 
-Sink: every micro-batch goes through ``foreachBatch``. The lines are checked once; malformed lines go to the
+Sink: every micro-batch goes through ``foreachBatch``. Malformed lines go to the
 batch's quarantine, and good lines are either appended (ingest, enrich) or aggregated and merged into a
 snapshot of running totals (hourly average, minute curve, store revenue). Totals and quarantine, or typed
 rows and quarantine, are written together as one dataset partitioned by ``kind``, in one job. Each batch is committed to a
@@ -129,17 +129,14 @@ def _totals_handler(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = batch.withColumn("reason", reject_reason("line", time_rule)).persist()
-        try:
-            bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-            totals = measures(checked.where(F.col("reason").isNull()))
-            merged = _add_totals(read_totals(table, schema), totals, keys, schema)
-            rows = merged.withColumn("kind", F.lit(TOTALS_KIND)).unionByName(
-                bad.withColumn("kind", F.lit(BAD_KIND)), allowMissingColumns=True
-            )
-            table.commit(key, {}, text_parts={"rows": lambda path: rows.write.partitionBy("kind").parquet(path)})
-        finally:
-            checked.unpersist()
+        checked = batch.withColumn("reason", reject_reason("line", time_rule))
+        bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+        totals = measures(checked.where(F.col("reason").isNull()))
+        merged = _add_totals(read_totals(table, schema), totals, keys, schema)
+        rows = merged.withColumn("kind", F.lit(TOTALS_KIND)).unionByName(
+            bad.withColumn("kind", F.lit(BAD_KIND)), allowMissingColumns=True
+        )
+        table.commit(key, {}, text_parts={"rows": lambda path: rows.write.partitionBy("kind").parquet(path)})
 
     return handle
 
@@ -330,13 +327,10 @@ def streaming_enrich_purchases(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = batch.withColumn("reason", reject_reason("line", "clock")).persist()
-        try:
-            bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-            typed = enrich(checked.where(F.col("reason").isNull()).select(*typed_fields("line")))
-            table.commit(key, {"quarantine": bad}, text_parts={"csv": lambda path: write_enriched_csv(typed, path)})
-        finally:
-            checked.unpersist()
+        checked = batch.withColumn("reason", reject_reason("line", "clock"))
+        bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+        typed = enrich(checked.where(F.col("reason").isNull()).select(*typed_fields("line")))
+        table.commit(key, {"quarantine": bad}, text_parts={"csv": lambda path: write_enriched_csv(typed, path)})
 
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
 
