@@ -3,8 +3,8 @@
 In every window of run_lines neighbouring lines, the line with the smallest hash is a fingerprint. Two equal
 runs of that length therefore hold the same fingerprint at the same place, and no repeated run is missed.
 Only fingerprints that occur elsewhere are extended, both ways, to the runs of run_lines lines around them.
-A run that also starts at a smaller (doc_id, line) is deleted, and overlapping runs join into longer ones. A
-single line of long_line_words words or more is a run by itself.
+A run that also starts at a smaller (doc_id, line) is deleted, and overlapping runs join into longer ones.
+Fewer neighbouring lines, or a single one, are a run too if they hold long_line_words words or more together.
 
 All steps are DataFrame functions, and only 64-bit hashes are compared and shuffled. Blank lines are skipped
 when runs are compared and stay in the text. Null texts stay null, and a text may end up empty. Rows that
@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _lines(text: Column, long_line_words: int) -> Column:
-    """The non-blank lines of a text: at (place from 0), h (hash), long (a run by itself)."""
+def _lines(text: Column) -> Column:
+    """The non-blank lines of a text: at (place from 0), h (hash), words (their number)."""
 
     def line(part: Column, at: Column) -> Column:
         words = F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit(""))) + 1
-        return F.struct(at.alias("at"), F.xxhash64(part).alias("h"), (words >= long_line_words).alias("long"))
+        return F.struct(at.alias("at"), F.xxhash64(part).alias("h"), words.alias("words"))
 
     blank = F.xxhash64(F.lit(""))
     return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x["h"] != blank)
@@ -47,15 +47,29 @@ def _runs(lines: DataFrame, run_lines: int) -> DataFrame:
     return marks.join(repeated, "mark", "left_semi").select("doc_id", F.inline(F.expr(windows)))
 
 
+def _wordy_runs(lines: DataFrame, run_lines: int, long_line_words: int) -> DataFrame:
+    """(doc_id, run, at): the runs of fewer than run_lines lines that hold long_line_words words or more."""
+
+    def runs(size: int) -> str:
+        near = [f"lines[i + {k}]" for k in range(size)]
+        hashes, places, words = (sep.join(f"{x}.{name}" for x in near) for name, sep in (("h", ", "), ("at", ", "), ("words", " + ")))
+        return f"""filter(transform(slice(lines, {size}, size(lines)), (x, i) ->
+            if({words} >= {long_line_words}, struct(xxhash64({hashes}, {size}) AS run, array({places}) AS at), NULL)), x -> x IS NOT NULL)"""
+
+    return lines.select("doc_id", F.inline(F.expr(f"concat({', '.join(map(runs, range(1, run_lines)))})")))
+
+
 def repeated_lines(documents: DataFrame, run_lines: int = 3, long_line_words: int = 50) -> DataFrame:
     """(doc_id, repeated): the places, from 0, of the lines that belong to a later repeated run."""
     lines = (
         documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", _lines(F.col("text"), long_line_words).alias("lines"))
+        .select("doc_id", _lines(F.col("text")).alias("lines"))
         .checkpoint()
     )
-    single = lines.select("doc_id", F.explode(F.filter("lines", lambda x: x["long"])).alias("line"))
-    runs = _runs(lines, run_lines).union(single.select("doc_id", F.xxhash64("line.h", F.lit(1)), F.array("line.at"))).checkpoint()
+    runs = _runs(lines, run_lines)
+    if run_lines > 1:
+        runs = runs.union(_wordy_runs(lines, run_lines, long_line_words))
+    runs = runs.checkpoint()
     start = F.struct("doc_id", F.col("at")[0].alias("line"))
     first = runs.groupBy("run").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("last > first").select("run", "first").checkpoint()
     return (
