@@ -20,6 +20,20 @@ def test_finds_exact_and_changed_passages_only(spark):
     assert benchmark_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_finds_copies_among_words_that_point_elsewhere(spark):
+    rng = random.Random(10)
+    topics = [["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(30)] for _ in range(12)]
+    items = [[rng.choice(topic) for _ in range(15)] for topic in topics] + [["rare", "pair"]]
+    # Every document is about one topic and holds the item of another one, or the pair of words.
+    texts = []
+    for k, item in enumerate(items):
+        about = [rng.choice(topics[(k + 1) % 12]) for _ in range(200)]
+        texts.append(" ".join(about[:90] + item + about[90:]))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["share"] for r in benchmark_leaks(documents(spark, texts), benchmark, min_cosine=0.99).collect()}
+    assert {(k, k) for k in range(13)} <= {key for key, share in found.items() if share == 1}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     import numpy as np
 

@@ -6,7 +6,9 @@ follow, each over all documents:
 
 1. A randomised singular value decomposition of the block-by-word TF-IDF matrix gives every word a place in a
    latent space. Its two passes over the corpus only add up one vector for each word.
-2. Passages whose cosine to a benchmark passage reaches min_cosine are candidates.
+2. Passages whose cosine to a benchmark passage reaches min_cosine are candidates; short items are also compared
+   with single blocks. So are passages that share SEED neighbouring words with an item, whatever their cosine:
+   an item of frequent words has a weak direction, and no word-for-word copy may be missed.
 3. A candidate counts if the longest common subsequence of words covers min_share of the benchmark passage,
    or paraphrase_share of it together with the whole answer: the last words of the passage.
 
@@ -30,6 +32,9 @@ SPACES = bytes.maketrans(MARKS, b" " * len(MARKS))
 BLOCK = 32
 PASSAGE = 2 * BLOCK
 COMMON = 500
+SEED = 5
+#: 64-bit numbers in the signature of a set of words, which has a bit for each word.
+SIGNATURE = 8
 FOUND = "doc_id long, item_id long, cosine double, share double, answer boolean"
 
 
@@ -134,6 +139,43 @@ def common_words(item: list[int], passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _sequences(codes: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of so many neighbouring words, by their start."""
+    out = np.zeros(max(0, len(codes) - length + 1), np.uint64)
+    for k in range(length):
+        out = (out + codes[k : k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+    return out
+
+
+class _Seeds:
+    """Finds where texts share runs of neighbouring words with the parts of items."""
+
+    def __init__(self, parts: list[list[int]]):
+        self.tables = {}
+        for length in sorted({min(SEED, len(part)) for part in parts}):
+            found = [(i, _sequences(np.array(part, np.uint64), length)) for i, part in enumerate(parts) if min(SEED, len(part)) == length]
+            hashes = np.concatenate([h for _, h in found])
+            owner = np.repeat([i for i, _ in found], [len(h) for _, h in found])
+            place = np.concatenate([np.arange(len(h)) for _, h in found])
+            order = np.argsort(hashes)
+            known = np.zeros(1 << 20, bool)
+            known[hashes >> np.uint64(44)] = True
+            self.tables[length] = known, hashes[order], owner[order], place[order]
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of every shared run: its place, the part, and where the part would start."""
+        out = [np.zeros((3, 0), int)]
+        for length, (known, hashes, owner, place) in self.tables.items():
+            own = _sequences(codes, length)
+            at = np.flatnonzero(known[own >> np.uint64(44)])
+            first, last = (np.searchsorted(hashes, own[at], side) for side in ("left", "right"))
+            times = last - first
+            hit = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            at = np.repeat(at, times)
+            out.append(np.array([at, owner[hit], at - place[hit]]))
+        return tuple(np.concatenate(out, axis=1))
+
+
 def _search(documents: DataFrame, items: list[tuple[int, list[bytes]]], rank: int, min_cosine: float, min_share: float, paraphrase_share: float, answer_words: int) -> DataFrame:
     code = {w: i + 1 for i, w in enumerate(sorted({w for _, words in items for w in words}))}
     kind = np.min_scalar_type(len(code))
@@ -147,11 +189,20 @@ def _search(documents: DataFrame, items: list[tuple[int, list[bytes]]], rank: in
     encoded = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(encode, "doc_id long, codes binary").checkpoint()
     places, used = latent_places(encoded, kind, len(code) + 1, rank)
     wanted = [[code[w] for w in words] for _, words in items]
-    aims = np.array([places[words].sum(0) for words in wanted])
+    cuts = [(k, part) for k, words in enumerate(wanted) for part in np.array_split(np.arange(len(words)), -(-len(words) // PASSAGE))]
+    parts = [[wanted[k][i] for i in part] for k, part in cuts]
+    seeds = _Seeds(parts)
+    aims = np.array([places[words].sum(0) for words in parts])
     aims /= np.maximum(np.linalg.norm(aims, axis=1, keepdims=True), 1e-9)
-    # Item words as one padded table, so that a passage's missing words are counted for many items at once.
-    lengths = np.array([len(w) for w in wanted])
-    table = np.array([w + [0] * (PASSAGE - len(w)) for w in wanted])
+    # Parts as one padded table, so that a passage's missing words are counted for many parts at once.
+    lengths = np.array([len(w) for w in parts])
+    table = np.array([w + [0] * (PASSAGE - len(w)) for w in parts])
+    short = np.flatnonzero(lengths <= BLOCK)
+    bits = np.zeros((len(code) + 1, SIGNATURE), np.uint64)
+    words = np.arange(1, len(bits))
+    bits[words, words // 64 % SIGNATURE] = np.uint64(1) << (words % 64).astype(np.uint64)
+    signs = np.bitwise_or.reduce(bits[table], axis=1)
+    spare = (1 - paraphrase_share) * lengths + 1e-9
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -160,28 +211,45 @@ def _search(documents: DataFrame, items: list[tuple[int, list[bytes]]], rank: in
             follows = np.r_[owner[1:] == owner[:-1], False] if len(owner) else np.zeros(0, bool)
             passages = latent.copy()
             passages[follows] += latent[1:][follows[:-1]]
-            passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+            for vectors in (latent, passages):
+                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+            begin, end = (np.searchsorted(owner, np.arange(len(frame)), side) for side in ("left", "right"))
+            place, seeded, start = seeds.find(blocks.reshape(-1))
+            # A part whose start is cut off is looked for from the start of the document.
+            document = owner[place // BLOCK]
+            shared = np.unique(np.clip(start // BLOCK, begin[document], end[document] - 1) * len(parts) + seeded)
             present = np.zeros(len(code) + 1, bool)
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for at in range(0, len(passages), 4096):
                 cosines = passages[at : at + 4096] @ aims.T
-                rows, near_items = np.nonzero(cosines >= min_cosine)
+                cosines[:, short] = np.maximum(cosines[:, short], latent[at : at + 4096] @ aims[short].T)
+                near = cosines >= min_cosine
+                near.reshape(-1)[shared[slice(*np.searchsorted(shared, [at * len(parts), (at + len(near)) * len(parts)]))] - at * len(parts)] = True
+                rows, near_parts = np.nonzero(near)
+                # Signatures of the four blocks around each start tell most of the parts that miss too many words.
+                reach = np.zeros((len(near) + 3, SIGNATURE), np.uint64)
+                low, high = max(0, at - 1), min(len(blocks), at + len(near) + 2)
+                reach[low - at + 1 : high - at + 1] = np.bitwise_or.reduce(bits[blocks[low:high]], axis=1)
+                reach = reach[:-3] | reach[1:-2] | reach[2:-1] | reach[3:]
+                fits = np.bitwise_count(signs[near_parts] & ~reach[rows]).sum(1) <= spare[near_parts]
+                rows, near_parts = rows[fits], near_parts[fits]
                 starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if len(rows) else rows
                 for start, stop in zip(starts, [*starts[1:], len(rows)]):
-                    b, found = at + rows[start], near_items[start:stop]
-                    near = [x for x in range(b - 1, b + 3) if 0 <= x < len(owner) and owner[x] == owner[b]]
-                    text = blocks[near].reshape(-1)
-                    present[text] = True
+                    b, found = at + rows[start], near_parts[start:stop]
+                    first, last = begin[owner[b]], end[owner[b]]
+                    around = blocks[max(first, b - 1) : min(last, b + 3)].reshape(-1)
+                    present[around] = True
                     present[0] = False
                     found = found[present[table[found]].sum(1) >= paraphrase_share * lengths[found]]
-                    present[text] = False
-                    for k in found:
-                        words = wanted[k]
+                    present[around] = False
+                    for part in found:
+                        k, _ = cuts[part]
+                        words, text = wanted[k], around
+                        key = (int(owner[b]), items[k][0])
                         share = common_words(words, text) / len(words)
                         answer = share >= paraphrase_share and common_words(words[-answer_words:], text) == min(answer_words, len(words))
                         if share >= min_share or answer:
-                            key = (int(owner[b]), items[k][0])
-                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, float(cosines[b - at, k]), answer))
+                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, float(cosines[b - at, part]), answer))
             rows = [(frame["doc_id"].iloc[d], item, cosine, share, answer) for (d, item), (share, cosine, answer) in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "share", "answer"])
 
@@ -192,7 +260,7 @@ def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     rank: int = 64,
-    min_cosine: float = 0.4,
+    min_cosine: float = 0.2,
     min_share: float = 0.8,
     paraphrase_share: float = 0.65,
     answer_words: int = 5,
