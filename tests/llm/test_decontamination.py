@@ -34,6 +34,19 @@ def test_finds_copies_among_words_that_point_elsewhere(spark):
     assert {(k, k) for k in range(13)} <= {key for key, share in found.items() if share == 1}
 
 
+def test_long_items_count_as_a_whole(spark):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(3000)]
+    words = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [words(n) for n in (65, 66, 130, 300)]
+    texts = [" ".join(words(50) + item[-2:] + words(50)) for item in items]
+    texts += [" ".join(words(50) + item[:64] + words(50)) for item in items[2:]]
+    texts += [" ".join(words(45) + item + words(50)) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found} == {(6 + k, k, 1.0) for k in range(4)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     import numpy as np
 

@@ -13,7 +13,8 @@ follow, each over all documents:
    or paraphrase_share of it together with the whole answer: the last words of the passage.
 
 Benchmark items are searched in groups of a bounded size, so the vocabulary sent to the tasks is bounded too.
-Null and empty documents or items match nothing; items of more than 64 words are searched piece by piece.
+Null and empty documents or items match nothing. Items of more than 64 words are searched by equal parts, and a part
+that is found leads to the text around it, in which the share of the whole item is taken.
 """
 
 from __future__ import annotations
@@ -243,9 +244,14 @@ def _search(documents: DataFrame, items: list[tuple[int, list[bytes]]], rank: in
                     found = found[present[table[found]].sum(1) >= paraphrase_share * lengths[found]]
                     present[around] = False
                     for part in found:
-                        k, _ = cuts[part]
+                        k, inside = cuts[part]
                         words, text = wanted[k], around
                         key = (int(owner[b]), items[k][0])
+                        if len(words) > PASSAGE:
+                            if best.get(key, (0.0,))[0] == 1:
+                                continue
+                            before, after = -(-int(inside[0]) // BLOCK), -(-(len(words) - int(inside[0])) // BLOCK)
+                            text = blocks[max(first, b - before - 1) : min(last, b + after + 2)].reshape(-1)
                         share = common_words(words, text) / len(words)
                         answer = share >= paraphrase_share and common_words(words[-answer_words:], text) == min(answer_words, len(words))
                         if share >= min_share or answer:
@@ -276,7 +282,7 @@ def benchmark_leaks(
     found = []
     for group in range(groups):
         rows = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group).collect()
-        items = [(r["item_id"], words[at : at + PASSAGE]) for r in rows for words in [words_of(r["text"])] for at in range(0, len(words), PASSAGE)]
+        items = [(r["item_id"], words) for r in rows if (words := words_of(r["text"]))]
         if items:
             found.append(_search(documents, items, rank, min_cosine, min_share, paraphrase_share, answer_words))
     if not found:
