@@ -30,5 +30,12 @@ def test_same_as_comparing_all_strings(spark):
         assert row["n_bytes"] - len(row["kept"]) == sum(s["end"] - s["start"] for s in row["removed"])
 
 
+def test_different_texts_with_half_a_hash_in_common_stay(spark):
+    # Random letters around one mark, made up so that the content hashes agree in their lower 32 bits.
+    texts = ["moppsijgyaadnjzqddwfnsheoogvhoweqthsbzvdbdrmetbnic", "yadslvssndhlicmexdwfnsheoogvhoweqvqcjgskxyxlsvybbw"]
+    found = without_repeated_strings(documents(spark, texts)).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == dict(enumerate(texts))
+
+
 def test_empty_table(spark):
     assert without_repeated_strings(documents(spark, [])).count() == 0

@@ -9,7 +9,9 @@ steps find the repeated windows exactly, up to 64-bit hashes:
    bytes fetched, and their windows are compared one by one.
 3. Every document gets its removed ranges back.
 
-The numbers of segments travel as packed arrays, one row for each pair of groups, not one for each segment.
+The numbers of segments travel as packed arrays, one row for each pair of groups, not one for each segment. Of a mark
+only 32 bits travel, those that its group does not tell. Two marks that look alike cost a comparison of bytes, but
+equal segments are told by all 64 bits of their content hash.
 
 A document is earlier if its doc_id is smaller. Null texts count as empty. doc_id is a key: rows without one
 are left out, repeated rows count once, and two different texts under one doc_id are an error.
@@ -28,7 +30,7 @@ LENGTH = 50
 MARK = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Columns of packed numbers: the group they go to, and for each segment its document, start, windows, mark and content hash.
-KINDS = {"doc": np.int64, "start": np.int32, "windows": np.uint8, "mark": np.uint64, "content": np.uint32}
+KINDS = {"doc": np.int64, "start": np.int32, "windows": np.uint8, "mark": np.uint32, "content": np.uint64}
 PACKED = "target long, partial boolean, doc binary, start binary, windows binary, mark binary, content binary"
 FETCHED = "target long, doc binary, start binary, windows binary, bytes binary"
 KEPT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -122,7 +124,8 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
                 columns = {"start": starts, "windows": windows, "mark": marks, "content": contents}
                 columns = {name: np.concatenate(parts) for name, parts in columns.items()}
                 columns["doc"] = np.repeat(docs, [len(s) for s in starts])
-                yield _pack((columns["mark"] % np.uint64(groups)).astype(np.int64), False, columns)
+                target = (columns["mark"] % np.uint64(groups)).astype(np.int64)
+                yield _pack(target, False, columns | {"mark": columns["mark"] // np.uint64(groups)})
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows, mark, content = _unpack(frame, KINDS)
@@ -139,7 +142,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
 
     def fetch(asked: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows, mark = _unpack(asked, ("doc", "start", "windows", "mark"))
-        target = (mark % np.uint64(groups)).astype(np.int64)
+        target = mark.astype(np.int64) % groups
         order, own = np.argsort(target, kind="stable"), _texts(texts)
         out = _pack(target, True, {"doc": doc, "start": start, "windows": windows}).drop(columns=["partial", "mark", "content"])
         pieces = [own[d][s : s + w + LENGTH - 1] for d, s, w in zip(doc[order].tolist(), start[order].tolist(), windows[order].tolist())]
