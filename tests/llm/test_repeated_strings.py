@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.helpers import documents
-from tillroll.llm.repeated_strings import without_repeated_strings
+from tillroll.llm.repeated_strings import _dealt, without_repeated_strings
 
 
 def plainly(texts):
@@ -37,5 +37,12 @@ def test_different_texts_with_half_a_hash_in_common_stay(spark):
     assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == dict(enumerate(texts))
 
 
+def test_a_batch_deals_out_one_copy_of_what_its_documents_share():
+    rng = random.Random(4)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(2000)).encode()
+    sizes = [sum(len(starts) // 4 for starts, known in zip(f["start"], f["partial"]) if not known) for f in (_dealt({5: text}, 7), _dealt(dict.fromkeys(range(300, 0, -1), text), 7))]
+    assert sizes[0] == sizes[1] > 50
+
+
 def test_empty_table(spark):
     assert without_repeated_strings(documents(spark, [])).count() == 0

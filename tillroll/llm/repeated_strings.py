@@ -4,7 +4,9 @@ Every window of 50 bytes is marked by the smallest hash among its 16-byte string
 marks wherever they stand. Neighbouring windows with one mark, at most 255, form a segment; 18 are usual. Three
 steps find the repeated windows exactly, up to 64-bit hashes:
 
-1. Segments are dealt by their mark. Those equal to a segment of an earlier document are removed whole.
+1. Segments are dealt by their mark. Those equal to a segment of an earlier document are removed whole. Each batch
+   of documents first does so by itself and deals out only its earliest copies, so a passage that very many
+   documents share does not gather in one task.
 2. A first segment that shares its mark with other segments may overlap them in part. Only for those are the
    bytes fetched, and their windows are compared one by one.
 3. Every document gets its removed ranges back.
@@ -102,6 +104,33 @@ def _unpack(frame: pd.DataFrame, names: Iterable[str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(frame[name]), KINDS[name]) for name in names]
 
 
+def _copies(doc: np.ndarray, mark: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which segments equal one of an earlier document; the segments must be sorted by doc."""
+    order = np.argsort(content, kind="stable")
+    doc, mark, content = doc[order], mark[order], content[order]
+    new = np.r_[True, (content[1:] != content[:-1]) | (mark[1:] != mark[:-1])]
+    out = np.zeros(len(doc), bool)
+    out[order] = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return out
+
+
+def _dealt(texts: dict[int, bytes], groups: int) -> pd.DataFrame:
+    """The segments of some documents: the earliest copies for the groups of their marks, and, marked as partial, the
+    later copies for the groups of their documents, to be removed there."""
+    found = [(doc, *_segments(text)) for doc, text in sorted(texts.items()) if len(text) >= LENGTH]
+    if not found:
+        return _pack(np.zeros(0, int), False, {})
+    docs, *parts = zip(*found)
+    start, windows, mark, content = map(np.concatenate, parts)
+    doc = np.repeat(docs, [len(s) for s in parts[0]])
+    later = _copies(doc, mark, content)
+    whole = {"doc": doc[later], "start": start[later], "windows": windows[later]}
+    first = {"doc": doc, "start": start, "windows": windows, "mark": mark // np.uint64(groups), "content": content}
+    first = {name: values[~later] for name, values in first.items()}
+    target = (mark[~later] % np.uint64(groups)).astype(np.int64)
+    return pd.concat([_pack(target, False, first), _pack(whole["doc"] % groups, True, whole)])
+
+
 def _texts(frame: pd.DataFrame) -> dict[int, bytes]:
     out: dict[int, bytes] = {}
     for doc, text in zip(frame["doc_id"].tolist(), frame["text"]):
@@ -118,16 +147,13 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(doc, *_segments(text)) for doc, text in _texts(frame).items() if len(text) >= LENGTH]
-            if found:
-                docs, starts, windows, marks, contents = zip(*found)
-                columns = {"start": starts, "windows": windows, "mark": marks, "content": contents}
-                columns = {name: np.concatenate(parts) for name, parts in columns.items()}
-                columns["doc"] = np.repeat(docs, [len(s) for s in starts])
-                target = (columns["mark"] % np.uint64(groups)).astype(np.int64)
-                yield _pack(target, False, columns | {"mark": columns["mark"] // np.uint64(groups)})
+            yield _dealt(_texts(frame), groups)
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
+        known = frame[frame["partial"]].assign(partial=False)
+        frame = frame[~frame["partial"]]
+        if frame.empty:
+            return known
         doc, start, windows, mark, content = _unpack(frame, KINDS)
         order = np.lexsort((doc, content, mark))
         doc, start, windows, mark, content = (x[order] for x in (doc, start, windows, mark, content))
@@ -138,7 +164,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
         unclear = ~later & (kinds > 1)
         whole = {"doc": doc[later], "start": start[later], "windows": windows[later]}
         part = {"doc": doc[unclear], "start": start[unclear], "windows": windows[unclear], "mark": mark[unclear]}
-        return pd.concat([_pack(whole["doc"] % groups, False, whole), _pack(part["doc"] % groups, True, part)])
+        return pd.concat([known, _pack(whole["doc"] % groups, False, whole), _pack(part["doc"] % groups, True, part)])
 
     def fetch(asked: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows, mark = _unpack(asked, ("doc", "start", "windows", "mark"))
