@@ -21,6 +21,16 @@ def test_held_out_texts_are_graded(spark):
     assert list(model.thresholds) == sorted(model.thresholds)
 
 
+def test_every_telling_word_gets_a_weight(spark):
+    # Random letters stand for insults, made for this test.
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12))
+    plain, bad = [word() for _ in range(400)], [word() for _ in range(150)]
+    graded = [(" ".join(rng.choices(plain, k=40)), 0) for _ in range(1200)]
+    graded += [(" ".join(rng.choices(plain, k=40) + [bad[(5 * i + k) % 150] for k in range(5)]), 1) for i in range(300)]
+    assert set(bad) <= toxicity.train(spark.createDataFrame(graded, "text string, grade int")).weights.keys()
+
+
 def test_a_sample_of_one_kind_finds_nothing(spark):
     model = toxicity.train(spark.createDataFrame([("fine words", 0)], "text string, grade int"))
     row = toxicity.score(documents(spark, ["fine words"]), model).first()

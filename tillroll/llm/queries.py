@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.OrdinalModel:
-    """Severity model fitted on the labelled documents, at most 20,000 of them."""
+    """Severity model fitted on the labelled documents, about 10,000 of them at most."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     return toxicity.train(toxicity.labelled_sample(documents, toxicity.severity_grades(labels)))
 

@@ -76,11 +76,11 @@ def _word_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["grade", "passage", "words"])
 
 
-def train(sample: DataFrame, grades: int = 3, max_stems: int = 500, min_texts: int = 5, min_z: float = 4.0, purity: float = 0.8) -> OrdinalModel:
+def train(sample: DataFrame, grades: int = 3, min_texts: int = 5, min_z: float = 4.0, purity: float = 0.8) -> OrdinalModel:
     """Fit on graded texts (text, grade); the sample must be bounded, see labelled_sample.
 
     Texts that share their smallest shingle hash are near copies and count once, so a passage that was
-    copied often cannot make its words look toxic. Features are the stems, at most max_stems, that occur in
+    copied often cannot make its words look toxic. Features are all stems that occur in
     min_texts toxic texts or more, over min_z standard errors more often than by chance, and hardly (1 -
     purity) in others. A sample without both
     toxic and other texts gives a model that finds nothing.
@@ -107,20 +107,25 @@ def train(sample: DataFrame, grades: int = 3, max_stems: int = 500, min_texts: i
         .withColumn("z", (F.col("toxic") - F.col("n") * n_toxic / n) / spread)
         .where((F.col("z") >= min_z) & (F.col("toxic") >= purity * F.col("n")))
         .orderBy(F.desc("z"), "stem")
-        .limit(max_stems)
     )
     vocabulary = [row["stem"] for row in found.collect()]
-    held = F.array_intersect(stems, F.array(*map(F.lit, vocabulary))) if vocabulary else F.array()
-    rows = texts.select("grade", held.cast("array<string>").alias("stems")).toPandas()
+
+    def held(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = set(vocabulary)
+        for frame in frames:
+            yield pd.DataFrame({"grade": frame["grade"], "stems": [sorted({w[:k] for w in words for k in STEMS} & known) for words in frame["words"]]})
+
+    rows = texts.select("grade", "words").mapInPandas(held, "grade int, stems array<string>").toPandas()
     return _fit(rows["stems"], rows["grade"].to_numpy(), vocabulary, grades)
 
 
 def _fit(stem_lists, grade: np.ndarray, vocabulary: list[str], grades: int, rounds: int = 600) -> OrdinalModel:
     """Maximise the penalised likelihood of the grades by Adam steps on the weights and thresholds."""
     column = {w: i for i, w in enumerate(vocabulary)}
-    x = np.zeros((len(grade), len(vocabulary)), np.float32)
-    for i, held in enumerate(stem_lists):
-        x[i, [column[w] for w in held]] = 1 / max(len(held), 1)
+    # Only the stems that a text holds are stored: its number, the stem's, and the stem's share.
+    sizes = np.array([len(held) for held in stem_lists], int)
+    text, stem = np.repeat(np.arange(len(sizes)), sizes), np.array([column[w] for held in stem_lists for w in held], int)
+    part = 1 / np.repeat(sizes, sizes)
     above = (grade[:, None] > np.arange(grades - 1)[None, :]).astype(float)
     share = np.clip(above.mean(0), 1e-4, 1 - 1e-4)
     base = -np.log(share / (1 - share))
@@ -130,16 +135,16 @@ def _fit(stem_lists, grade: np.ndarray, vocabulary: list[str], grades: int, roun
     for step in range(1, rounds + 1):
         steps = np.exp(p[w_n + 1 :])
         cut = np.concatenate([p[w_n : w_n + 1], p[w_n] + np.cumsum(steps)])
-        up = _sigmoid((x @ p[:w_n])[:, None] - cut[None, :])
+        up = _sigmoid(np.bincount(text, part * p[stem], len(grade))[:, None] - cut[None, :])
         # Each grade's probability is a difference of neighbouring cumulative ones.
-        full = np.hstack([np.ones((len(x), 1)), up, np.zeros((len(x), 1))])
-        prob = np.maximum(full[np.arange(len(x)), grade] - full[np.arange(len(x)), grade + 1], 1e-9)
+        full = np.hstack([np.ones((len(grade), 1)), up, np.zeros((len(grade), 1))])
+        prob = np.maximum(full[np.arange(len(grade)), grade] - full[np.arange(len(grade)), grade + 1], 1e-9)
         slope = up * (1 - up)
         at = np.arange(grades - 1)[None, :]
         d = ((at == grade[:, None] - 1) * slope - (at == grade[:, None]) * slope) / prob[:, None]
         d_cut = -d.mean(0)
         d_gap = np.array([d_cut[k + 1 :].sum() for k in range(grades - 2)]) * steps
-        g = -np.concatenate([x.T @ d.sum(1) / len(x) - 1e-6 * p[:w_n], [d_cut.sum()], d_gap])
+        g = -np.concatenate([np.bincount(stem, part * d.sum(1)[text], w_n) / len(grade) - 1e-6 * p[:w_n], [d_cut.sum()], d_gap])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         p = p - 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     cut = np.concatenate([p[w_n : w_n + 1], p[w_n] + np.cumsum(np.exp(p[w_n + 1 :]))])
