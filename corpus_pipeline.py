@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, with its runner-up segmentation."""
+    """Every document as SentencePiece ids, with its four runner-up segmentations."""
     return pieces.segment_documents(docs, queries.piece_model())
 
 

@@ -40,6 +40,11 @@ def test_n_best_match_all_paths(model, text):
         assert model.decode(np.array(other)) == text
 
 
+def test_documents_get_the_five_best(spark, model):
+    row = segment_documents(documents(spark, ["the hand"]), model).first()
+    assert np.allclose([row["score"], *[m["score"] for m in row["alternatives"]]], every_path(model, "the hand")[:5])
+
+
 def test_every_text_is_restored(spark, model):
     texts = [None, "", " ", "\n\n a\tb\0c", "word " * 5000, "a" * 3000, "\U0001f600▁<0x41>", "Same text.", "Same text."]
     rows = {r["doc_id"]: r for r in segment_documents(documents(spark, texts, extra="pieces"), model).collect()}

@@ -317,7 +317,7 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def segment_documents(documents: DataFrame, model: PieceModel, n_best: int = 2) -> DataFrame:
+def segment_documents(documents: DataFrame, model: PieceModel, n_best: int = 5) -> DataFrame:
     """(doc_id, pieces, score, restored, alternatives) for every row.
 
     restored tells whether decoding the pieces gives the text back. Each alternative lists its changes to

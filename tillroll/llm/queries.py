@@ -54,7 +54,7 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document in pieces, with its two best segmentations."""
+    """Every document in pieces, with its five best segmentations."""
     return pieces.segment_documents(_table(spark, folder, "documents"), piece_model())
 
 
