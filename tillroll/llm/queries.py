@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, repeated_strings, secret_scan, simhash, toxicity
+from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, repeated_strings, secret_scan, simhash, token_alignment, toxicity
 from tillroll.session import checkpoint_dir
 
 
@@ -84,3 +84,10 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     found = repeated_strings.without_repeated_strings(_table(spark, folder, "documents"))
     removed = F.col("n_bytes") - F.length("kept")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer cover each other in every document."""
+    aligned = token_alignment.align(_table(spark, folder, "documents"), *token_alignment.load_tokenizers())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
