@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, repeated_strings, secret_scan, simhash, token_alignment, toxicity
+from tillroll.llm import decontamination, line_dedup, neighbours, personal_data, pieces, repeated_strings, repeated_words, secret_scan, simhash, token_alignment, toxicity
 from tillroll.session import checkpoint_dir
 
 
@@ -91,3 +91,10 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = token_alignment.align(_table(spark, folder, "documents"), *token_alignment.load_tokenizers())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once the runs of 20 words that the corpus holds earlier are removed."""
+    found = repeated_words.without_repeated_words(_table(spark, folder, "documents"))
+    removed = F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)")
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

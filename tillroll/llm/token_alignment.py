@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.llm.packing import pack, unpack
+from tillroll.llm.words import slices
 from tillroll.session import checkpoint_dir
 
 #: How the byte-level tokenizer parts a text before it merges bytes.
@@ -166,18 +168,6 @@ def _aligned(texts: list[str], a: ByteLevelTokenizer, b: PieceTokenizer, tables:
     return out, doc, pair
 
 
-def _pack(numbers: np.ndarray, times: np.ndarray) -> bytes:
-    """Numbers, which mostly rise, and how often each is held; bytes of equal weight stand together and compress well."""
-    both = np.stack([np.diff(numbers.astype(np.uint32), prepend=np.uint32(0)), times.astype(np.uint32)])
-    return pa.compress(both.reshape(-1).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(4, -1)
-    steps, times = planes.T.copy().view(np.uint32).reshape(2, -1)
-    return np.cumsum(steps, dtype=np.uint32), times
-
-
 def _block(parts: list[tuple[pd.DataFrame, np.ndarray, np.ndarray]], number: int) -> pd.DataFrame:
     """The rows of some documents. The first also holds the block's pairs of ids and, packed, every document's links."""
     out = pd.concat([rows for rows, _, _ in parts], ignore_index=True)
@@ -192,7 +182,7 @@ def _block(parts: list[tuple[pd.DataFrame, np.ndarray, np.ndarray]], number: int
         block=number,
         place=np.arange(len(out)),
         held=np.bincount(owner, minlength=len(out)),
-        links=[_pack(code, times), *empty],
+        links=[pack(code, times), *empty],
         pairs=[pairs, *empty],
         times=[totals, *empty],
     )
@@ -209,9 +199,7 @@ def align(documents: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer) -> Dat
         tables = [pa.array(a.pieces, pa.binary()), pa.array(b.pieces, pa.binary()), pa.array([f"{i // 4}{',|;'[i % 4 : i % 4 + 1]}" for i in range(most)])]
         first, blocks, parts, links = TaskContext.get().partitionId() << 32, count(), [], 0
         for frame in frames:
-            texts = frame["text"].fillna("").tolist()
-            cuts = np.cumsum([*map(len, texts)]) // AT_ONCE
-            for _, rows in frame.groupby(cuts, sort=False):
+            for rows in slices(frame, AT_ONCE):
                 found = _aligned([text or "" for text in rows["text"]], a, b, tables)
                 found[0].insert(0, "doc_id", rows["doc_id"].array)
                 parts.append(found)
@@ -242,7 +230,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def add(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         rows, counts = rows.sort_values("place"), counts.sort_values("at")
-        code, times = _unpack(rows["links"].iloc[0], int(rows["held"].sum()))
+        code, times = unpack(rows["links"].iloc[0], 2)
         owner = np.repeat(np.arange(len(rows)), rows["held"])
         sums = {"n_best": np.zeros(len(rows), np.int64), "count_sum": np.zeros(len(rows), np.int64)}
         for name, values in (("n_best", counts["best"]), ("count_sum", counts["count"])):
