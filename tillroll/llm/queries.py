@@ -102,15 +102,15 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
 
 def periodic_stretches(documents: DataFrame) -> DataFrame:
     """Every document's periodic runs: their number, the one with the most repetitions, and digests of all and of what is left."""
-    longer = "x.length * long(y.period) > y.length * long(x.period)"
-    first = "CASE WHEN x.length * long(y.period) != y.length * long(x.period) THEN 1 WHEN x.start != y.start THEN x.start - y.start ELSE x.period - y.period END"
+    longer = "x.length * bigint(y.period) > y.length * bigint(x.period)"
+    first = "CASE WHEN x.length * bigint(y.period) != y.length * bigint(x.period) THEN 1 WHEN x.start != y.start THEN x.start - y.start ELSE x.period - y.period END"
     best = F.expr(f"get(array_sort(runs, (x, y) -> IF({longer}, -1, {first})), 0)")
     listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
     return periodic_runs.find_runs(documents).withColumn("best", best).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
         *[F.col(f"best.{name}").cast("long").alias(name) for name in ("start", "length", "period")],
-        F.expr("1000 * long(best.length) DIV best.period").alias("exponent_milli"),
+        F.expr("1000 * bigint(best.length) DIV best.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
