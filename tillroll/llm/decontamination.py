@@ -62,33 +62,49 @@ def _used(blocks: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(np.arange(len(blocks)), keep.sum(1)), blocks[keep]
 
 
+def _added(values: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every group, which must stand together, the sum of the rows of values at its places. The first rows of all groups
+    are added at once, then the second, and so on."""
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.zeros(0, int)
+    sizes = np.diff(np.r_[starts, len(group)])
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    total = values[at[starts]]
+    for k in range(1, sizes.max(initial=0)):
+        larger = np.searchsorted(-sizes, -k)
+        total[:larger] += values[at[starts[:larger] + k]]
+    return group[starts], total
+
+
 def _project(blocks: np.ndarray, places: np.ndarray, used: np.ndarray) -> np.ndarray:
     """For every block, the sum of the places of its used words."""
     out = np.zeros((len(blocks), places.shape[1]), np.float32)
-    for at in range(0, len(blocks), 8192):
-        rows, words = _used(blocks[at : at + 8192], used)
-        if len(rows):
-            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-            out[at + rows[starts]] = np.add.reduceat(places[words], starts, axis=0)
+    for at in range(0, len(blocks), 1024):
+        rows, words = _used(blocks[at : at + 1024], used)
+        held, sums = _added(places, words, rows)
+        out[at + held] = sums
     return out
 
 
-def _sum_by_word(encoded: DataFrame, kind: np.dtype, width: int, used: np.ndarray, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """For every used word, the sum over its occurrences of its block's values. Tasks add up first, then words."""
-    size = len(used)
+def _values_by_word(blocks: np.ndarray, places: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For every used word, the sum over its occurrences of the projections of their blocks."""
+    total = np.zeros((len(used), places.shape[1]))
+    for at in range(0, len(blocks), 8192):
+        part = blocks[at : at + 8192]
+        rows, words = _used(part, used)
+        order = np.argsort(words, kind="stable")
+        held, sums = _added(_project(part, places, used), rows[order], words[order])
+        total[held] += sums
+    return total
+
+
+def _sum_by_word(encoded: DataFrame, kind: np.dtype, size: int, width: int, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what values gives for all blocks: a row for each of so many words. Tasks add up first, then words."""
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, width))
         for frame in frames:
-            blocks, _ = _blocks(frame["codes"], kind)
-            for at in range(0, len(blocks), 8192):
-                part = blocks[at : at + 8192]
-                rows, words = _used(part, used)
-                if len(words):
-                    order = np.argsort(words, kind="stable")
-                    rows, words = rows[order], words[order]
-                    starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
-                    total[words[starts]] += np.add.reduceat(values(part)[rows], starts, axis=0)
+            total += values(_blocks(frame["codes"], kind)[0])
         held = np.flatnonzero(total.any(1))
         yield pd.DataFrame({"word": held, "sums": [row.tobytes() for row in total[held]]})
 
@@ -111,7 +127,8 @@ def latent_places(encoded: DataFrame, kind: np.dtype, size: int, rank: int, seed
 
     Words that make up over 1 in COMMON of the vocabulary's occurrences weigh nothing.
     """
-    counts = _sum_by_word(encoded, kind, 1, np.arange(size) > 0, lambda part: np.ones((len(part), 1)))[:, 0]
+    counts = _sum_by_word(encoded, kind, size, 1, lambda blocks: np.bincount(blocks.reshape(-1), minlength=size)[:, None])[:, 0]
+    counts[0] = 0
     weight = np.log(np.maximum(counts.sum(), 1) / np.maximum(counts, 1) / COMMON)
     used = (counts > 0) & (weight > 0)
     if not used.any():
@@ -122,7 +139,7 @@ def latent_places(encoded: DataFrame, kind: np.dtype, size: int, rank: int, seed
     for _ in range(2):
         last = np.linalg.qr(image)[0]
         weighted = (weight * last).astype(np.float32)
-        image = weight * _sum_by_word(encoded, kind, last.shape[1], used, lambda part, w=weighted: _project(part, w, used))
+        image = weight * _sum_by_word(encoded, kind, size, last.shape[1], lambda blocks, w=weighted: _values_by_word(blocks, w, used))
     _, turn = np.linalg.eigh(last.T @ image)
     return (weight * (last @ turn)).astype(np.float32), used
 
