@@ -21,6 +21,9 @@ HOUR_PREFIX = r"^([0-9]{1,18}):"
 # A clock time: hours, a colon, minutes, and optionally a colon and seconds, which are ignored.
 CLOCK_TIME = r"^([0-9]+):([0-9]+)(:[0-9]+)?\z"
 
+# A day and a time of day: hours up to 23, a colon, minutes, and optionally a colon and seconds.
+REAL_MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+
 # Only digits, the form an hour must take to be read as a number.
 DIGITS = r"^[0-9]+\z"
 
@@ -112,13 +115,35 @@ def cents(price: str | Column = "price") -> Column:
     return _col(price).cast("decimal(18,2)")
 
 
+def _iso_day(text: str | Column) -> Column:
+    """A day written ``DD.MM.YYYY`` as ``YYYY-MM-DD``; any other text as it is."""
+    t = _col(text)
+    dotted = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2))
+    return F.when((F.length(t) == 10) & (F.substring(t, 3, 1) == ".") & (F.substring(t, 6, 1) == "."), dotted).otherwise(t)
+
+
 def calendar_day(text: str | Column) -> Column:
     """The day written ``YYYY-MM-DD`` or ``DD.MM.YYYY``; NULL for anything else and for impossible days."""
-    t = _col(text)
-    iso = F.regexp_replace(t, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    iso = _iso_day(text)
     return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso.try_cast("date"))
 
 
+def sale_second(date: str | Column = "date", time: str | Column = "time") -> Column:
+    """Moment of a purchase as seconds since the start of 1970 on the store's own clock, so that moments can be subtracted
+    without a time zone. NULL unless the date is a real day and the time a real time of day; seconds are optional."""
+    moment = F.concat(_iso_day(date), F.lit(" "), _col(time))
+    # Read as universal time, which has no clock changes.
+    whole = F.concat(moment, F.when(F.length(moment) < 17, ":00Z").otherwise("Z"))
+    return F.unix_seconds(F.when(moment.rlike(REAL_MOMENT), whole.try_cast("timestamp")))
+
+
+def moment_of(second: str | Column) -> Column:
+    """The TIMESTAMP_NTZ of a moment given by ``sale_second``."""
+    day = F.floor(_col(second) / 86400).cast("int")
+    within = F.make_dt_interval(secs=_col(second) - day.cast("bigint") * 86400)
+    return F.date_from_unix_date(day).cast("timestamp_ntz") + within
+
+
 def mean_of(value: str | Column) -> Column:
     """Aggregate: the sum of the non-NULL values, as a double, over their count; NULL when there are none.
     For double input this is Spark's ``avg``; decimal input (prices in cents) is summed exactly first."""

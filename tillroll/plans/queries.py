@@ -14,8 +14,9 @@ real logs contain malformed lines; the strict default of each job is available t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import handover, hourly, preview, stores, validation
+from tillroll.operators import daily, gaps, handover, hourly, leaders, outliers, preview, refunds, resends, sampling, spelling, stores, validation
 from tillroll.plans import ingest, notebook, reports
 from tillroll.session import scratch_path
 from tillroll.sources.handover import parse_store_revenue, read_store_revenue
@@ -297,3 +298,49 @@ def reconcile_store_revenue(spark: SparkSession, root: str) -> DataFrame:
 def restate_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """How each store's revenue of a purchase day grew as files arrived, saved as a table."""
     return reports.revenue_history_table(_lines(spark, root), scratch_path(spark, "revenue_history"))
+
+
+# What the purchases of a store tell
+
+
+def refund_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase that each refund cancels."""
+    return refunds.refund_matches(_purchases(spark, root))
+
+
+def store_sales_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of a day or more without a sale of a store."""
+    return gaps.store_sales_gaps(_purchases(spark, root))
+
+
+def store_typo_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Store names that are probably misspellings of a commoner one."""
+    return spelling.store_typo_groups(_purchases(spark, root))
+
+
+def store_revenue_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of days on which a store's daily revenue kept its level."""
+    return daily.store_revenue_breaks(_purchases(spark, root))
+
+
+def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's expected revenue on the seven days after the log."""
+    return daily.store_revenue_forecast(_purchases(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases whose amount is far from the median of their store."""
+    return outliers.price_outliers(_purchases(spark, root))
+
+
+def leading_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores that no other beats in revenue, purchases and mean price together."""
+    return leaders.leading_stores(_purchases(spark, root))
+
+
+def sampled_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by way of payment, estimated from a sample of at most 10,000 purchases that is saved first."""
+    path = scratch_path(spark, "sampled_purchases")
+    # A row of the saved table is told by its file and its place in it.
+    sampling.save_sample(_purchases(spark, root), path, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
+    return sampling.sampled_revenue(spark, path)

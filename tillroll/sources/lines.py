@@ -25,13 +25,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import CLOCK_TIME, HOUR_PREFIX, is_decimal_text
+from tillroll.functions.columns import CLOCK_TIME, HOUR_PREFIX, is_decimal_text, sale_second
 
 # Which time check a job applies to field 2:
 #   "none"  - time is not looked at (store revenue jobs);
 #   "hour"  - digits followed by a colon, so an hour can be read (hourly jobs, rejects listing);
-#   "clock" - hours, colon, minutes and optional ':seconds' (jobs that derive the time of day).
-TimeRule = Literal["none", "hour", "clock"]
+#   "clock" - hours, colon, minutes and optional ':seconds' (jobs that derive the time of day);
+#   "moment" - a real time of day on a real date in field 1 (jobs that need to know when a sale was made).
+TimeRule = Literal["none", "hour", "clock", "moment"]
 OnBad = Literal["fail", "skip"]
 
 REJECT_REASONS = ["empty", "too_few_fields", "bad_price", "bad_time"]
@@ -56,6 +57,8 @@ def reject_reason(line: str | Column = "line", time_rule: TimeRule = "hour") ->
         reason = reason.when(~F.get(fields, 1).rlike(HOUR_PREFIX), F.lit("bad_time"))
     elif time_rule == "clock":
         reason = reason.when(~F.get(fields, 1).rlike(CLOCK_TIME), F.lit("bad_time"))
+    elif time_rule == "moment":
+        reason = reason.when(sale_second(F.get(fields, 0), F.get(fields, 1)).isNull(), F.lit("bad_time"))
     return reason
 
 

@@ -14,8 +14,8 @@ rows and quarantine, are written together as one dataset partitioned by ``kind``
 after a restart is skipped when it was already committed and redone from scratch when it was not. Together with the checkpoint of the
 source offsets this gives exactly-once results across stops at any point.
 
-Running totals are kept as sums and counts, never as averages, so merging is plain addition; averages are
-derived when the table is read. The number of keys is small (hours, minutes of the day, stores), so each
+Running totals are kept as sums, counts and latest moments, never as averages, so merging is plain addition or taking
+the later one; averages are derived when the table is read. The number of keys is small (hours, minutes of the day, stores), so each
 merge rewrites a small table regardless of how much data has streamed through.
 """
 
@@ -34,7 +34,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tillroll.functions.columns import hour_prefix, minute_of_day, store_key, time_decimal
+from tillroll.functions.columns import hour_prefix, minute_of_day, moment_of, sale_second, store_key, time_decimal
 from tillroll.operators.hourly import enrich
 from tillroll.operators.numbering import rank_top
 from tillroll.plans.ingest import (
@@ -75,6 +75,8 @@ STORE_TOTALS_SCHEMA = StructType(
     ]
 )
 
+LAST_SALES_SCHEMA = StructType([StructField("place", StringType()), StructField("last_sale", LongType())])
+
 
 def stream_log_files(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, line_numbers: bool = True
@@ -162,6 +164,8 @@ def _add_totals(current: DataFrame, batch: DataFrame, keys: list[str], schema: S
         mine, theirs = F.col(f"c.{name}"), F.col(f"b.{name}")
         if name in keys or name == "time_decimal":
             value = F.coalesce(mine, theirs)
+        elif name == "last_sale":
+            value = F.greatest(mine, theirs)
         else:
             value = F.coalesce(mine, F.lit(0)) + F.coalesce(theirs, F.lit(0))
         cols.append(value.cast(field.dataType).alias(name))
@@ -275,6 +279,40 @@ def read_top_stores(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     return rank_top(stores, [F.desc_nulls_last("revenue"), F.asc_nulls_last("place")], k)
 
 
+def _last_sales(good: DataFrame) -> DataFrame:
+    f = _fields()
+    sales = good.select(store_key(F.get(f, 2)).alias("place"), sale_second(F.get(f, 0), F.get(f, 1)).alias("last_sale"))
+    return sales.groupBy("place").agg(F.max("last_sale").alias("last_sale"))
+
+
+def streaming_silent_stores(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Keep every store's latest sale current as files land; read who has gone silent with ``read_silent_stores``.
+
+    Moments are compared with each other and never with the clock or the order of arrival, so a file that arrives late
+    neither silences a store nor wakes one that has sold since.
+    """
+    table = LedgerTable(spark, output)
+    handle = _totals_handler(table, checkpoint, "moment", ["place"], _last_sales, LAST_SALES_SCHEMA)
+    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+
+
+def read_silent_stores(spark: SparkSession, output: str, hours: int = 2) -> DataFrame:
+    """Stores whose latest sale lies ``hours`` or more before the latest of all stores: ``place, last_sale, silent_minutes``."""
+    last_sales = read_totals(LedgerTable(spark, output), LAST_SALES_SCHEMA)
+    latest = last_sales.groupBy().agg(F.max("last_sale").alias("latest"))
+    silence = F.col("latest") - F.col("last_sale")
+    # The latest sale is a single row.
+    silent = last_sales.join(F.broadcast(latest), F.lit(True)).where(silence >= hours * 3600)
+    return silent.select("place", moment_of("last_sale").alias("last_sale"), F.floor(silence / 60).alias("silent_minutes"))
+
+
 def read_stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Malformed lines set aside by a streaming job so far."""
     table = LedgerTable(spark, output)
