@@ -35,7 +35,7 @@ from tillroll.session import checkpoint_dir
 #: How the byte-level tokenizer parts a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are aligned at once, and links that make a block.
-AT_ONCE, BLOCK_LINKS = 1_000_000, 4_000_000
+AT_ONCE, BLOCK_LINKS = 500_000, 1_500_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, place int, held int, links binary, pairs array<long>, times array<long>"
 
 
@@ -54,29 +54,31 @@ class ByteLevelTokenizer:
         self.pieces = [b""] * (max(self.ranks.values()) + 1)
         for piece, i in self.ranks.items():
             self.pieces[i] = piece
-        self.tools: tuple | None = None
+        self.tool = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"tools": None}
+        return self.__dict__ | {"tool": None}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.tools:
-            from tiktoken import Encoding
-            from tokenizers import Tokenizer
-
-            plain = Tokenizer.from_str(self.source)
-            plain.encode_special_tokens = True
-            self.tools = Encoding("bytes", pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens={}), plain
-        fast, plain = self.tools
+        from tiktoken import Encoding
+
+        self.tool = self.tool or Encoding("bytes", pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens={})
         found = []
         for text in texts:
             try:
-                ids = fast.encode_to_numpy(" " + text, disallowed_special=())
+                ids = self.tool.encode_to_numpy(" " + text, disallowed_special=())
             except ValueError:  # very long runs of white space
-                ids = plain.encode(" " + text, add_special_tokens=False).ids
+                ids = self._encode_slowly(" " + text)
             found.append(np.asarray(ids, np.int64))
         return found
 
+    def _encode_slowly(self, text: str) -> list[int]:
+        from tokenizers import Tokenizer
+
+        tool = Tokenizer.from_str(self.source)
+        tool.encode_special_tokens = True
+        return tool.encode(text, add_special_tokens=False).ids
+
 
 class PieceTokenizer:
     """A SentencePiece model, which puts a space before every text itself."""
@@ -205,8 +207,10 @@ def align(documents: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer) -> Dat
                 parts.append(found)
                 links += len(found[1])
                 if links >= BLOCK_LINKS:
-                    yield _block(parts, first + next(blocks))
-                    parts, links = [], 0
+                    block = _block(parts, first + next(blocks))
+                    # Nothing else of the block stays in memory while it is sent.
+                    parts, links, found = [], 0, None
+                    yield block
         if parts:
             yield _block(parts, first + next(blocks))
 
