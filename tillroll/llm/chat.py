@@ -18,6 +18,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import Any
 
 import pandas as pd
@@ -66,11 +67,21 @@ class PartVisitor:
         return f"<|{kind}:{place}|>"
 
 
+def joined_texts(parts: list[dict[str, Any] | None]) -> Iterator[dict[str, Any]]:
+    """The parts in order, neighbouring texts as one: a control string that is spread over several is then escaped too."""
+    present = [part for part in parts if part is not None]
+    for is_text, run in groupby(present, key=lambda part: (part["type"] or "text") == "text"):
+        if is_text:
+            yield {"type": "text", "text": "".join([part["text"] or "" for part in run])}
+        else:
+            yield from run
+
+
 def _format(turns: list[dict[str, Any]]) -> tuple[str, list[dict[str, int]], list[dict[str, Any]], int]:
     visitor, out, loss, length = PartVisitor(), [], [], 0
     for turn in turns:
         head = f"<|turn|>{escape(turn['role'])}<|text|>"
-        body = "".join([visitor.visit(part) for part in turn["parts"] if part is not None])
+        body = "".join([visitor.visit(part) for part in joined_texts(turn["parts"])])
         if turn["role"] == "assistant":
             loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
         out += [head, body, "<|end|>"]
@@ -95,10 +106,11 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         for frame in frames:
             rows = [_format(turns) for turns in frame["turns"]]
             out = pd.DataFrame(rows, columns=["formatted", "loss", "attachments", "attached_tokens"])
-            out.insert(0, "conv_id", frame["conv_id"].array)
+            out.insert(0, "conv_id", frame["conv_id"].astype("Int64").array)
             yield out
 
-    return turns.mapInPandas(build, FORMATTED)
+    # As text, since pandas would round whole numbers that stand beside a null.
+    return turns.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(build, FORMATTED)
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

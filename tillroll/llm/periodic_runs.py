@@ -152,7 +152,8 @@ def find_runs(documents: DataFrame, least: int = 24, repeats: int = 3) -> DataFr
                 collapsed = [b" ".join(_collapsed(t.split(), r) if r else t.split()).decode("utf-8", "surrogatepass") for t, r in zip(texts, runs)]
                 found = [[{"start": a, "length": n, "period": q} for a, n, q in r] for r in runs]
                 out = pd.DataFrame({"n_words": np.diff(bounds), "runs": found, "collapsed": collapsed})
-                out.insert(0, "doc_id", rows["doc_id"].array)
+                out.insert(0, "doc_id", rows["doc_id"].astype("Int64").array)
                 yield out
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, FOUND)
+    # Ids as text, since pandas would round whole numbers that stand beside a null.
+    return documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).mapInPandas(run, FOUND)

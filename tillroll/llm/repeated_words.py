@@ -134,7 +134,9 @@ def without_repeated_words(documents: DataFrame, length: int = 20) -> DataFrame:
                 text = b" ".join([word for part in kept for word in part] if removed else words)
                 out.append((len(words), text.decode("utf-8", "surrogatepass"), [{"start": a, "end": b} for a, b in removed]))
             found = pd.DataFrame(out, columns=["n_words", "kept", "removed"])
-            found.insert(0, "doc_id", frame["doc_id"].array)
+            found.insert(0, "doc_id", frame["doc_id"].astype("Int64").array)
             yield found
 
-    return texts.join(ranges, texts["doc_id"] == ranges["of"], "left").drop("of").mapInPandas(cut, KEPT)
+    joined = texts.join(ranges, texts["doc_id"] == ranges["of"], "left").drop("of")
+    # Ids as text, since pandas would round whole numbers that stand beside a null.
+    return joined.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(cut, KEPT)

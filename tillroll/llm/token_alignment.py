@@ -203,7 +203,7 @@ def align(documents: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer) -> Dat
         for frame in frames:
             for rows in slices(frame, AT_ONCE):
                 found = _aligned([text or "" for text in rows["text"]], a, b, tables)
-                found[0].insert(0, "doc_id", rows["doc_id"].array)
+                found[0].insert(0, "doc_id", rows["doc_id"].astype("Int64").array)
                 parts.append(found)
                 links += len(found[1])
                 if links >= BLOCK_LINKS:
@@ -214,7 +214,8 @@ def align(documents: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer) -> Dat
         if parts:
             yield _block(parts, first + next(blocks))
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, ALIGNED)
+    # Ids as text, since pandas would round whole numbers that stand beside a null.
+    return documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).mapInPandas(run, ALIGNED)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     totals = pairs.groupBy("pairs").agg(F.sum("times").alias("count"))
     highest = F.max("count").over(Window.partitionBy(F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF))))
     counted = pairs.select("of_block", "at", "pairs").join(totals.withColumn("best", F.col("count") == highest), "pairs").drop("pairs")
-    packed = aligned.drop("pairs", "times")
+    packed = aligned.drop("pairs", "times").withColumn("doc_id", F.col("doc_id").cast("string"))
     kept = packed.drop("block", "place", "held", "links").schema
 
     def add(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
@@ -242,4 +243,5 @@ def count_links(aligned: DataFrame) -> DataFrame:
         return rows[kept.names].assign(**sums)
 
     schema = StructType([*kept, StructField("n_best", LongType()), StructField("count_sum", LongType())])
-    return packed.groupBy("block").cogroup(counted.groupBy("of_block")).applyInPandas(add, schema)
+    found = packed.groupBy("block").cogroup(counted.groupBy("of_block")).applyInPandas(add, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
