@@ -5,7 +5,7 @@ from __future__ import annotations
 import decimal
 import os
 
-from tillroll.sources.handover import read_store_revenue
+from tillroll.sources.handover import read_handover_lines, read_store_revenue
 from tillroll.sources.lines import read_log_files, read_purchases
 
 
@@ -31,6 +31,26 @@ def test_whole_files_give_exact_line_numbers(spark, workdir):
     ]
 
 
+def test_line_numbers_are_exact_in_files_read_by_many_tasks(spark, workdir):
+    # Made-up lines; some are empty, and breaks of every kind fall on the edges of blocks.
+    root = os.path.join(workdir, "logs")
+    texts = {name: [f"{name} {i}" * (i % 4) for i in range(rows)] for name, rows in (("a.tsv", 300), ("b.tsv", 7), ("c.tsv", 150))}
+    for (name, lines), end in zip(texts.items(), ("\n", "\n", "\r\n")):
+        _write(os.path.join(root, name), "".join(line + end for line in lines).encode())
+    sizes = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        found = read_log_files(spark, root, root=root)
+        rows = {(r["file_name"], r["line_no"]): r["line"] for r in found.collect()}
+        handover = read_handover_lines(spark, root, root=root).where("file_name = 'b.tsv'").orderBy("line_no").collect()
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    assert rows == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+    assert [r["line"] for r in handover] == texts["b.tsv"]
+
+
 def test_split_reading_keeps_the_same_lines(spark, workdir):
     root = os.path.join(workdir, "logs")
     _write(os.path.join(root, "x/a.tsv"), b"l1\r\nl2\n\nl4\n")

@@ -15,6 +15,8 @@ from tillroll.session import checkpoint_dir
 
 #: Prices as decimal numbers, from their shortest text. One digit is left over for each of two means of two values.
 EXACT = "decimal(28,14)"
+#: Parts that the purchases of a store are dealt into.
+SHARES = 64
 
 
 def _medians(counted: DataFrame, value: str, name: str) -> DataFrame:
@@ -57,5 +59,8 @@ def price_outliers(purchases: DataFrame, times_spread: int = 5) -> DataFrame:
     usual = _medians(apart, "apart", "spread").join(apart.select("place", "median_price").distinct(), "place")
     # Doubles rule out nearly all purchases, and decimal numbers decide on the others.
     about = F.abs(F.col("price") - F.col("median_price").cast("double")) > F.col("spread").cast("double") * (times_spread * 0.999)
-    far = sales.join(usual, "place").where(about).where(F.abs(exact - F.col("median_price")) > F.col("spread") * times_spread)
+    # A busy store's purchases are dealt to several tasks, each of which gets the store's medians.
+    share = F.pmod(F.xxhash64("date", "time", "price"), F.lit(SHARES)).cast("int")
+    usual = usual.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    far = sales.withColumn("share", share).join(usual, ["place", "share"]).where(about).where(F.abs(exact - F.col("median_price")) > F.col("spread") * times_spread)
     return far.select("date", "time", "place", "price", F.col("median_price").cast("double"), F.col("spread").cast("double"))

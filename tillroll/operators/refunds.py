@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import moment_of, sale_second, store_key
+from tillroll.session import checkpoint_dir
 
 KEY = ("place", "amount")
 
@@ -26,6 +27,7 @@ def refund_matches(purchases: DataFrame) -> DataFrame:
     Rows without a store, a price other than zero or a real moment are left out. A purchase made at the moment of a refund
     counts as made before it.
     """
+    checkpoint_dir(purchases.sparkSession)
     sales = purchases.select(
         store_key("place").alias("place"), F.abs("price").alias("amount"), F.signum("price").cast("int").alias("step"), sale_second().alias("at")
     ).where("place IS NOT NULL AND amount > 0 AND NOT isnan(amount) AND at IS NOT NULL")
@@ -33,7 +35,7 @@ def refund_matches(purchases: DataFrame) -> DataFrame:
 
     in_order = [F.col("at"), F.desc("step")]
     so_far = Window.partitionBy(*KEY, "day").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sales.withColumn("balance", F.sum("step").over(so_far)).withColumn("lowest", F.min("balance").over(so_far))
+    within = sales.withColumn("balance", F.sum("step").over(so_far)).withColumn("lowest", F.min("balance").over(so_far)).checkpoint()
     days = within.groupBy(*KEY, "day").agg(F.sum("step").alias("sum"), F.min("balance").alias("low"))
     earlier = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (

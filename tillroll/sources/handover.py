@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import DECIMAL_TEXT
-from tillroll.sources.lines import whole_files
-
+from tillroll.sources.lines import numbered_lines
 
 
 def read_handover_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Lines of handover part files (folder, read recursively, or glob): ``file_name, line_no, line``."""
-    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return whole_files(raw, root).select("file_name", "line_no", "line")
+    raw = spark.read.option("recursiveFileLookup", True).text(path)
+    return numbered_lines(raw, root).select("file_name", "line_no", "line")
 
 
 def parse_store_revenue(lines: DataFrame) -> DataFrame:

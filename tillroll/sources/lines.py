@@ -22,10 +22,11 @@ import os
 import re
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import CLOCK_TIME, HOUR_PREFIX, is_decimal_text, sale_second
+from tillroll.session import checkpoint_dir
 
 # Which time check a job applies to field 2:
 #   "none"  - time is not looked at (store revenue jobs);
@@ -181,6 +182,35 @@ def split_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
+def numbered_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Rows of a line-by-line text scan as ``file_name, line_no, received_at, line`` with exact line numbers, though many tasks
+    may read one file.
+
+    A task numbers the lines of each block of a file, and the lines of the file's earlier blocks are added. The lines are
+    checkpointed in between, so that both steps see the same blocks.
+    """
+    checkpoint_dir(raw.sparkSession)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    ).checkpoint()
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.count(F.lit(1)).alias("held"), F.min("id").alias("first"))
+        .select("path", "block", (F.coalesce(F.sum("held").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    )
+    return lines.join(blocks, ["path", "block"]).select(
+        relative_name(F.col("path"), root).alias("file_name"),
+        (F.col("id") + F.col("shift")).alias("line_no"),
+        utc_wall_clock(F.col("modified")).alias("received_at"),
+        "line",
+    )
+
+
 def whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
     """Rows of a whole-file text scan as numbered lines (see ``file_lines``)."""
     return file_lines(
@@ -199,14 +229,11 @@ def read_log_files(
     """Read raw log files (a folder, read recursively, or a glob) into ``file_name, line_no, received_at,
     line``; ``file_name`` is relative to ``root`` when given.
 
-    With ``line_numbers`` each file is read whole so that line numbers are exact, which suits rotated log
-    files of up to some hundred megabytes. Without, files are read line by line and split across tasks
-    whatever their size, and ``line_no`` is NULL; aggregations need nothing more.
+    Files are split across tasks whatever their size. Exact line numbers take one more pass; without
+    ``line_numbers`` they are NULL, and aggregations need nothing more.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if line_numbers:
-        return whole_files(reader.text(path, wholetext=True), root)
-    return split_lines(reader.text(path), root)
+    raw = spark.read.option("recursiveFileLookup", True).text(path)
+    return numbered_lines(raw, root) if line_numbers else split_lines(raw, root)
 
 
 def read_purchases(
