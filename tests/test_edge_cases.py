@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from tests.helpers import handover_lines, lines, part_files, purchases, read_parts
 from tillroll.functions.columns import format_amount
 from tillroll.operators import hourly, preview, stores, validation
+from tillroll.operators.columns import with_hour
 from tillroll.operators.handover import rank_handover
 from tillroll.plans import reports
 from tillroll.sinks.text import key_value_line, write_key_sharded
@@ -116,7 +117,7 @@ def test_store_key_trims_control_characters_but_keeps_case_and_form(spark):
 
 def test_two_hour_keys(spark):
     rows = [("d", t, "S", "x", 1.0, "p") for t in ["9:30", "09:30:15", "25:00", "bad", "", None, "12h30"]]
-    enriched = hourly.with_hour(hourly.enrich(purchases(spark, rows))).collect()
+    enriched = purchases(spark, rows).transform(hourly.enrich).transform(with_hour).collect()
     got = [(r["time"], r["hour"], r["time_split"], r["time_decimal"]) for r in enriched]
     assert got == [
         ("9:30", 9, "9:", 9.5),

@@ -32,6 +32,7 @@ from tillroll.functions.columns import (
     time_decimal,
     time_split,
 )
+from tillroll.operators.columns import with_time_decimal, with_time_split
 
 HOURLY_STATS_COLUMNS = [
     "time_split",
@@ -46,12 +47,7 @@ HOURLY_STATS_COLUMNS = [
 
 def enrich(purchases: DataFrame) -> DataFrame:
     """Add ``time_split`` (first two characters of time) and ``time_decimal`` (hours plus minutes over 60)."""
-    return purchases.withColumns({"time_split": time_split("time"), "time_decimal": time_decimal("time")})
-
-
-def with_hour(purchases: DataFrame) -> DataFrame:
-    """Add ``hour``: the digits before the first colon of time as a number, else NULL."""
-    return purchases.withColumn("hour", hour_of_time("time"))
+    return purchases.transform(with_time_split).transform(with_time_decimal)
 
 
 def hour_amounts(purchases: DataFrame) -> DataFrame:
