@@ -115,6 +115,12 @@ def cents(price: str | Column = "price") -> Column:
     return _col(price).cast("decimal(18,2)")
 
 
+def exact_amount(text: str | Column) -> Column:
+    """A price as decimal(38,10), for sums that do not depend on the order of rows. Further decimals are rounded; in
+    ANSI mode a price of 1e28 or more fails the query instead of vanishing from a sum."""
+    return _col(text).cast("decimal(38,10)")
+
+
 def _iso_day(text: str | Column) -> Column:
     """A day written ``DD.MM.YYYY`` as ``YYYY-MM-DD``; any other text as it is."""
     t = _col(text)

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import daily, gaps, handover, hourly, leaders, outliers, preview, refunds, resends, sampling, spelling, stores, validation
-from tillroll.plans import ingest, notebook, reports
+from tillroll.operators import daily, drivers, gaps, handover, hourly, leaders, outliers, preview, refunds, resends, sampling, scorecard, spelling, stores, validation
+from tillroll.plans import editions, ingest, notebook, reports
 from tillroll.session import scratch_path
 from tillroll.sources.handover import parse_store_revenue, read_store_revenue
 from tillroll.sources.lines import parse_purchase_lines
@@ -344,3 +344,18 @@ def sampled_revenue(spark: SparkSession, root: str) -> DataFrame:
     # A row of the saved table is told by its file and its place in it.
     sampling.save_sample(_purchases(spark, root), path, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
     return sampling.sampled_revenue(spark, path)
+
+
+def store_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, rank, refunds, busiest hour and best-selling product group of each store."""
+    return scorecard.store_scorecard(_purchases(spark, root))
+
+
+def price_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much hour, store, product group and way of payment each explain of the purchase amount."""
+    return drivers.price_drivers(_purchases(spark, root))
+
+
+def nightly_sales_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every nightly edition of the hourly average and top-ten reports."""
+    return editions.nightly_sales_reports(_lines(spark, root), scratch_path(spark, "nightly_reports"))

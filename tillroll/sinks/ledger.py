@@ -73,6 +73,11 @@ class LedgerTable:
         """Whether a batch with this key was already committed."""
         return any(row["batch_key"] == batch_key for row in self._commit_rows())
 
+    def last_key(self) -> str | None:
+        """Key of the batch committed last, or None for an empty table."""
+        rows = self._commit_rows()
+        return rows[-1]["batch_key"] if rows else None
+
     def commit(
         self,
         batch_key: str,
@@ -103,14 +108,14 @@ class LedgerTable:
         """Folders of one part over every committed batch, in commit order."""
         return [f"{row['commit_path']}/{part}" for row in self._commit_rows()]
 
-    def read_all(self, part: str, schema: StructType) -> DataFrame:
+    def read_all(self, part: str, schema: StructType | str) -> DataFrame:
         """Union of one part over every committed batch."""
         paths = self.part_paths(part)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_latest(self, part: str, schema: StructType) -> DataFrame:
+    def read_latest(self, part: str, schema: StructType | str) -> DataFrame:
         """One part of the most recent committed batch, for tables kept as whole snapshots."""
         rows = self._commit_rows()
         if not rows:
