@@ -1,7 +1,8 @@
 """Toxicity severity by cumulative-link ordinal regression over the word stems of a text.
 
 Features are the beginnings of words, so that one stem covers its inflected forms. A text's telling stems are
-scaled to sum to one: its score is their mean weight and does not grow with length. Ordered thresholds cut that one score into severity grades: P(grade > k) = sigmoid(score - threshold_k). All thresholds share the weights,
+scaled to sum to one: their mean weight does not grow with length. The form of a text, such as many symbols or
+repeated passages, adds to its score only beside telling stems: it makes an insult worse, and is none itself. Ordered thresholds cut that one score into severity grades: P(grade > k) = sigmoid(score - threshold_k). All thresholds share the weights,
 so every graded example informs every grade. The output is the expected grade and the chance of any
 toxicity.
 
@@ -26,9 +27,13 @@ SHINGLE = 5
 STEMS = (4, 5, 6, 7, 8, 12)
 
 
+#: Names of the forms; no word holds a number sign.
+FORMS = ("#symbols", "#capitals", "#repeats")
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Stem weights and ascending thresholds, one fewer than there are grades."""
+    """Weights of stems and forms and ascending thresholds, one fewer than there are grades."""
 
     weights: dict[str, float]
     thresholds: tuple[float, ...]
@@ -48,6 +53,17 @@ def stems_of(text: str | None, heads: set[str]) -> set[str]:
     return {w[:k] for w in words for k in STEMS}
 
 
+def forms_of(text: str | None) -> list[str]:
+    """Which forms a text has: a tenth of it symbols, half of its letters capitals, half of its word triples repeated."""
+    text = text or ""
+    words = text.lower().split()
+    triples = len(set(zip(words, words[1:], words[2:])))
+    letters = sum(map(str.isalpha, text))
+    symbols = len(text) - sum(map(str.isalnum, text)) - sum(map(str.isspace, text))
+    has = (10 * symbols > len(text), 2 * sum(map(str.isupper, text)) > letters, 2 * triples < len(words) - 2)
+    return [name for name, true in zip(FORMS, has) if true]
+
+
 def severity_grades(labels: DataFrame) -> DataFrame:
     """Grade 0: not toxic, 1: toxic, 2: toxic and of low quality. Rows without a toxicity label are left out."""
     toxic, good = F.col("toxic"), F.coalesce(F.col("quality"), F.lit(1))
@@ -72,8 +88,8 @@ def _word_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, grade in zip(frame["text"], frame["grade"]):
             tokens = WORD.findall((text or "").lower())
             spans = {" ".join(tokens[i : i + SHINGLE]) for i in range(max(1, len(tokens) - SHINGLE + 1))}
-            rows.append((int(grade), min(xxhash.xxh64_intdigest(s) >> 1 for s in spans), sorted(set(tokens))))
-        yield pd.DataFrame(rows, columns=["grade", "passage", "words"])
+            rows.append((int(grade), min(xxhash.xxh64_intdigest(s) >> 1 for s in spans), sorted(set(tokens)), forms_of(text)))
+        yield pd.DataFrame(rows, columns=["grade", "passage", "words", "forms"])
 
 
 def train(sample: DataFrame, grades: int = 3, min_texts: int = 5, min_z: float = 4.0, purity: float = 0.8) -> OrdinalModel:
@@ -87,7 +103,7 @@ def train(sample: DataFrame, grades: int = 3, min_texts: int = 5, min_z: float =
     """
     texts = (
         sample.where(F.col("grade").isNotNull())
-        .mapInPandas(_word_sets, "grade int, passage long, words array<string>")
+        .mapInPandas(_word_sets, "grade int, passage long, words array<string>, forms array<string>")
         .dropDuplicates(["passage"])
         .checkpoint()
     )
@@ -113,19 +129,25 @@ def train(sample: DataFrame, grades: int = 3, min_texts: int = 5, min_z: float =
     def held(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = set(vocabulary)
         for frame in frames:
-            yield pd.DataFrame({"grade": frame["grade"], "stems": [sorted({w[:k] for w in words for k in STEMS} & known) for words in frame["words"]]})
+            stems = [sorted({w[:k] for w in words for k in STEMS} & known) for words in frame["words"]]
+            forms = [list(has) if found else [] for found, has in zip(stems, frame["forms"])]
+            yield pd.DataFrame({"grade": frame["grade"], "stems": stems, "forms": forms})
 
-    rows = texts.select("grade", "words").mapInPandas(held, "grade int, stems array<string>").toPandas()
-    return _fit(rows["stems"], rows["grade"].to_numpy(), vocabulary, grades)
+    rows = texts.select("grade", "words", "forms").mapInPandas(held, "grade int, stems array<string>, forms array<string>").toPandas()
+    return _fit(rows["stems"], rows["forms"], rows["grade"].to_numpy(), [*vocabulary, *FORMS], grades)
 
 
-def _fit(stem_lists, grade: np.ndarray, vocabulary: list[str], grades: int, rounds: int = 600) -> OrdinalModel:
+def _fit(stem_lists, form_lists, grade: np.ndarray, vocabulary: list[str], grades: int, rounds: int = 600) -> OrdinalModel:
     """Maximise the penalised likelihood of the grades by Adam steps on the weights and thresholds."""
     column = {w: i for i, w in enumerate(vocabulary)}
     # Only the stems that a text holds are stored: its number, the stem's, and the stem's share.
     sizes = np.array([len(held) for held in stem_lists], int)
     text, stem = np.repeat(np.arange(len(sizes)), sizes), np.array([column[w] for held in stem_lists for w in held], int)
     part = 1 / np.repeat(sizes, sizes)
+    # A form counts in full.
+    formed = [(i, column[name]) for i, has in enumerate(form_lists) for name in has]
+    more = np.array(formed, int).reshape(-1, 2)
+    text, stem, part = np.r_[text, more[:, 0]], np.r_[stem, more[:, 1]], np.r_[part, np.ones(len(more))]
     above = (grade[:, None] > np.arange(grades - 1)[None, :]).astype(float)
     share = np.clip(above.mean(0), 1e-4, 1 - 1e-4)
     base = -np.log(share / (1 - share))
@@ -162,7 +184,10 @@ def score(documents: DataFrame, model: OrdinalModel, text: str = "text") -> Data
         weights = model.weights
         heads = {stem[: STEMS[0]] for stem in weights}
         held = [sorted(weights.keys() & stems_of(t, heads)) for t in texts]
-        scores = np.array([sum(weights[w] for w in found) / max(len(found), 1) for found in held], float)
+        scores = np.zeros(len(held))
+        for i, (found, t) in enumerate(zip(held, texts)):
+            if found:
+                scores[i] = sum(weights[w] for w in found) / len(found) + sum(weights[name] for name in forms_of(t))
         above = model.above(scores)
         return pd.DataFrame({"score": scores, "severity": above.sum(1), "p_toxic": above[:, 0]})
 
