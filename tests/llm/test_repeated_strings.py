@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
+
 from tests.llm.helpers import documents
-from tillroll.llm.repeated_strings import _dealt, without_repeated_strings
+from tillroll.llm.repeated_strings import _dealt, _group_of, spread_group, without_repeated_strings
 
 
 def plainly(texts):
@@ -46,3 +48,12 @@ def test_a_batch_deals_out_one_copy_of_what_its_documents_share():
 
 def test_empty_table(spark):
     assert without_repeated_strings(documents(spark, [])).count() == 0
+
+
+def test_documents_are_spread_evenly_whatever_their_ids(spark):
+    for step, first in ((1, 0), (1000, 0), (4096, 7), (-3, 0), (1, 2**62)):
+        ids = [first + step * i for i in range(3000)]
+        own = _group_of(np.array(ids), 100)
+        table = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+        assert [r[0] for r in table.select(spread_group(100)).collect()] == own.tolist()
+        assert np.bincount(own, minlength=100).max() <= 90

@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
@@ -128,7 +128,19 @@ def _dealt(texts: dict[int, bytes], groups: int) -> pd.DataFrame:
     first = {"doc": doc, "start": start, "windows": windows, "mark": mark // np.uint64(groups), "content": content}
     first = {name: values[~later] for name, values in first.items()}
     target = (mark[~later] % np.uint64(groups)).astype(np.int64)
-    return pd.concat([_pack(target, False, first), _pack(whole["doc"] % groups, True, whole)])
+    return pd.concat([_pack(target, False, first), _pack(_group_of(whole["doc"], groups), True, whole)])
+
+
+def _group_of(doc: np.ndarray, groups: int) -> np.ndarray:
+    """The group that holds a document; spread_group says the same to Spark."""
+    doc = np.asarray(doc, np.int64)
+    return (((doc ^ (doc >> 31)) & 0x7FFFFFFF) * 1103515245 >> 20) % groups
+
+
+def spread_group(groups: int) -> Column:
+    """Group of a row's doc_id. The product mixes the digits, so that ids with a common factor fill all groups alike; it
+    stays below 2^62."""
+    return F.expr(f"shiftright(((doc_id ^ shiftright(doc_id, 31)) & 2147483647L) * 1103515245L, 20) % {groups}L")
 
 
 def _texts(frame: pd.DataFrame) -> dict[int, bytes]:
@@ -140,10 +152,14 @@ def _texts(frame: pd.DataFrame) -> dict[int, bytes]:
     return out
 
 
-def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -> DataFrame:
-    """(doc_id, n_bytes, kept, removed): the remaining UTF-8 bytes, and the maximal removed ranges, ends exclusive."""
+def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500, bytes_in_group: int = 64_000_000) -> DataFrame:
+    """(doc_id, n_bytes, kept, removed): the remaining UTF-8 bytes, and the maximal removed ranges, ends exclusive.
+
+    A task holds about docs_in_group documents, fewer if those are longer than bytes_in_group together.
+    """
     rows = documents.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text")
-    groups = max(1, -(-rows.count() // docs_in_group))
+    size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-size[0] // docs_in_group), -(-size[1] // bytes_in_group))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -164,7 +180,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
         unclear = ~later & (kinds > 1)
         whole = {"doc": doc[later], "start": start[later], "windows": windows[later]}
         part = {"doc": doc[unclear], "start": start[unclear], "windows": windows[unclear], "mark": mark[unclear]}
-        return pd.concat([known, _pack(whole["doc"] % groups, False, whole), _pack(part["doc"] % groups, True, part)])
+        return pd.concat([known, _pack(_group_of(whole["doc"], groups), False, whole), _pack(_group_of(part["doc"], groups), True, part)])
 
     def fetch(asked: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows, mark = _unpack(asked, ("doc", "start", "windows", "mark"))
@@ -195,7 +211,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
         runs = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)]) if len(owner) else np.zeros(0, int)
         start, windows, run = _split(place[runs], np.diff(np.r_[runs, len(owner)]))
         owner = owner[runs][run]
-        return _pack(owner % groups, False, {"doc": owner, "start": start, "windows": windows})
+        return _pack(_group_of(owner, groups), False, {"doc": owner, "start": start, "windows": windows})
 
     def remove(found: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         doc, start, windows = _unpack(found, ("doc", "start", "windows"))
@@ -217,7 +233,7 @@ def without_repeated_strings(documents: DataFrame, docs_in_group: int = 1_500) -
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "kept", "removed"])
 
     matched = rows.mapInPandas(cut, PACKED).groupBy("target").applyInPandas(match, PACKED).checkpoint()
-    texts = rows.groupBy(F.pmod("doc_id", F.lit(groups)))
+    texts = rows.groupBy(spread_group(groups))
     fetched = matched.where("partial").groupBy("target").cogroup(texts).applyInPandas(fetch, FETCHED)
     more = fetched.groupBy("target").applyInPandas(compare, PACKED)
     return matched.where("NOT partial").union(more).groupBy("target").cogroup(texts).applyInPandas(remove, KEPT)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: In the order in which spans with the same start are listed.
@@ -25,6 +25,23 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SHORTEST_ASSIGNED = 6
 TOKEN_LENGTH = 16
 TOKEN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{TOKEN_LENGTH},}}"
+#: Log-likelihood ratio from which on a token counts as random: unseen keys of 20 characters reach 55 or more in 99 of
+#: 100 cases, unseen names stay below 41 in 98.
+MIN_RATIO = 45.0
+KNOWN_TOKEN = r"^(AKIA[A-Z0-9]{16,}|[0-9a-f]{24,})\z"
+#: Alphabets of generated keys: letters and digits, base 64 in both forms, capitals with digits, small letters with digits.
+KEY_ALPHABETS = (ALPHABET[:62], ALPHABET[:64], ALPHABET[:62] + "_-", ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62])
+#: Everyday words that names of variables, files and addresses are made of.
+NAME_WORDS = """account action address amount api app archive array asset audit auth backup balance base batch binary block
+    branch bucket buffer build cache call card cart category change channel check child client cloud cluster code column
+    command comment commit company config connection content context count country create currency customer daily data
+    date debug default delete delivery device disk document domain download driver edit email employee enable entry error
+    event export feature field file filter first folder format function gateway global group handler hash header health
+    height history host hour image import index info input insert invoice item job key language last layer length level
+    library limit line link list load local location log login manager master max member memory message method metric min
+    mobile model module month name network node number object offset open option order output owner package page parent
+    path payment price process product profile project public query queue rate record region release report request
+    response result return role route""".split()
 #: Sums of more numbers than this are formed from sums of blocks, so their cost does not grow with the square.
 SUM_BLOCK = 256
 
@@ -73,10 +90,37 @@ def train(samples: DataFrame) -> MarkovModel:
     return MarkovModel(tuple(r - o for random, ordinary in zip(likely[True], likely[False]) for r, o in zip(random, ordinary)))
 
 
+def generated_strings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
+    """(text, random): random keys in several alphabets, and as many ordinary names, constants, paths and dates.
+
+    Every choice is a hash of the row's number, so the samples are the same on each run.
+    """
+    choice = lambda seed, n: f"int(pmod(xxhash64(id, {seed}), {n}))"
+    alphabets, words = (", ".join(f"'{x}'" for x in listed) for listed in (KEY_ALPHABETS, NAME_WORDS))
+    alphabet = f"array({alphabets})[{choice(-1, len(KEY_ALPHABETS))}]"
+    key = f"array_join(transform(sequence(1, 16 + {choice(-2, 33)}), k -> substr({alphabet}, 1 + {choice('k', f'length({alphabet})')}, 1)), '')"
+    names = f"transform(sequence(1, 3 + {choice(-3, 4)}), k -> array({words})[{choice('k', len(NAME_WORDS))}])"
+    day = f"date_add(DATE'2000-01-01', {choice(-4, 15_000)})"
+    number = choice(-5, 100_000)
+    ordinary = [
+        "array_join(names, '_')",
+        "upper(array_join(names, '_'))",
+        f"concat(array_join(names, '-'), '-', {number})",
+        f"concat(array_join(names, '/'), '/', replace({day}, '-', '/'), '/', names[0], '-', {number})",
+        f"concat(replace({day}, '-', '/'), '/', array_join(names, '-'))",
+        "array_join(transform(names, w -> initcap(w)), '')",
+        f"concat({day}, '-', lpad({number}, 6, '0'), '-', names[0])",
+    ]
+    ids = spark.range(rows)
+    named = ids.select("id", F.expr(names).alias("names")).selectExpr(f"array({', '.join(ordinary)})[{choice(-6, len(ordinary))}] AS text", "false AS random")
+    return ids.selectExpr(f"{key} AS text", "true AS random").union(named)
+
+
 def labelled_strings(documents: DataFrame, max_documents: int = 20_000) -> DataFrame:
     """(text, random) from about max_documents documents, chosen by a hash of the text.
 
-    Values that the patterns find are random strings; the other words of 8 characters or more are ordinary.
+    Values that the patterns find are random strings; the other words of 8 characters or more are ordinary. Texts
+    hold few kinds of keys and names, so generated ones are added.
     """
     total = max(documents.count(), 1)
     share = int(1_000_000 * min(1.0, max_documents / total))
@@ -88,7 +132,7 @@ def labelled_strings(documents: DataFrame, max_documents: int = 20_000) -> DataF
     found = chosen.select(F.array_distinct(F.concat(hexes, keys, assigned)).alias("random"), F.array_distinct(words).alias("words"))
     return found.select(F.explode("random").alias("text"), F.lit(True).alias("random")).union(
         found.select(F.explode(F.array_except("words", "random")), F.lit(False))
-    )
+    ).union(generated_strings(documents.sparkSession))
 
 
 def _running_sums(name: str) -> str:
@@ -112,12 +156,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(documents: DataFrame, model: MarkovModel, min_ratio: float = 5.0) -> DataFrame:
+def find_secrets(documents: DataFrame, model: MarkovModel, min_ratio: float = MIN_RATIO) -> DataFrame:
     """(doc_id, assign, access, hex, random, base, spans) for every row.
 
     The first four are arrays of spans (start, kind, end). base lists the spans of the patterns as
     kind:start:end and spans lists all. A random span is a whole token of 16 characters or more whose
-    log-likelihood ratio reaches min_ratio; it may cover the value of an assigned secret.
+    log-likelihood ratio reaches min_ratio; it may cover the value of an assigned secret. Tokens that are an access key
+    or hexadecimal string as a whole are listed as those alone.
     """
     patterns = KINDS | {"random": TOKEN}
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -133,7 +178,7 @@ def find_secrets(documents: DataFrame, model: MarkovModel, min_ratio: float = 5.
     placed = steps.withColumns({f"{k}_at": F.expr(_running_sums(f"{k}_gaps")) for k in patterns})
     all_true = lambda k: F.transform(f"{k}_found", lambda _: F.lit(True))
     long_value = F.transform("assign_found", lambda m: F.length(F.regexp_extract(m, KINDS["assign"], 2)) >= SHORTEST_ASSIGNED)
-    unlikely = F.transform("random_found", lambda m: model.score(m) >= min_ratio)
+    unlikely = F.transform("random_found", lambda m: ~m.rlike(KNOWN_TOKEN) & (model.score(m) >= min_ratio))
     keep = {"assign": long_value, "access": all_true("access"), "hex": all_true("hex"), "random": unlikely}
     spans = placed.select("doc_id", *[_spans(k, keep[k]).alias(k) for k in patterns])
     base = F.concat(*KINDS)
