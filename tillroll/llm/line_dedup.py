@@ -86,18 +86,21 @@ def drop_repeated_lines(documents: DataFrame, run_lines: int = 3, long_line_word
 
     All other columns stay as they are; a column of that name in the input is replaced.
     """
-    repeated = repeated_lines(documents, run_lines, long_line_words).withColumnsRenamed({"doc_id": "_of", "repeated": "_repeated"})
+    # Longer than any name in the input, so it clashes with none.
+    unused = "_" * (1 + max(map(len, documents.columns)))
+    of, places = f"{unused}of", f"{unused}repeated"
+    repeated = repeated_lines(documents, run_lines, long_line_words).withColumnsRenamed({"doc_id": of, "repeated": places})
     kept = F.expr(
-        r"""transform(array(split(text, '\n')), parts ->
-            array_join(transform(array_except(sequence(0, size(parts) - 1), _repeated), i -> parts[i]), '\n'))[0]"""
+        rf"""transform(array(split(text, '\n')), parts ->
+            array_join(transform(array_except(sequence(0, size(parts) - 1), {places}), i -> parts[i]), '\n'))[0]"""
     )
     return (
-        documents.join(repeated, documents["doc_id"] == repeated["_of"], "left")
+        documents.join(repeated, documents["doc_id"] == repeated[of], "left")
         .withColumns(
             {
-                "text": F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept),
-                "lines_removed": F.when(F.col("_repeated").isNull(), 0).otherwise(F.size("_repeated")).cast("long"),
+                "text": F.when(F.col(places).isNull(), F.col("text")).otherwise(kept),
+                "lines_removed": F.when(F.col(places).isNull(), 0).otherwise(F.size(places)).cast("long"),
             }
         )
-        .drop("_of", "_repeated")
+        .drop(of, places)
     )
