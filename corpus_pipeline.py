@@ -18,8 +18,9 @@ from tillroll.session import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely not toxic, by the model of the labelled documents in sf_dir."""
-    scored = toxicity.score(docs.withColumn("_text", F.col("text")), queries.toxicity_model(spark, sf_dir), text="_text")
-    return scored.where("toxicity.p_toxic < 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    scored = toxicity.score(rows, queries.toxicity_model(spark, sf_dir), text="row.text")
+    return scored.where("toxicity.p_toxic < 0.5").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
