@@ -47,6 +47,28 @@ def test_later_files_and_reruns_change_no_earlier_edition(spark, workdir):
     assert hours == ["Stunde: 9\t2.00"] and tops == ["Birch\t2.50", "Alder\t1.50"]
 
 
+def test_many_nights_take_no_more_jobs_than_one_and_give_the_same_editions(spark, workdir):
+    """Nights loaded together against nights loaded one by one; some have no good line or no sale of a known store."""
+    sales = [["bad"], [SALE.format("9:00", "Alder", "4"), SALE.format("11:00", "Cedar", "9")], [SALE.format("10:00", "Birch", "7")], ["bad"], [SALE.format("9:00", "Alder", "4")]]
+    nights = {f"{i}": (NIGHT + dt.timedelta(days=2 * i), texts) for i, texts in enumerate(sales)}
+
+    def load(files, root):
+        spark.sparkContext.setJobGroup(root, root)
+        found = _rows(editions.nightly_sales_reports(many_files(spark, files), root))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found, jobs
+
+    for i in range(1, len(nights) + 1):
+        one_by_one = _rows(editions.nightly_sales_reports(many_files(spark, dict(list(nights.items())[:i])), f"{workdir}/single"))
+    _, few = load(dict(list(nights.items())[1:2]), f"{workdir}/one")
+    together, many = load(nights, f"{workdir}/all")
+    assert together == one_by_one and len({r[0] for r in together}) == 4
+    assert many <= few + 5
+    texts = [[[line for part in read_parts(path) for line in part] for path in LedgerTable(spark, f"{workdir}/{name}").part_paths("hourly_average")] for name in ("single", "all")]
+    assert texts[0] == texts[1] and texts[0][-1] == ["Stunde: 9\t4.00", "Stunde: 10\t7.00", "Stunde: 11\t9.00"]
+
+
 def test_no_files_give_no_edition(spark, workdir):
     assert editions.nightly_sales_reports(many_files(spark, {"a": (NIGHT, ["x"])}).limit(0), f"{workdir}/none").count() == 0
 

@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LEDGER_SCHEMA = StructType(
@@ -43,6 +43,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another place on its file system; without a source, the target is an empty folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(source)):
+        fs.mkdirs(path(target))
+        return
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class LedgerTable:
     """A folder of committed batches, each holding one or more named parts."""
 
@@ -96,13 +108,36 @@ class LedgerTable:
             part.write.mode("error").parquet(f"{commit_path}/{name}")
         for name, write in (text_parts or {}).items():
             write(f"{commit_path}/{name}")
+        self._record({batch_key: commit_path})
+        return commit_path
+
+    def commit_series(
+        self, batch_keys: list[str], each: dict[str, Callable[[str], None]], last: dict[str, Callable[[str], None]]
+    ) -> None:
+        """Write several new batches together and commit all of them in one step.
+
+        ``each`` has the writers of the parts that every batch holds. A writer partitions its folder by ``batch``, the
+        batch's place in ``batch_keys`` from 0, and the pieces are then moved to the batches' own folders. The parts in
+        ``last`` stand for the whole series and are kept with its last batch.
+        """
+        base = f"{self.root}/commits/{uuid.uuid4().hex}"
+        folders = [f"{base}/{place}" for place in range(len(batch_keys))]
+        for name, write in last.items():
+            write(f"{folders[-1]}/{name}")
+        for name, write in each.items():
+            write(f"{base}/{name}")
+            for place, folder in enumerate(folders):
+                _move_folder(self.spark, f"{base}/{name}/batch={place}", f"{folder}/{name}")
+        self._record(dict(zip(batch_keys, folders)))
+
+    def _record(self, commits: dict[str, str]) -> None:
+        """Append batches, given as key and commit folder, to the ledger in one write."""
         rows = self._commit_rows()
         seq = (rows[-1]["seq"] + 1) if rows else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(batch_key, commit_path, seq, now)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        self._rows = [*rows, *entry.collect()]
-        return commit_path
+        new = [Row(batch_key=key, commit_path=path, seq=seq + i, committed_at=now) for i, (key, path) in enumerate(commits.items())]
+        self.spark.createDataFrame(new, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._rows = [*rows, *new]
 
     def part_paths(self, part: str) -> list[str]:
         """Folders of one part over every committed batch, in commit order."""

@@ -13,6 +13,9 @@ Layouts:
   reducer output.
 * ``write_single_file``: one file in the given row order, for small reports.
 
+Range ordered and single files can also be written for many reports at once: with ``by``, each value of that column
+gets a folder ``<by>=<value>`` in the same layout.
+
 ``mode`` is Spark's save mode: ``"error"`` (the default) refuses an existing folder and ``"overwrite"``
 replaces it.
 """
@@ -40,16 +43,13 @@ def key_value_line(key: str | Column, value: str | Column) -> Column:
 
 
 def write_range_ordered(
-    df: DataFrame, path: str, key: str, line: str | Column, n: int = 4, mode: str = "error"
+    df: DataFrame, path: str, key: str, line: str | Column, n: int = 4, mode: str = "error", by: str | None = None
 ) -> None:
     """Write ``line`` so that the files, read in name order, are ascending by ``key``; at most ``n`` files."""
-    (
-        df.repartitionByRange(n, F.asc_nulls_last(key))
-        .sortWithinPartitions(F.asc_nulls_last(key))
-        .select(_col(line).alias("value"))
-        .write.mode(mode)
-        .text(path)
-    )
+    folders = [by] if by else []
+    order = [F.asc_nulls_last(c) for c in (*folders, key)]
+    rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    rows.select(_col(line).alias("value"), *folders).write.mode(mode).partitionBy(*folders).text(path)
 
 
 def write_key_sharded(
@@ -65,15 +65,13 @@ def write_key_sharded(
     )
 
 
-def write_single_file(df: DataFrame, path: str, line: str | Column, order_by: list[Column], mode: str = "error") -> None:
+def write_single_file(
+    df: DataFrame, path: str, line: str | Column, order_by: list[Column], mode: str = "error", by: str | None = None
+) -> None:
     """Write a small result as one file of ``line`` in ``order_by`` order."""
-    (
-        df.coalesce(1)
-        .sortWithinPartitions(*order_by)
-        .select(_col(line).alias("value"))
-        .write.mode(mode)
-        .text(path)
-    )
+    folders = [by] if by else []
+    rows = (df.repartition(by) if by else df.coalesce(1)).sortWithinPartitions(*folders, *order_by)
+    rows.select(_col(line).alias("value"), *folders).write.mode(mode).partitionBy(*folders).text(path)
 
 
 def write_key_value(df: DataFrame, path: str, key: str, value: str, mode: str = "error") -> None:
