@@ -9,6 +9,10 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import part_files
+from tillroll.operators.hourly import enrich
+from tillroll.plans import reports
+from tillroll.sources import csv
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
 
 # Made-up cell values for the test, built from characters that trouble CSV: quotes, separators, line
@@ -37,3 +41,16 @@ def test_enriched_csv_round_trip(spark, batch):
     assert len(back) == len(batch)
     for got, want in zip(sorted(back, key=key), sorted(batch, key=key)):
         assert all(_same(x, y) for x, y in zip(got, want)), (got, want)
+
+
+def test_a_large_partition_is_written_as_many_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    # Made-up purchases in one partition.
+    log = spark.range(0, 95, 1, 1).selectExpr(
+        "'2024-01-02' AS date", "concat(id % 3 + 9, ':15') AS time", "concat('Alder\n', id) AS place", "'Toys' AS type",
+        "CAST(id AS DOUBLE) AS price", "CAST(NULL AS STRING) AS payment_type",
+    )
+    path = os.path.join(workdir, "out")
+    back = reports.enriched_csv_roundtrip(log, path)
+    assert len(part_files(path)) == 10
+    assert sorted(back.collect(), key=repr) == sorted(enrich(log).collect(), key=repr)

@@ -10,6 +10,9 @@ Options are set on both sides so that every string comes back byte for byte:
   otherwise read both as NULL);
 * the schema is given explicitly, never inferred: ``time_split`` stays text (``'09'``), ``time`` stays
   text, and doubles are read as doubles.
+
+Quoted values may hold line breaks, so a file can only be read by one task. Large tables are therefore written as many
+files of at most ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# About 40 MB of ordinary purchases.
+ROWS_PER_FILE = 500_000
+
 # What the reader reports for an unquoted empty field, which Spark then turns into NULL. A stored string
 # equal to it would also read as NULL, so it is made of control characters no log field carries.
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
@@ -52,7 +58,8 @@ READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "", "mode
 
 def write_enriched_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Save the enriched table as CSV with a header and no index column."""
-    df.select(*[f.name for f in ENRICHED_SCHEMA.fields]).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    rows = df.select(*[f.name for f in ENRICHED_SCHEMA.fields])
+    rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def read_enriched_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
