@@ -143,3 +143,14 @@ def test_new_checkpoint_on_the_same_table_is_not_mistaken_for_a_replay(spark, wo
     jobs.streaming_store_revenue(spark, second, out, os.path.join(workdir, "cp2")).awaitTermination()
     final = {r["place"]: (r["revenue"], r["purchases"]) for r in jobs.read_store_revenue_table(spark, out).collect()}
     assert final == {"Alder": (17.0, 4), "Birch": (-1.5, 2)}
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.streaming_silent_stores, jobs.streaming_store_revenue, jobs.streaming_minute_curve, jobs.streaming_hourly_average, jobs.streaming_enrich_purchases]
+)
+def test_a_micro_batch_reads_its_lines_once(spark, workdir, job):
+    landing = os.path.join(workdir, "landing")
+    land(landing, list(FILES))
+    query = job(spark, landing, os.path.join(workdir, "out"), os.path.join(workdir, "cp"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == sum(len(texts) for _, texts in FILES.values())

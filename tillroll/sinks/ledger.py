@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LEDGER_SCHEMA = StructType(
@@ -136,7 +137,10 @@ class LedgerTable:
         seq = (rows[-1]["seq"] + 1) if rows else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         new = [Row(batch_key=key, commit_path=path, seq=seq + i, committed_at=now) for i, (key, path) in enumerate(commits.items())]
-        self.spark.createDataFrame(new, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        # Built from literals: a stream commits often, and rows sent from Python would start Python workers each time.
+        cells = [[F.lit(str(row[f.name])).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields] for row in new]
+        entries = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*[F.struct(*row) for row in cells])))
+        entries.write.mode("append").parquet(self.ledger_path)
         self._rows = [*rows, *new]
 
     def part_paths(self, part: str) -> list[str]:

@@ -117,6 +117,14 @@ def batch_key(checkpoint: str, batch_id: int) -> str:
     return f"stream:{checkpoint.rstrip('/')}:batch:{batch_id}"
 
 
+def _checked(batch: DataFrame, time_rule: TimeRule) -> DataFrame:
+    """The lines of a micro-batch with the reason why a line is malformed. The handlers keep them while they handle the
+    batch, so that its lines are read and checked once. Only the quarantine tells where a line is from, so that is
+    worked out for malformed lines alone."""
+    origin = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_name", "line_no", "received_at")]
+    return batch.withColumn("reason", reject_reason("line", time_rule)).select(*origin, "line", "reason")
+
+
 def _totals_handler(
     table: LedgerTable,
     checkpoint: str,
@@ -131,7 +139,7 @@ def _totals_handler(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = batch.withColumn("reason", reject_reason("line", time_rule))
+        checked = _checked(batch, time_rule).persist()
         bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
         totals = measures(checked.where(F.col("reason").isNull()))
         merged = _add_totals(read_totals(table, schema), totals, keys, schema)
@@ -139,6 +147,7 @@ def _totals_handler(
             bad.withColumn("kind", F.lit(BAD_KIND)), allowMissingColumns=True
         )
         table.commit(key, {}, text_parts={"rows": lambda path: rows.write.partitionBy("kind").parquet(path)})
+        checked.unpersist()
 
     return handle
 
@@ -153,23 +162,11 @@ def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
 
 def _add_totals(current: DataFrame, batch: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
     """Running totals plus a batch's totals, matched on ``keys`` (NULL keys match each other)."""
-    on = [F.col(f"c.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    cond = on[0]
-    for extra in on[1:]:
-        cond = cond & extra
-    joined = current.alias("c").join(batch.alias("b"), cond, "full_outer")
-    cols: list[Column] = []
-    for field in schema.fields:
-        name = field.name
-        mine, theirs = F.col(f"c.{name}"), F.col(f"b.{name}")
-        if name in keys or name == "time_decimal":
-            value = F.coalesce(mine, theirs)
-        elif name == "last_sale":
-            value = F.greatest(mine, theirs)
-        else:
-            value = F.coalesce(mine, F.lit(0)) + F.coalesce(theirs, F.lit(0))
-        cols.append(value.cast(field.dataType).alias(name))
-    return joined.select(*cols)
+    measures = [f for f in schema.fields if f.name not in keys]
+    # Every row of a key has the same time of day; of the latest sales, the later one counts.
+    merge = {"time_decimal": F.max, "last_sale": F.max}
+    added = [merge.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in measures]
+    return current.unionByName(batch).groupBy(*keys).agg(*added).select(*schema.names)
 
 
 def _fields(line: str = "line") -> Column:
@@ -365,10 +362,11 @@ def streaming_enrich_purchases(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = batch.withColumn("reason", reject_reason("line", "clock"))
+        checked = _checked(batch, "clock").persist()
         bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
         typed = enrich(checked.where(F.col("reason").isNull()).select(*typed_fields("line")))
         table.commit(key, {"quarantine": bad}, text_parts={"csv": lambda path: write_enriched_csv(typed, path)})
+        checked.unpersist()
 
     return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
 
