@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import part_files
-from tillroll.operators.hourly import enrich
+from tillroll.operators.hourly import enrich, hourly_stats
 from tillroll.plans import reports
 from tillroll.sources import csv
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
@@ -54,3 +54,18 @@ def test_a_large_partition_is_written_as_many_files(spark, workdir, monkeypatch)
     back = reports.enriched_csv_roundtrip(log, path)
     assert len(part_files(path)) == 10
     assert sorted(back.collect(), key=repr) == sorted(enrich(log).collect(), key=repr)
+
+
+def test_hourly_stats_of_a_csv_in_many_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 7)
+    # Made-up purchases in one partition; whole prices, so that sums are exact.
+    log = spark.range(0, 60, 1, 1).selectExpr(
+        "'2024-01-02' AS date", "concat(id % 4 + 9, ':30') AS time", "'Alder' AS place", "'Toys' AS type",
+        "CAST(id % 2 AS DOUBLE) AS price", "'Cash' AS payment_type",
+    )
+    path = os.path.join(workdir, "out")
+    write_enriched_csv(enrich(log), path)
+    assert len(part_files(path)) == 9
+    found, wanted = reports.hourly_stats_from_enriched_csv(spark, path), hourly_stats(log)
+    columns = ["time_split", "purchases", "min_price", "max_price", "avg_price", "avg_time_decimal"]
+    assert sorted(found.select(columns).collect()) == sorted(wanted.select(columns).collect())
