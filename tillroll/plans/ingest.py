@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 from tillroll.functions.columns import store_key
 from tillroll.session import checkpoint_dir
 from tillroll.sinks.ledger import LedgerTable, path_exists
-from tillroll.sources.lines import TimeRule, reject_reason, typed_fields
+from tillroll.sources.lines import TimeRule, fields_of, reject_reason, typed_fields
 
 TYPED_SCHEMA = StructType(
     [
@@ -79,10 +79,10 @@ def checked_rows(lines: DataFrame, time_rule: TimeRule = "hour") -> DataFrame:
     """Good and malformed lines in one DataFrame told apart by ``kind``: typed columns
     filled for good lines, ``line`` and ``reason`` for malformed ones. Written partitioned by ``kind``, it
     stores both parts in one pass over the lines."""
-    reason = reject_reason("line", time_rule)
-    checked = lines.withColumn("reason", reason)
+    fields = F.col("fields")
+    checked = lines.withColumn("fields", fields_of("line")).withColumn("reason", reject_reason("line", time_rule, fields))
     good = F.col("reason").isNull()
-    typed = [F.when(good, c) for c in typed_fields("line")]
+    typed = [F.when(good, c) for c in typed_fields("line", fields)]
     names = [f.name for f in TYPED_SCHEMA.fields if f.name not in ("file_name", "line_no", "received_at")]
     return checked.select(
         "file_name",

@@ -22,8 +22,10 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LEDGER_SCHEMA = StructType(
@@ -56,6 +58,19 @@ def _move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def _put_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that readers pass over, then give it its own, so that it appears whole."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    hidden = hadoop_path(target.getParent(), f"_{target.getName()}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hidden)
+    stream.write(content)
+    stream.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"cannot move {hidden} to {target}")
+
+
 class LedgerTable:
     """A folder of committed batches, each holding one or more named parts."""
 
@@ -137,10 +152,11 @@ class LedgerTable:
         seq = (rows[-1]["seq"] + 1) if rows else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         new = [Row(batch_key=key, commit_path=path, seq=seq + i, committed_at=now) for i, (key, path) in enumerate(commits.items())]
-        # Built from literals: a stream commits often, and rows sent from Python would start Python workers each time.
-        cells = [[F.lit(str(row[f.name])).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields] for row in new]
-        entries = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*[F.struct(*row) for row in cells])))
-        entries.write.mode("append").parquet(self.ledger_path)
+        # Written without a Spark job: a stream commits often, and a job for one row would be a good part of each commit.
+        entries = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([row.asDict() for row in new], to_arrow_schema(LEDGER_SCHEMA)), entries)
+        name = f"part-{seq:010d}-{uuid.uuid4().hex}.parquet"
+        _put_file(self.spark, f"{self.ledger_path}/{name}", entries.getvalue().to_pybytes())
         self._rows = [*rows, *new]
 
     def part_paths(self, part: str) -> list[str]:

@@ -45,10 +45,10 @@ def fields_of(line: str | Column = "line") -> Column:
     return F.split(c, "\t", -1)
 
 
-def reject_reason(line: str | Column = "line", time_rule: TimeRule = "hour") -> Column:
-    """Reason a raw line is malformed, or NULL for a good line."""
+def reject_reason(line: str | Column = "line", time_rule: TimeRule = "hour", fields: Column | None = None) -> Column:
+    """Reason a raw line is malformed, or NULL for a good line. ``fields`` is the line already split, if it is at hand."""
     c = F.col(line) if isinstance(line, str) else line
-    fields = fields_of(c)
+    fields = fields_of(c) if fields is None else fields
     reason = (
         F.when(F.length(c) == 0, F.lit("empty"))
         .when(F.size(fields) < 5, F.lit("too_few_fields"))
@@ -101,10 +101,10 @@ def require_well_formed(lines: DataFrame, time_rule: TimeRule = "hour") -> None:
         raise ValueError(f"malformed purchase line ({row['reason']}) at {row['file_name']}:{row['line_no']}")
 
 
-def typed_fields(line: str | Column = "line") -> list[Column]:
+def typed_fields(line: str | Column = "line", fields: Column | None = None) -> list[Column]:
     """The six purchase columns of a good line: fields as written, price as a double, payment NULL when the
-    line has only five fields, fields after the sixth ignored."""
-    fields = fields_of(line)
+    line has only five fields, fields after the sixth ignored. ``fields`` is the line already split, if it is at hand."""
+    fields = fields_of(line) if fields is None else fields
     return [
         F.get(fields, 0).alias("date"),
         F.get(fields, 1).alias("time"),
@@ -156,12 +156,13 @@ def relative_name(path: Column, root: str | None) -> Column:
 def file_lines(files: DataFrame, root: str | None = None) -> DataFrame:
     """Explode whole-file rows (``path``, ``modified``, ``content``) into one row per line with its number.
     ``received_at`` is the file's modification time as UTC wall-clock time without a zone."""
+    # Name and time are worked out before the lines come apart, once for each file.
     named = files.select(
         relative_name(F.col("path"), root).alias("file_name"),
         utc_wall_clock(F.col("modified")).alias("received_at"),
-        F.posexplode(split_text_lines(F.col("content"))).alias("pos", "line"),
+        split_text_lines(F.col("content")).alias("lines"),
     )
-    return named.select(
+    return named.select("file_name", "received_at", F.posexplode("lines").alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "received_at", "line"
     )
 
