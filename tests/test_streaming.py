@@ -154,3 +154,37 @@ def test_a_micro_batch_reads_its_lines_once(spark, workdir, job):
     query = job(spark, landing, os.path.join(workdir, "out"), os.path.join(workdir, "cp"))
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == sum(len(texts) for _, texts in FILES.values())
+
+
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (jobs.streaming_store_revenue, 2),
+        (jobs.streaming_hourly_average, 2),
+        (jobs.streaming_minute_curve, 2),
+        (jobs.streaming_silent_stores, 2),
+        (jobs.streaming_ingest_purchase_lines, 1),
+        (jobs.streaming_enrich_purchases, 2),
+    ],
+)
+def test_a_micro_batch_takes_few_spark_jobs(spark, workdir, job, most):
+    landing = os.path.join(workdir, "landing")
+    land(landing, list(FILES))
+    query = job(spark, landing, os.path.join(workdir, "out"), os.path.join(workdir, "cp"), max_files_per_trigger=1)
+    query.awaitTermination()
+    ran = spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)
+    # Two more read the ledger when the stream starts.
+    assert len(FILES) <= len(ran) <= most * len(FILES) + 2
+
+
+def test_repeated_malformed_lines_are_all_quarantined(spark, workdir):
+    # Made-up log with the same malformed line three times.
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("no purchase\n" * 3 + "2026-03-04\t09:30\tAlder\tBooks\t10.00\tCash\n")
+    out = os.path.join(workdir, "out")
+    jobs.streaming_store_revenue(spark, landing, out, os.path.join(workdir, "cp")).awaitTermination()
+    quarantined = jobs.read_stream_quarantine(spark, out).collect()
+    assert [(r["file_name"], r["line"], r["reason"]) for r in quarantined] == [("a.tsv", "no purchase", "too_few_fields")] * 3
+    assert [tuple(r) for r in jobs.read_store_revenue_table(spark, out).collect()] == [("Alder", 10.0, 1)]

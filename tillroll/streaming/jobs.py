@@ -9,7 +9,8 @@ oldest first; files that arrive late, or carry old purchase dates, count like an
 Sink: every micro-batch goes through ``foreachBatch``. Malformed lines go to the
 batch's quarantine, and good lines are either appended (ingest, enrich) or aggregated and merged into a
 snapshot of running totals (hourly average, minute curve, store revenue). Totals and quarantine, or typed
-rows and quarantine, are written together as one dataset partitioned by ``kind``, in one job. Each batch is committed to a
+rows and quarantine, are written together as one dataset partitioned by ``kind``, in one job. Lines are checked and split into fields as part of the
+stream, which is planned once. Each batch is committed to a
 ``LedgerTable`` under a key made of the checkpoint location and the batch id, so a batch that Spark replays
 after a restart is skipped when it was already committed and redone from scratch when it was not. Together with the checkpoint of the
 source offsets this gives exactly-once results across stops at any point.
@@ -47,7 +48,7 @@ from tillroll.plans.ingest import (
 )
 from tillroll.sinks.ledger import LedgerTable, path_exists
 from tillroll.sources.csv import ENRICHED_SCHEMA, read_enriched_csv, write_enriched_csv
-from tillroll.sources.lines import TimeRule, reject_reason, split_lines, typed_fields, whole_files
+from tillroll.sources.lines import TimeRule, fields_of, reject_reason, split_lines, typed_fields, whole_files
 
 HOUR_TOTALS_SCHEMA = StructType(
     [
@@ -97,15 +98,8 @@ def stream_log_files(
 
 
 def _run(
-    spark: SparkSession,
-    landing: str,
-    checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None,
-    once: bool,
-    line_numbers: bool = False,
+    lines: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], once: bool
 ) -> StreamingQuery:
-    lines = stream_log_files(spark, landing, max_files_per_trigger, line_numbers)
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -117,39 +111,75 @@ def batch_key(checkpoint: str, batch_id: int) -> str:
     return f"stream:{checkpoint.rstrip('/')}:batch:{batch_id}"
 
 
-def _checked(batch: DataFrame, time_rule: TimeRule) -> DataFrame:
-    """The lines of a micro-batch with the reason why a line is malformed. The handlers keep them while they handle the
-    batch, so that its lines are read and checked once. Only the quarantine tells where a line is from, so that is
-    worked out for malformed lines alone."""
-    origin = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_name", "line_no", "received_at")]
-    return batch.withColumn("reason", reject_reason("line", time_rule)).select(*origin, "line", "reason")
+# Columns of a malformed line, beside those of good ones.
+BAD_COLUMNS = [f"bad_{f.name}" for f in QUARANTINE_SCHEMA.fields]
+
+
+def _checked(lines: DataFrame, time_rule: TimeRule, good: dict[str, Column]) -> DataFrame:
+    """Each line as the ``good`` columns, worked out from its ``fields``, or as a row of the quarantine if it is
+    malformed; the other columns are NULL.
+
+    This is part of the stream, so it is set up once and not for every micro-batch. Only the quarantine tells where a line
+    is from, so that is worked out for malformed lines alone.
+    """
+    split = lines.withColumn("fields", fields_of("line"))
+    checked = split.withColumn("reason", reject_reason("line", time_rule, F.col("fields")))
+    is_good = F.col("reason").isNull()
+    return checked.select(
+        *[F.when(is_good, column).alias(name) for name, column in good.items()],
+        *[F.when(~is_good, F.col(f.name)).alias(f"bad_{f.name}") for f in QUARANTINE_SCHEMA.fields],
+    )
+
+
+def _field(place: int) -> Column:
+    return F.get(F.col("fields"), place)
+
 
+def _quarantined() -> list[Column]:
+    return [F.col(f"bad_{f.name}").alias(f.name) for f in QUARANTINE_SCHEMA.fields]
 
-def _totals_handler(
-    table: LedgerTable,
+
+def _keep_totals(
+    spark: SparkSession,
+    landing: str,
+    output: str,
     checkpoint: str,
+    max_files_per_trigger: int | None,
+    once: bool,
     time_rule: TimeRule,
     keys: list[str],
-    measures: Callable[[DataFrame], DataFrame],
+    measures: dict[str, Column],
     schema: StructType,
-) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: quarantine malformed lines, add the batch totals to the running snapshot."""
+) -> StreamingQuery:
+    """Per micro-batch, quarantine malformed lines and add what the good lines hold to the running snapshot.
+
+    Both are written by one job that reads the lines once: malformed lines pass through the grouping of the totals, each
+    as a group of its own.
+    """
+    table = LedgerTable(spark, output)
+    lines = _checked(stream_log_files(spark, landing, max_files_per_trigger, line_numbers=False), time_rule, measures)
+    bad = F.col("bad_reason").isNotNull()
+    bad_row = F.when(bad, F.monotonically_increasing_id()).alias("bad_row")
+    kind = F.when(bad, F.lit(BAD_KIND)).otherwise(F.lit(TOTALS_KIND)).alias("kind")
+    added = [_added(f).alias(f.name) for f in schema.fields if f.name not in keys]
+    columns = [*schema.names, *_quarantined(), kind]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = _checked(batch, time_rule).persist()
-        bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        totals = measures(checked.where(F.col("reason").isNull()))
-        merged = _add_totals(read_totals(table, schema), totals, keys, schema)
-        rows = merged.withColumn("kind", F.lit(TOTALS_KIND)).unionByName(
-            bad.withColumn("kind", F.lit(BAD_KIND)), allowMissingColumns=True
-        )
-        table.commit(key, {}, text_parts={"rows": lambda path: rows.write.partitionBy("kind").parquet(path)})
-        checked.unpersist()
+        rows = read_totals(table, schema).unionByName(batch.select("*", bad_row), allowMissingColumns=True)
+        merged = rows.groupBy(*keys, "bad_row", *BAD_COLUMNS).agg(*added).select(*columns)
+        table.commit(key, {}, text_parts={"rows": lambda path: merged.write.partitionBy("kind").parquet(path)})
 
-    return handle
+    return _run(lines, checkpoint, handle, once)
+
+
+def _added(field: StructField) -> Column:
+    """A measure over the rows of one key. Every row of a key has the same time of day; of the latest sales, the later one
+    counts."""
+    merge = {"time_decimal": F.max, "last_sale": F.max}
+    return merge.get(field.name, F.sum)(field.name).cast(field.dataType)
 
 
 def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
@@ -160,54 +190,6 @@ def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
     return table.spark.createDataFrame([], schema)
 
 
-def _add_totals(current: DataFrame, batch: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
-    """Running totals plus a batch's totals, matched on ``keys`` (NULL keys match each other)."""
-    measures = [f for f in schema.fields if f.name not in keys]
-    # Every row of a key has the same time of day; of the latest sales, the later one counts.
-    merge = {"time_decimal": F.max, "last_sale": F.max}
-    added = [merge.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in measures]
-    return current.unionByName(batch).groupBy(*keys).agg(*added).select(*schema.names)
-
-
-def _fields(line: str = "line") -> Column:
-    return F.split(F.col(line), "\t", -1)
-
-
-def _hour_measures(good: DataFrame) -> DataFrame:
-    f = _fields()
-    return (
-        good.select(hour_prefix(F.get(f, 1)).alias("hour"), F.get(f, 4).cast("double").alias("price"))
-        .groupBy("hour")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
-    )
-
-
-def _minute_measures(good: DataFrame) -> DataFrame:
-    f = _fields()
-    return (
-        good.select(
-            minute_of_day(F.get(f, 1)).alias("minute_of_day"),
-            time_decimal(F.get(f, 1)).alias("time_decimal"),
-            F.get(f, 4).cast("double").alias("price"),
-        )
-        .groupBy("minute_of_day")
-        .agg(
-            F.min("time_decimal").alias("time_decimal"),
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum("price").alias("revenue"),
-        )
-    )
-
-
-def _store_measures(good: DataFrame) -> DataFrame:
-    f = _fields()
-    return (
-        good.select(store_key(F.get(f, 2)).alias("place"), F.get(f, 4).cast("double").alias("price"))
-        .groupBy("place")
-        .agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
-    )
-
-
 def streaming_hourly_average(
     spark: SparkSession,
     landing: str,
@@ -217,9 +199,10 @@ def streaming_hourly_average(
     once: bool = True,
 ) -> StreamingQuery:
     """Keep purchases and revenue per hour of day current as files land; read with ``read_hourly_average``."""
-    table = LedgerTable(spark, output)
-    handle = _totals_handler(table, checkpoint, "hour", ["hour"], _hour_measures, HOUR_TOTALS_SCHEMA)
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+    measures = {"hour": hour_prefix(_field(1)), "purchases": F.lit(1), "revenue": _field(4).cast("double")}
+    return _keep_totals(
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "hour", ["hour"], measures, HOUR_TOTALS_SCHEMA
+    )
 
 
 def read_hourly_average(spark: SparkSession, output: str) -> DataFrame:
@@ -237,9 +220,15 @@ def streaming_minute_curve(
     once: bool = True,
 ) -> StreamingQuery:
     """Keep the per-minute price curve current as files land; read with ``read_minute_curve``."""
-    table = LedgerTable(spark, output)
-    handle = _totals_handler(table, checkpoint, "clock", ["minute_of_day"], _minute_measures, MINUTE_TOTALS_SCHEMA)
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+    measures = {
+        "minute_of_day": minute_of_day(_field(1)),
+        "time_decimal": time_decimal(_field(1)),
+        "purchases": F.lit(1),
+        "revenue": _field(4).cast("double"),
+    }
+    return _keep_totals(
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "clock", ["minute_of_day"], measures, MINUTE_TOTALS_SCHEMA
+    )
 
 
 def read_minute_curve(spark: SparkSession, output: str) -> DataFrame:
@@ -260,9 +249,10 @@ def streaming_store_revenue(
 ) -> StreamingQuery:
     """Upsert store totals per micro-batch as files land; read with ``read_store_revenue_table`` or
     ``read_top_stores``."""
-    table = LedgerTable(spark, output)
-    handle = _totals_handler(table, checkpoint, "none", ["place"], _store_measures, STORE_TOTALS_SCHEMA)
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+    measures = {"place": store_key(_field(2)), "revenue": _field(4).cast("double"), "purchases": F.lit(1)}
+    return _keep_totals(
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "none", ["place"], measures, STORE_TOTALS_SCHEMA
+    )
 
 
 def read_store_revenue_table(spark: SparkSession, output: str) -> DataFrame:
@@ -276,12 +266,6 @@ def read_top_stores(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     return rank_top(stores, [F.desc_nulls_last("revenue"), F.asc_nulls_last("place")], k)
 
 
-def _last_sales(good: DataFrame) -> DataFrame:
-    f = _fields()
-    sales = good.select(store_key(F.get(f, 2)).alias("place"), sale_second(F.get(f, 0), F.get(f, 1)).alias("last_sale"))
-    return sales.groupBy("place").agg(F.max("last_sale").alias("last_sale"))
-
-
 def streaming_silent_stores(
     spark: SparkSession,
     landing: str,
@@ -295,9 +279,10 @@ def streaming_silent_stores(
     Moments are compared with each other and never with the clock or the order of arrival, so a file that arrives late
     neither silences a store nor wakes one that has sold since.
     """
-    table = LedgerTable(spark, output)
-    handle = _totals_handler(table, checkpoint, "moment", ["place"], _last_sales, LAST_SALES_SCHEMA)
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+    measures = {"place": store_key(_field(2)), "last_sale": sale_second(_field(0), _field(1))}
+    return _keep_totals(
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "moment", ["place"], measures, LAST_SALES_SCHEMA
+    )
 
 
 def read_silent_stores(spark: SparkSession, output: str, hours: int = 2) -> DataFrame:
@@ -335,10 +320,10 @@ def streaming_ingest_purchase_lines(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        rows = checked_rows(batch, time_rule="hour")
-        table.commit(key, {}, text_parts={"rows": lambda path: write_checked_rows(rows, path)})
+        table.commit(key, {}, text_parts={"rows": lambda path: write_checked_rows(batch, path)})
 
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once, line_numbers=True)
+    lines = stream_log_files(spark, landing, max_files_per_trigger)
+    return _run(checked_rows(lines, time_rule="hour"), checkpoint, handle, once)
 
 
 def read_stream_purchases(spark: SparkSession, output: str) -> DataFrame:
@@ -357,18 +342,21 @@ def streaming_enrich_purchases(
     """Write the good lines of each landing file as enriched CSV with a header; read with
     ``read_stream_enriched``."""
     table = LedgerTable(spark, output)
+    bad = _quarantined()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        checked = _checked(batch, "clock").persist()
-        bad = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        typed = enrich(checked.where(F.col("reason").isNull()).select(*typed_fields("line")))
-        table.commit(key, {"quarantine": bad}, text_parts={"csv": lambda path: write_enriched_csv(typed, path)})
-        checked.unpersist()
-
-    return _run(spark, landing, checkpoint, handle, max_files_per_trigger, once)
+        batch.persist()
+        quarantine = batch.where(F.col("bad_reason").isNotNull()).select(*bad)
+        rows = batch.where(F.col("bad_reason").isNull())
+        table.commit(key, {"quarantine": quarantine}, text_parts={"csv": lambda path: write_enriched_csv(rows, path)})
+        batch.unpersist()
+
+    lines = stream_log_files(spark, landing, max_files_per_trigger, line_numbers=False)
+    good = dict(zip([f.name for f in ENRICHED_SCHEMA.fields], typed_fields(fields=F.col("fields"))))
+    return _run(enrich(_checked(lines, "clock", good)), checkpoint, handle, once)
 
 
 def read_stream_enriched(spark: SparkSession, output: str) -> DataFrame:
