@@ -159,10 +159,10 @@ def test_a_micro_batch_reads_its_lines_once(spark, workdir, job):
 @pytest.mark.parametrize(
     "job, most",
     [
-        (jobs.streaming_store_revenue, 2),
-        (jobs.streaming_hourly_average, 2),
-        (jobs.streaming_minute_curve, 2),
-        (jobs.streaming_silent_stores, 2),
+        (jobs.streaming_store_revenue, 1),
+        (jobs.streaming_hourly_average, 1),
+        (jobs.streaming_minute_curve, 1),
+        (jobs.streaming_silent_stores, 1),
         (jobs.streaming_ingest_purchase_lines, 1),
         (jobs.streaming_enrich_purchases, 2),
     ],

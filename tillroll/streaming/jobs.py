@@ -7,17 +7,17 @@ across tasks however large a file is, and their quarantine rows carry no line nu
 oldest first; files that arrive late, or carry old purchase dates, count like any other.
 
 Sink: every micro-batch goes through ``foreachBatch``. Malformed lines go to the
-batch's quarantine, and good lines are either appended (ingest, enrich) or aggregated and merged into a
-snapshot of running totals (hourly average, minute curve, store revenue). Totals and quarantine, or typed
-rows and quarantine, are written together as one dataset partitioned by ``kind``, in one job. Lines are checked and split into fields as part of the
+batch's quarantine, and good lines are appended: as typed rows (ingest, enrich) or as what they add to running totals
+(hourly average, minute curve, store revenue, latest sales). Added or typed rows and quarantine are written together as one dataset
+partitioned by ``kind``, in one job. Lines are checked and split into fields as part of the
 stream, which is planned once. Each batch is committed to a
 ``LedgerTable`` under a key made of the checkpoint location and the batch id, so a batch that Spark replays
 after a restart is skipped when it was already committed and redone from scratch when it was not. Together with the checkpoint of the
 source offsets this gives exactly-once results across stops at any point.
 
 Running totals are kept as sums, counts and latest moments, never as averages, so merging is plain addition or taking
-the later one; averages are derived when the table is read. The number of keys is small (hours, minutes of the day, stores), so each
-merge rewrites a small table regardless of how much data has streamed through.
+the later one; averages are derived when the table is read. A snapshot of the totals is written every ``FOLD_EVERY`` batches, and
+a reader adds to it what came after. So a batch costs what its own lines cost, however many stores there are.
 """
 
 from __future__ import annotations
@@ -65,9 +65,14 @@ MINUTE_TOTALS_SCHEMA = StructType(
         StructField("revenue", DoubleType()),
     ]
 )
-# Kind of the totals rows a micro-batch writes next to its quarantined lines (kind ``BAD_KIND``).
+# Kinds of rows that a micro-batch writes next to its quarantined lines (kind ``BAD_KIND``): what each good line adds to the
+# totals and, in some batches, a snapshot of the totals so far.
+ADDED_KIND = "added"
 TOTALS_KIND = "totals"
 
+# Batches from one snapshot of the totals to the next. Reading the totals adds up at most so many batches.
+FOLD_EVERY = 32
+
 STORE_TOTALS_SCHEMA = StructType(
     [
         StructField("place", StringType()),
@@ -147,47 +152,62 @@ def _keep_totals(
     max_files_per_trigger: int | None,
     once: bool,
     time_rule: TimeRule,
-    keys: list[str],
     measures: dict[str, Column],
     schema: StructType,
 ) -> StreamingQuery:
-    """Per micro-batch, quarantine malformed lines and add what the good lines hold to the running snapshot.
+    """Per micro-batch, quarantine malformed lines and keep what each good line adds to the totals.
 
-    Both are written by one job that reads the lines once: malformed lines pass through the grouping of the totals, each
-    as a group of its own.
+    Both are written by one job without a shuffle. Every ``FOLD_EVERY`` batches, what was added since the last snapshot
+    is folded into a new one.
     """
     table = LedgerTable(spark, output)
     lines = _checked(stream_log_files(spark, landing, max_files_per_trigger, line_numbers=False), time_rule, measures)
-    bad = F.col("bad_reason").isNotNull()
-    bad_row = F.when(bad, F.monotonically_increasing_id()).alias("bad_row")
-    kind = F.when(bad, F.lit(BAD_KIND)).otherwise(F.lit(TOTALS_KIND)).alias("kind")
-    added = [_added(f).alias(f.name) for f in schema.fields if f.name not in keys]
-    columns = [*schema.names, *_quarantined(), kind]
+    kind = F.when(F.col("bad_reason").isNotNull(), F.lit(BAD_KIND)).otherwise(F.lit(ADDED_KIND)).alias("kind")
+    typed = [F.col(f.name).cast(f.dataType) for f in schema.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        rows = read_totals(table, schema).unionByName(batch.select("*", bad_row), allowMissingColumns=True)
-        merged = rows.groupBy(*keys, "bad_row", *BAD_COLUMNS).agg(*added).select(*columns)
-        table.commit(key, {}, text_parts={"rows": lambda path: merged.write.partitionBy("kind").parquet(path)})
+        earlier = table.part_paths("rows")
+
+        def write(path: str) -> None:
+            write_checked_rows(batch, path)
+            if (len(earlier) + 1) % FOLD_EVERY == 0:
+                _totals_of(spark, [*earlier, path], schema).write.parquet(f"{path}/kind={TOTALS_KIND}")
+
+        table.commit(key, {}, text_parts={"rows": write})
 
-    return _run(lines, checkpoint, handle, once)
+    return _run(lines.select(*typed, *_quarantined(), kind), checkpoint, handle, once)
 
 
 def _added(field: StructField) -> Column:
     """A measure over the rows of one key. Every row of a key has the same time of day; of the latest sales, the later one
     counts."""
     merge = {"time_decimal": F.max, "last_sale": F.max}
-    return merge.get(field.name, F.sum)(field.name).cast(field.dataType)
+    return merge.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
+
+
+def _totals_of(spark: SparkSession, batches: list[str], schema: StructType) -> DataFrame:
+    """The totals over the folders of all batches so far: the latest snapshot and what was added after it. The first column
+    is the key."""
+    found = []
+    for batch in reversed(batches):
+        # A snapshot holds its own batch and all before it.
+        if path_exists(spark, f"{batch}/kind={TOTALS_KIND}"):
+            found.append(f"{batch}/kind={TOTALS_KIND}")
+            break
+        if path_exists(spark, f"{batch}/kind={ADDED_KIND}"):
+            found.append(f"{batch}/kind={ADDED_KIND}")
+    if not found:
+        return spark.createDataFrame([], schema)
+    key, *measures = schema.fields
+    return spark.read.schema(schema).parquet(*found).groupBy(key.name).agg(*[_added(f) for f in measures])
 
 
 def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
     """The running totals as of the latest committed micro-batch."""
-    paths = table.part_paths("rows")
-    if paths and path_exists(table.spark, f"{paths[-1]}/kind={TOTALS_KIND}"):
-        return table.spark.read.schema(schema).parquet(f"{paths[-1]}/kind={TOTALS_KIND}")
-    return table.spark.createDataFrame([], schema)
+    return _totals_of(table.spark, table.part_paths("rows"), schema)
 
 
 def streaming_hourly_average(
@@ -201,7 +221,7 @@ def streaming_hourly_average(
     """Keep purchases and revenue per hour of day current as files land; read with ``read_hourly_average``."""
     measures = {"hour": hour_prefix(_field(1)), "purchases": F.lit(1), "revenue": _field(4).cast("double")}
     return _keep_totals(
-        spark, landing, output, checkpoint, max_files_per_trigger, once, "hour", ["hour"], measures, HOUR_TOTALS_SCHEMA
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "hour", measures, HOUR_TOTALS_SCHEMA
     )
 
 
@@ -227,7 +247,7 @@ def streaming_minute_curve(
         "revenue": _field(4).cast("double"),
     }
     return _keep_totals(
-        spark, landing, output, checkpoint, max_files_per_trigger, once, "clock", ["minute_of_day"], measures, MINUTE_TOTALS_SCHEMA
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "clock", measures, MINUTE_TOTALS_SCHEMA
     )
 
 
@@ -251,7 +271,7 @@ def streaming_store_revenue(
     ``read_top_stores``."""
     measures = {"place": store_key(_field(2)), "revenue": _field(4).cast("double"), "purchases": F.lit(1)}
     return _keep_totals(
-        spark, landing, output, checkpoint, max_files_per_trigger, once, "none", ["place"], measures, STORE_TOTALS_SCHEMA
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "none", measures, STORE_TOTALS_SCHEMA
     )
 
 
@@ -281,7 +301,7 @@ def streaming_silent_stores(
     """
     measures = {"place": store_key(_field(2)), "last_sale": sale_second(_field(0), _field(1))}
     return _keep_totals(
-        spark, landing, output, checkpoint, max_files_per_trigger, once, "moment", ["place"], measures, LAST_SALES_SCHEMA
+        spark, landing, output, checkpoint, max_files_per_trigger, once, "moment", measures, LAST_SALES_SCHEMA
     )
 
 
