@@ -188,3 +188,15 @@ def test_repeated_malformed_lines_are_all_quarantined(spark, workdir):
     quarantined = jobs.read_stream_quarantine(spark, out).collect()
     assert [(r["file_name"], r["line"], r["reason"]) for r in quarantined] == [("a.tsv", "no purchase", "too_few_fields")] * 3
     assert [tuple(r) for r in jobs.read_store_revenue_table(spark, out).collect()] == [("Alder", 10.0, 1)]
+
+
+@pytest.mark.parametrize("fold_every", [1, 2, 32])
+def test_totals_are_the_same_however_often_they_are_folded(spark, workdir, monkeypatch, fold_every):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", fold_every)
+    landing = os.path.join(workdir, "landing")
+    land(landing, list(FILES))
+    out = os.path.join(workdir, "out")
+    jobs.streaming_hourly_average(spark, landing, out, os.path.join(workdir, "cp"), max_files_per_trigger=1).awaitTermination()
+    assert _rows(jobs.read_hourly_average(spark, out)) == [(9, 2, 7.5), (11, 1, -2.5), (12, 2, 1.0)]
+    snapshots = [path for path in LedgerTable(spark, out).part_paths("rows") if os.path.exists(f"{path}/kind={jobs.TOTALS_KIND}")]
+    assert len(snapshots) == len(FILES) // fold_every
