@@ -200,3 +200,17 @@ def test_totals_are_the_same_however_often_they_are_folded(spark, workdir, monke
     assert _rows(jobs.read_hourly_average(spark, out)) == [(9, 2, 7.5), (11, 1, -2.5), (12, 2, 1.0)]
     snapshots = [path for path in LedgerTable(spark, out).part_paths("rows") if os.path.exists(f"{path}/kind={jobs.TOTALS_KIND}")]
     assert len(snapshots) == len(FILES) // fold_every
+
+
+def test_a_micro_batch_writes_only_the_stores_it_saw(spark, workdir):
+    # Made-up log: many stores in the first file, one in the second.
+    landing, out, cp = (os.path.join(workdir, name) for name in ("landing", "out", "cp"))
+    os.makedirs(landing)
+    for name, count in (("a.tsv", 50), ("b.tsv", 1)):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.writelines(f"2026-03-04\t09:30\tStore {i}\tBooks\t1.00\tCash\n" for i in range(count))
+        jobs.streaming_store_revenue(spark, landing, out, cp).awaitTermination()
+    last = LedgerTable(spark, out).part_paths("rows")[-1]
+    assert spark.read.parquet(last).count() == 1
+    totals = {r["place"]: r["purchases"] for r in jobs.read_store_revenue_table(spark, out).collect()}
+    assert totals == {f"Store {i}": 2 if i == 0 else 1 for i in range(50)}
