@@ -214,3 +214,27 @@ def test_a_micro_batch_writes_only_the_stores_it_saw(spark, workdir):
     assert spark.read.parquet(last).count() == 1
     totals = {r["place"]: r["purchases"] for r in jobs.read_store_revenue_table(spark, out).collect()}
     assert totals == {f"Store {i}": 2 if i == 0 else 1 for i in range(50)}
+
+
+def run_side_by_side(spark, workdir, job):
+    """Run a job on two folders at the same time; each gets four files of one made-up purchase."""
+    out = os.path.join(workdir, "out")
+    streams = []
+    for place in ("north", "south"):
+        landing = os.path.join(workdir, place)
+        os.makedirs(landing)
+        for i in range(4):
+            with open(os.path.join(landing, f"{i}.tsv"), "w", encoding="utf-8") as fh:
+                fh.write(f"2026-03-04\t09:30\tAlder {place}\tBooks\t{i + 1}.00\tCash\nbad line\n")
+        streams.append((landing, os.path.join(workdir, f"cp-{place}")))
+    for query in [job(spark, landing, out, cp, max_files_per_trigger=1) for landing, cp in streams]:
+        query.awaitTermination()
+    assert jobs.read_stream_quarantine(spark, out).count() == 8
+    return out
+
+
+@pytest.mark.parametrize("fold_every", [1, 3])
+def test_streams_side_by_side_keep_one_hourly_average(spark, workdir, monkeypatch, fold_every):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", fold_every)
+    out = run_side_by_side(spark, workdir, jobs.streaming_hourly_average)
+    assert _rows(jobs.read_hourly_average(spark, out)) == [(9, 8, 2.5)]

@@ -13,7 +13,8 @@ Readers only look at folders named in the ledger, so a batch that died before it
 and is simply done again, into a new folder, on the next run. Asking whether a key is in the ledger makes a
 repeated batch a no-op. Nothing is deleted: an abandoned folder from a failed attempt stays unreferenced.
 
-One writer per table is assumed, as for any job that owns its output.
+One writer per table is assumed, as for any job that owns its output. The exception is streams with checkpoints of their own:
+they may write to one table at the same time, since each works from the batches of its own series only.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ class LedgerTable:
 
     def _commit_rows(self) -> list:
         # The ledger has one small row per batch; it is read whole to find paths, never the data itself.
-        # As the table's only writer, this object keeps its own copy up to date after each commit.
+        # This object keeps its own copy up to date after each commit; batches that others commit meanwhile are not in it.
         if self._rows is None:
             self._rows = self.commits().orderBy("seq").collect()
         return self._rows
@@ -163,6 +164,13 @@ class LedgerTable:
         """Folders of one part over every committed batch, in commit order."""
         return [f"{row['commit_path']}/{part}" for row in self._commit_rows()]
 
+    def part_paths_by_series(self, part: str) -> dict[str, list[str]]:
+        """``part_paths`` for each series of batches, whose keys differ only in what follows the last colon."""
+        series: dict[str, list[str]] = {}
+        for row in self._commit_rows():
+            series.setdefault(row["batch_key"].rpartition(":")[0], []).append(f"{row['commit_path']}/{part}")
+        return series
+
     def read_all(self, part: str, schema: StructType | str) -> DataFrame:
         """Union of one part over every committed batch."""
         paths = self.part_paths(part)

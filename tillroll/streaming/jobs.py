@@ -16,8 +16,12 @@ after a restart is skipped when it was already committed and redone from scratch
 source offsets this gives exactly-once results across stops at any point.
 
 Running totals are kept as sums, counts and latest moments, never as averages, so merging is plain addition or taking
-the later one; averages are derived when the table is read. A snapshot of the totals is written every ``FOLD_EVERY`` batches, and
-a reader adds to it what came after. So a batch costs what its own lines cost, however many stores there are.
+the later one; averages are derived when the table is read. A snapshot of a stream's totals is written every ``FOLD_EVERY`` batches,
+and a reader adds to it what came after. So a batch costs what its own lines cost, however many stores there are.
+
+Most of a small batch's time is waiting for files to be written and renamed, one after the other. Where many files arrive, let
+them land in several folders and start the job once for each, with a checkpoint of its own and the same ``output``: the
+streams run side by side and what is read from ``output`` covers all of them.
 """
 
 from __future__ import annotations
@@ -66,11 +70,11 @@ MINUTE_TOTALS_SCHEMA = StructType(
     ]
 )
 # Kinds of rows that a micro-batch writes next to its quarantined lines (kind ``BAD_KIND``): what each good line adds to the
-# totals and, in some batches, a snapshot of the totals so far.
+# totals and, in some batches, a snapshot of the stream's totals so far.
 ADDED_KIND = "added"
-TOTALS_KIND = "totals"
+TOTALS_KIND = "stream_totals"
 
-# Batches from one snapshot of the totals to the next. Reading the totals adds up at most so many batches.
+# Batches from one snapshot of a stream's totals to the next. Reading the totals adds up at most so many batches of each stream.
 FOLD_EVERY = 32
 
 STORE_TOTALS_SCHEMA = StructType(
@@ -157,7 +161,7 @@ def _keep_totals(
 ) -> StreamingQuery:
     """Per micro-batch, quarantine malformed lines and keep what each good line adds to the totals.
 
-    Both are written by one job without a shuffle. Every ``FOLD_EVERY`` batches, what was added since the last snapshot
+    Both are written by one job without a shuffle. Every ``FOLD_EVERY`` batches, what the stream added since its last snapshot
     is folded into a new one.
     """
     table = LedgerTable(spark, output)
@@ -169,12 +173,12 @@ def _keep_totals(
         key = batch_key(checkpoint, batch_id)
         if table.is_committed(key):
             return
-        earlier = table.part_paths("rows")
+        earlier = table.part_paths_by_series("rows").get(key.rpartition(":")[0], [])
 
         def write(path: str) -> None:
             write_checked_rows(batch, path)
             if (len(earlier) + 1) % FOLD_EVERY == 0:
-                _totals_of(spark, [*earlier, path], schema).write.parquet(f"{path}/kind={TOTALS_KIND}")
+                _totals_of(spark, _unfolded(spark, [*earlier, path]), schema).write.parquet(f"{path}/kind={TOTALS_KIND}")
 
         table.commit(key, {}, text_parts={"rows": write})
 
@@ -188,26 +192,31 @@ def _added(field: StructField) -> Column:
     return merge.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
 
 
-def _totals_of(spark: SparkSession, batches: list[str], schema: StructType) -> DataFrame:
-    """The totals over the folders of all batches so far: the latest snapshot and what was added after it. The first column
-    is the key."""
+def _unfolded(spark: SparkSession, batches: list[str]) -> list[str]:
+    """Of the folders of one stream's batches so far, the latest snapshot and what was added after it."""
     found = []
     for batch in reversed(batches):
-        # A snapshot holds its own batch and all before it.
+        # A snapshot holds its own batch and all before it in the stream.
         if path_exists(spark, f"{batch}/kind={TOTALS_KIND}"):
             found.append(f"{batch}/kind={TOTALS_KIND}")
             break
         if path_exists(spark, f"{batch}/kind={ADDED_KIND}"):
             found.append(f"{batch}/kind={ADDED_KIND}")
-    if not found:
+    return found
+
+
+def _totals_of(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """The totals over snapshots and added rows. The first column is the key."""
+    if not folders:
         return spark.createDataFrame([], schema)
     key, *measures = schema.fields
-    return spark.read.schema(schema).parquet(*found).groupBy(key.name).agg(*[_added(f) for f in measures])
+    return spark.read.schema(schema).parquet(*folders).groupBy(key.name).agg(*[_added(f) for f in measures])
 
 
 def read_totals(table: LedgerTable, schema: StructType) -> DataFrame:
-    """The running totals as of the latest committed micro-batch."""
-    return _totals_of(table.spark, table.part_paths("rows"), schema)
+    """The running totals as of the latest committed micro-batch of every stream."""
+    streams = table.part_paths_by_series("rows").values()
+    return _totals_of(table.spark, [folder for batches in streams for folder in _unfolded(table.spark, batches)], schema)
 
 
 def streaming_hourly_average(
