@@ -238,3 +238,9 @@ def test_streams_side_by_side_keep_one_hourly_average(spark, workdir, monkeypatc
     monkeypatch.setattr(jobs, "FOLD_EVERY", fold_every)
     out = run_side_by_side(spark, workdir, jobs.streaming_hourly_average)
     assert _rows(jobs.read_hourly_average(spark, out)) == [(9, 8, 2.5)]
+
+
+def test_streams_side_by_side_rank_all_stores(spark, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    out = run_side_by_side(spark, workdir, jobs.streaming_store_revenue)
+    assert [tuple(r) for r in jobs.read_top_stores(spark, out).orderBy("rank").collect()] == [(1, "Alder north", 10.0), (2, "Alder south", 10.0)]
