@@ -80,6 +80,18 @@ def test_refunds_cancel_the_latest_open_purchase(spark):
     assert rows_of(refunds.refund_matches(purchases(spark, rows))) == sorted(wanted, key=repr)
 
 
+def test_only_sales_of_refunded_amounts_are_put_in_order(spark):
+    day, nan = "2026-01-01", float("nan")
+    never_refunded = [(day, "9:00", "A", None, float(price), None) for price in range(10, 60)]
+    odd = [(day, "9:00", "B", None, 3.0, None), (day, "bad", "B", None, -3.0, None), (day, "9:00", None, None, -10.0, None), (day, "9:00", "A", None, nan, None), (day, "9:00", "A", None, -0.0, None)]
+    refunded = [(day, "9:00", " A", None, 5.0, None), (day, "9:30", "A", None, -5.0, None), (day, "9:30", "A", None, -5.0, None)]
+    found = refunds.refund_matches(purchases(spark, never_refunded + odd + refunded))
+    at = dt.datetime(2026, 1, 1, 9, 30)
+    assert rows_of(found) == sorted([("A", 5.0, at, dt.datetime(2026, 1, 1, 9)), ("A", 5.0, at, None)], key=repr)
+    ordered = found._jdf.queryExecution().optimizedPlan().collectLeaves().head().rdd().count()
+    assert ordered == 4  # the three sales of 5.0 in A, and the purchase in B whose refund has no real time
+
+
 @pytest.mark.parametrize("hours", [2, 24])
 def test_gaps_between_all_neighbouring_sales(spark, hours):
     rows = invented(random.Random(2), 60, [1.0, None], days=12)

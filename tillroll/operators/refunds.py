refund_matches: leave out amounts that were never refunded

Symptom: refund_matches shuffled all purchases several times, though most can never be cancelled by a refund.
Evidence: On 8 million purchases (70 MB) with 40,000 refunds it wrote and read 791 MB of shuffle data and used 1,523 CPU seconds a GB.
Fix: Sales are first joined with the store's refunded amounts. Only what is left is put in order, and its shuffle by day serves both the days' totals and the matching.
Effect: at 1 GB of input CPU 1812 -> 689 s, shuffle 9.00 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.93 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 8663 -> 3207 s, shuffle 51.23 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 5.59 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1732 -> 749 s, shuffle 8.68 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.91 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -5,6 +5,9 @@ makes purchases and refunds opening and closing brackets, and a refund's purchas
 the latest purchase after which as many were open as before the refund. Levels are running balances, so no sale is
 compared with another.
 
+Purchases of an amount that the store never refunded are left out first, before sales are put in order. Refunded amounts are
+few beside the sales, so they are looked up in a hash table and no sale is sorted for it.
+
 A busy store's sales of one amount can be very many. Their balance is therefore formed for each day alone, and the days'
 balances, one row for each, are added up before they are joined back. No task has to hold more than a day of one amount,
 or one level of it.
@@ -30,12 +33,14 @@ def refund_matches(purchases: DataFrame) -> DataFrame:
     checkpoint_dir(purchases.sparkSession)
     sales = purchases.select(
         store_key("place").alias("place"), F.abs("price").alias("amount"), F.signum("price").cast("int").alias("step"), sale_second().alias("at")
-    ).where("place IS NOT NULL AND amount > 0 AND NOT isnan(amount) AND at IS NOT NULL")
-    sales = sales.withColumn("day", F.floor(F.col("at") / 86400))
+    ).where("place IS NOT NULL AND amount > 0 AND NOT isnan(amount)")
+    refunded = sales.where("step < 0").select(*KEY).distinct()
+    sales = sales.join(refunded.hint("shuffle_hash"), [*KEY], "left_semi")
+    sales = sales.withColumn("day", F.floor(F.col("at") / 86400)).where("day IS NOT NULL").checkpoint()
 
     in_order = [F.col("at"), F.desc("step")]
     so_far = Window.partitionBy(*KEY, "day").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sales.withColumn("balance", F.sum("step").over(so_far)).withColumn("lowest", F.min("balance").over(so_far)).checkpoint()
+    within = sales.withColumn("balance", F.sum("step").over(so_far)).withColumn("lowest", F.min("balance").over(so_far))
     days = within.groupBy(*KEY, "day").agg(F.sum("step").alias("sum"), F.min("balance").alias("low"))
     earlier = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
