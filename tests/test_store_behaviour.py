@@ -13,6 +13,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import many_files, purchases
 from tillroll.operators import daily, gaps, leaders, outliers, refunds, resends, sampling, spelling
@@ -218,6 +219,37 @@ def test_outliers_match_sorting_each_store(spark):
     assert rows_of(found) == sorted(wanted, key=repr)
 
 
+def test_outliers_of_many_different_prices(spark):
+    rng = random.Random(9)
+    draws = {
+        "wide": lambda: rng.choice([-1, 1]) * 10 ** rng.uniform(-6, 13),
+        "narrow": lambda: round(rng.gauss(100, 3), 2),
+        "two peaks": lambda: round(rng.choice([10, 1000]) * rng.uniform(1, 1.3), 2),
+        "mostly equal": lambda: rng.choice([5.0, 5.0, 5.0, round(rng.uniform(0, 50), 2)]),
+        "around zero": lambda: round(rng.gauss(0, 1), 1),
+    }
+    rows = [("d", "t", f"{name} {n}", None, draw(), None) for name, draw in draws.items() for n in (1, 2, 9, 60, 301) for _ in range(n)]
+    # Prices that no decimal number of the comparison can hold, and rows without a store or price.
+    odd = [("d", "t", place, None, price, None) for place in ("narrow 60", "only odd", None) for price in (float("nan"), float("inf"), 1e14, -1e300, None)]
+    wanted = []
+    for place, found in by_store(rows, lambda r: round(Decimal(repr(r[4])), 14)).items():
+        middle = median(found)
+        spread = median(abs(x - middle) for x in found)
+        wanted += [(place, float(x)) for x in found if abs(x - middle) > 5 * spread]
+    assert len({place.rstrip("0123456789 ") for place, _ in wanted}) >= 4
+    found = rows_of(outliers.price_outliers(purchases(spark, rows + odd)).select("place", F.round("price", 14)))
+    assert [(p, pytest.approx(x, rel=1e-12)) for p, x in sorted(wanted)] == sorted(found)
+
+
+def test_only_purchases_that_can_matter_are_compared_with_the_median(spark):
+    # Ordinary prices from 100 to 200, and one far above them.
+    rows = [("d", "t", "A", None, 100 + i / 10, None) for i in range(1001)] + [("d", "t", "A", None, 9999.0, None)]
+    found = outliers.price_outliers(purchases(spark, rows))
+    assert [r["price"] for r in found.collect()] == [9999.0]
+    leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert max(leaves.apply(i).rdd().count() for i in range(leaves.size())) < 700
+
+
 def test_unbeaten_stores_match_comparing_all(spark):
     rng = random.Random(7)
     for _ in range(200):

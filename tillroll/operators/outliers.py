price_outliers: compare only purchases that can matter with the median

Symptom: price_outliers shuffled every store's prices four times for the two medians and all purchases once more to find the outliers.
Evidence: On 8 million purchases (70 MB) it wrote and read 945 MB of shuffle data and used 2,165 CPU seconds a GB.
Fix: A histogram of each store's price ranges gives bounds for its median and spread. Purchases are joined with the ranges that can hold a middle or an unusual price; the others are only counted.
Effect: at 1 GB of input CPU 1438 -> 864 s, shuffle 7.71 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 638 -> 178 MB; at 6 GB of input CPU 5106 -> 3253 s, shuffle 34.73 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 1328 -> 902 s, shuffle 6.87 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 178 MB.

@@ -1,13 +1,16 @@
 """Purchases whose amount is far from what is usual in their store.
 
-The usual amount is an exact median. Equal prices are counted first, which Spark combines before the shuffle. The counts are
-then refined in two steps: a histogram of price ranges tells in which range a store's middle purchases lie, and only the
-prices of that range are sorted. So no task sorts all prices of a busy store.
+The usual amount is an exact median. A histogram of price ranges, which Spark combines before the shuffle, first tells between
+which bounds a store's median and spread lie. Most ranges can then hold neither a middle price nor an unusual one, and their
+purchases are only counted. The purchases of the other ranges are looked at one by one.
+
+Equal prices among these are counted, and the counts are refined in two steps: a histogram tells in which range a store's
+middle purchases lie, and only the prices of that range are sorted. So no task sorts all prices of a busy store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import store_key
@@ -19,11 +22,45 @@ EXACT = "decimal(28,14)"
 SHARES = 64
 
 
+def _range_of(value: str) -> Column:
+    """Number of the range of a value. Ranges are narrow near zero and grow with the values, by about a twentieth from one to the next."""
+    about = F.col(value).cast("double")
+    return F.floor(F.signum(about) * F.log1p(F.abs(about)) * 20)
+
+
+def _with_bounds(ranges: DataFrame, least: str, most: str, name: str) -> DataFrame:
+    """Add ``<name>_from`` and ``<name>_to``, between which the median of a store's values lies if those of a range lie between
+    ``least`` and ``most``."""
+    store = Window.partitionBy("place")
+    ranges = ranges.withColumns({"upto_least": F.sum("times").over(store.orderBy(least)), "upto_most": F.sum("times").over(store.orderBy(most))})
+    low = F.min(F.when(F.col("upto_least") * 2 >= F.col("all"), F.col(least)))
+    high = F.min(F.when(F.col("upto_most") * 2 > F.col("all"), F.col(most)))
+    return ranges.withColumns({f"{name}_from": low.over(store), f"{name}_to": high.over(store)})
+
+
+def _price_ranges(sales: DataFrame, times_spread: int) -> DataFrame:
+    """``place, range, times, low, middle, outer``: each store's price ranges with their number of purchases and lowest price.
+
+    Only ``middle`` ranges hold different prices of which one can decide on the median or the spread. Only ``outer`` ranges can
+    hold a price that is more than ``times_spread`` times the spread away from the median.
+    """
+    ranges = sales.groupBy("place", _range_of("price").alias("range")).agg(
+        F.count(F.lit(1)).alias("times"), F.min("price").try_cast(EXACT).alias("low"), F.max("price").try_cast(EXACT).alias("high")
+    )
+    ranges = ranges.withColumn("all", F.sum("times").over(Window.partitionBy("place")))
+    ranges = _with_bounds(ranges, "low", "high", "median")
+    # The least and the greatest difference from the median that a price of the range can have.
+    nearest = F.greatest(F.col("low") - F.col("median_to"), F.col("median_from") - F.col("high"), F.lit(0))
+    farthest = F.greatest(F.col("high") - F.col("median_from"), F.col("median_to") - F.col("low"))
+    ranges = _with_bounds(ranges.withColumns({"nearest": nearest, "farthest": farthest}), "nearest", "farthest", "spread")
+    middle = F.expr("low < high AND (nearest = 0 OR nearest <= spread_to AND farthest >= spread_from)")
+    outer = F.col("farthest") > F.col("spread_from") * times_spread
+    return ranges.select("place", "range", "times", "low", middle.alias("middle"), outer.alias("outer"))
+
+
 def _medians(counted: DataFrame, value: str, name: str) -> DataFrame:
     """``place`` and the exact median of the values that ``times`` counts, the mean of the middle two if their number is even."""
-    # Ranges are narrow near zero and grow with the values, by about a twentieth from one to the next.
-    about = F.col(value).cast("double")
-    ranged = counted.withColumn("range", F.floor(F.signum(about) * F.log1p(F.abs(about)) * 20))
+    ranged = counted.withColumn("range", _range_of(value))
     by_range = Window.partitionBy("place").orderBy("range")
     middle = (
         ranged.groupBy("place", "range")
@@ -50,10 +87,16 @@ def price_outliers(purchases: DataFrame, times_spread: int = 5) -> DataFrame:
     Rows without a store or price are left out. Differences are taken between decimal numbers.
     """
     checkpoint_dir(purchases.sparkSession)
-    sales = purchases.select("date", "time", store_key("place").alias("place"), "price").where("place IS NOT NULL AND price IS NOT NULL")
-    prices = sales.groupBy("place", "price").agg(F.count(F.lit(1)).alias("times"))
+    sales = purchases.select("date", "time", store_key("place").alias("place"), "price").where("place IS NOT NULL")
     exact = F.col("price").try_cast(EXACT)
-    counted = prices.select("place", exact.alias("exact"), "times").where("exact IS NOT NULL").checkpoint()
+    sales = sales.where(exact.isNotNull())
+    ranges = _price_ranges(sales, times_spread).checkpoint()
+    single = ranges.where("middle OR outer").select("place", "range", "middle", "outer")
+    sales = sales.withColumn("range", _range_of("price")).join(single.hint("shuffle_hash"), ["place", "range"]).drop("range").checkpoint()
+    prices = sales.where("middle").groupBy("place", "price").agg(F.count(F.lit(1)).alias("times"))
+    # In each other range, the lowest price stands for all: they are equal, or on the same side of the median and of the spread.
+    others = ranges.where("NOT middle").select("place", F.col("low").alias("exact"), "times")
+    counted = prices.select("place", exact.alias("exact"), "times").unionByName(others).checkpoint()
     medians = _medians(counted, "exact", "median_price")
     apart = counted.join(medians, "place").select("place", "median_price", F.abs(F.col("exact") - F.col("median_price")).alias("apart"), "times").checkpoint()
     usual = _medians(apart, "apart", "spread").join(apart.select("place", "median_price").distinct(), "place")
@@ -62,5 +105,5 @@ def price_outliers(purchases: DataFrame, times_spread: int = 5) -> DataFrame:
     # A busy store's purchases are dealt to several tasks, each of which gets the store's medians.
     share = F.pmod(F.xxhash64("date", "time", "price"), F.lit(SHARES)).cast("int")
     usual = usual.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    far = sales.withColumn("share", share).join(usual, ["place", "share"]).where(about).where(F.abs(exact - F.col("median_price")) > F.col("spread") * times_spread)
+    far = sales.where("outer").withColumn("share", share).join(usual, ["place", "share"]).where(about).where(F.abs(exact - F.col("median_price")) > F.col("spread") * times_spread)
     return far.select("date", "time", "place", "price", F.col("median_price").cast("double"), F.col("spread").cast("double"))
